@@ -1,0 +1,119 @@
+"""Versioned snapshot store on the shared file system.
+
+Operators return new DataFrames; jobs that publish tables write each snapshot to a new
+version folder (never over their own input) and then append one row to the dataset's
+commit log. The log row is the commit point: readers only see versions listed there, so
+a job that dies half-way leaves no visible partial snapshot, and a rerun simply writes the
+next version. A set of tables (for example invoices with their lines) is committed by a
+single log row, so it is published as one consistent snapshot.
+
+The store root is taken from the argument, else from the session setting
+``spark.agendix.snapshot.dir``, else from the cluster's checkpoint folder
+(``spark.checkpoint.dir``), which on a cluster is shared storage.
+"""
+
+from __future__ import annotations
+
+import datetime as _dt
+import hashlib
+import json
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_LOG_SCHEMA = "version BIGINT, tables STRING, meta STRING, committed_at TIMESTAMP_NTZ"
+
+
+def checkpoint_root(spark: SparkSession) -> str | None:
+    """The session's checkpoint folder, if one is configured."""
+    conf = spark.conf.get("spark.checkpoint.dir", None)
+    if conf:
+        return conf
+    return spark.sparkContext.getCheckpointDir()
+
+
+def store_root(spark: SparkSession, root: str | None = None) -> str | None:
+    """The snapshot root: the argument, else ``spark.agendix.snapshot.dir``, else under the checkpoint folder."""
+    root = root or spark.conf.get("spark.agendix.snapshot.dir", None)
+    if not root:
+        base = checkpoint_root(spark)
+        if not base:
+            return None
+        root = base.rstrip("/") + "/agendix-snapshots"
+    return root.rstrip("/")
+
+
+def namespace_for(source_root: str) -> str:
+    """Short stable name for the input folder, so snapshots of different inputs never mix."""
+    return hashlib.sha1(source_root.encode()).hexdigest()[:12]
+
+
+class SnapshotStore:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    @classmethod
+    def for_job(cls, spark: SparkSession, source_root: str, root: str | None = None) -> SnapshotStore | None:
+        """Store for a job over ``source_root``; None when the session names no shared folder."""
+        base = store_root(spark, root)
+        return cls(spark, f"{base}/{namespace_for(source_root)}") if base else None
+
+    def _log_path(self, name: str) -> str:
+        return f"{self.root}/{name}/_log"
+
+    def log(self, name: str) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path(name))
+        except AnalysisException:
+            return None
+
+    def latest(self, name: str) -> tuple[dict[str, str], dict] | None:
+        """(table -> path, meta) of the newest committed version, or None."""
+        log = self.log(name)
+        if log is None:
+            return None
+        row = log.orderBy(F.col("version").desc()).limit(1).collect()
+        if not row:
+            return None
+        return json.loads(row[0]["tables"]), json.loads(row[0]["meta"])
+
+    def publish(self, name: str, tables: dict[str, DataFrame], meta: dict | None = None,
+                partition_by: dict[str, list[str]] | None = None) -> dict[str, DataFrame]:
+        """Write every table of the set to a new version, then commit it with one log row."""
+        log = self.log(name)
+        last = log.agg(F.max("version")).first()[0] if log is not None else None
+        version = 0 if last is None else last + 1
+        paths, schemas = {}, {}
+        for table, df in tables.items():
+            path = f"{self.root}/{name}/v={version:06d}/{table}"
+            writer = df.write.mode("errorifexists")
+            cols = (partition_by or {}).get(table)
+            if cols:
+                writer = writer.partitionBy(*cols)
+            writer.parquet(path)
+            paths[table] = path
+            schemas[table] = df.schema
+        row = [(version, json.dumps(paths), json.dumps(meta or {}, default=str),
+                _dt.datetime.now().replace(microsecond=0))]
+        self.spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path(name))
+        return {t: self.spark.read.schema(schemas[t]).parquet(p).select(*schemas[t].names)
+                for t, p in paths.items()}
+
+    def publish_one(self, name: str, df: DataFrame, meta: dict | None = None,
+                    partition_by: list[str] | None = None) -> DataFrame:
+        out = self.publish(name, {name: df}, meta, {name: partition_by} if partition_by else None)
+        return out[name]
+
+
+def publish_or_return(spark: SparkSession, source_root: str, out: str | None, name: str,
+                      tables: dict[str, DataFrame], result: str, meta: dict | None = None) -> DataFrame:
+    """Publish ``tables`` as one snapshot set and return table ``result`` read back from it.
+
+    Without a configured shared folder nothing is written and the computed frame is returned.
+    """
+    store = SnapshotStore.for_job(spark, source_root, out)
+    if store is None:
+        return tables[result]
+    return store.publish(name, tables, meta)[result]

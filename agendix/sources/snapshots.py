@@ -79,6 +79,14 @@ class SnapshotStore:
             return None
         return json.loads(row[0]["tables"]), json.loads(row[0]["meta"])
 
+    def committed_paths(self, name: str, table: str) -> list[str]:
+        """Paths of ``table`` in every committed version of ``name``, oldest first."""
+        log = self.log(name)
+        if log is None:
+            return []
+        rows = log.orderBy("version").select("tables").collect()
+        return [json.loads(r["tables"])[table] for r in rows if table in json.loads(r["tables"])]
+
     def publish(self, name: str, tables: dict[str, DataFrame], meta: dict | None = None,
                 partition_by: dict[str, list[str]] | None = None) -> dict[str, DataFrame]:
         """Write every table of the set to a new version, then commit it with one log row."""

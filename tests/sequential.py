@@ -205,3 +205,22 @@ def signups(root: str) -> dict[int, tuple]:
         rol = (vals["rol"] if admin else "cliente") if why is None else None
         out[r["seq"]] = (why is None, why, rol, vals["correo"], vals["cedula"])
     return out
+
+
+def sales(root: str) -> dict[int, tuple]:
+    prods = load(root, "productos")
+    stock = {int(r.id): int(r.cantidad_disponible) for r in prods.itertuples()}
+    lines = load(root, "detallefactura")
+    lines = lines[lines.idProducto.notna()].sort_values("idDetalle")
+    out = {}
+    for r in lines.itertuples():
+        p = int(r.idProducto)
+        if p not in stock:
+            out[int(r.idDetalle)] = (p, int(r.cant), False, None)
+            continue
+        s = stock[p]
+        ok = s >= 0 and s - int(r.cant) >= 0
+        if ok:
+            stock[p] = s - int(r.cant)
+        out[int(r.idDetalle)] = (p, int(r.cant), ok, stock[p])
+    return out

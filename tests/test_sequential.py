@@ -33,3 +33,21 @@ def test_signups_match_sequential(spark, data_dir, folder):
     got = {r.seq: (r.aceptada, r.motivo, r.rol_asignado, r.correo, r.cedula)
            for r in requests.register_users(spark, root).collect()}
     assert got == sequential.signups(root)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_sales_match_sequential(spark, data_dir, folder):
+    from agendix.plans import inventory
+    root = os.path.join(data_dir, folder)
+    got = {r.idDetalle: (r.idProducto, r.cant, r.aceptada, r.stock_despues)
+           for r in inventory.apply_sales_to_stock(spark, root).collect()}
+    assert got == sequential.sales(root)
+
+
+def test_sales_example(spark):
+    from agendix.operators.stock import apply_sales
+    # stock 10; sales 6, 5, 3 -> accepted, refused, accepted; stock 1
+    lines = spark.createDataFrame([(1, 7, 6), (2, 7, 5), (3, 7, 3)], "idDetalle long, idProducto long, cant int")
+    stock = spark.createDataFrame([(7, 10)], "idProducto long, stock0 long")
+    got = sorted((r.idDetalle, r.aceptada, r.stock_despues) for r in apply_sales(lines, stock, 3).collect())
+    assert got == [(1, True, 4), (2, False, 4), (3, True, 1)]

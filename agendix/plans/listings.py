@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from agendix.functions import date_text, fold_key, text_or_empty
 from agendix.operators.joins import bounded_broadcast, left_join_nullable
+from agendix.operators.ordering import global_position
 from agendix.operators.shape import conform
 from agendix.sources.tables import Tables
 
@@ -293,20 +294,6 @@ def user_directory(spark: SparkSession, root: str) -> DataFrame:
                    "creado_en TIMESTAMP_NTZ, posicion BIGINT")
 
 
-def global_position(df: DataFrame, order: list, name: str) -> DataFrame:
-    """Adds a 1-based position by ``order`` (unique) computed across range partitions."""
-    from pyspark.sql import Window
-    keyed = df.withColumn("__sk", F.struct(*order))
-    parts = keyed.repartitionByRange("__sk").sortWithinPartitions("__sk").withColumn("__p", F.spark_partition_id())
-    local = parts.withColumn("__r", F.row_number().over(Window.partitionBy("__p").orderBy("__sk")))
-    counts = local.groupBy("__p").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = counts.withColumn("__off", F.coalesce(F.sum("__n").over(
-        Window.orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    out = local.join(F.broadcast(offsets.select("__p", "__off")), "__p")
-    return out.withColumn(name, F.col("__off") + F.col("__r")).drop("__sk", "__p", "__r", "__off") \
-        .orderBy(name)
-
-
 def latest_invoices(spark: SparkSession, root: str, n: int = 10, after_id: int | None = None) -> DataFrame:
     """The ``n`` invoices with the greatest idFact (optionally only above ``after_id``); a top-k report."""
     t = Tables(spark, root)

@@ -32,3 +32,15 @@ def conform(df: DataFrame, ddl: str) -> DataFrame:
         target = T._parse_datatype_string(typ) if "<" in typ else typ
         cols.append(F.col(name).cast(target).alias(name))
     return df.select(*cols)
+
+
+def scalar(df: DataFrame, default=None):
+    """The single value of a one-row, one-column aggregate (a bounded driver read)."""
+    row = df.first()
+    value = row[0] if row is not None else None
+    return default if value is None else value
+
+
+def max_key(df: DataFrame, key: str) -> int:
+    """Current maximum of an id column (0 for an empty table); new ids are placed above it."""
+    return int(scalar(df.agg(F.max(key)), 0))

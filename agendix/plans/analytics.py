@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from agendix.functions import digits_only
 from agendix.operators.graph import components
-from agendix.operators.shape import conform
+from agendix.operators.shape import conform, scalar
 from agendix.plans.billing import recompute_totals
 from agendix.plans.scheduling import client_key
 from agendix.sources.snapshots import SnapshotStore
@@ -163,9 +163,9 @@ def service_demand_forecast(spark: SparkSession, root: str, horizon: int = 4, hi
     made = F.coalesce(F.col("creado_en"), F.col("fecha_hora")).cast("timestamp")
     weekly = merged.groupBy("servicio_id", F.date_trunc("week", made).alias("w")) \
         .agg(F.count(F.lit(1)).alias("n"))
-    last_week = weekly.agg((F.max("w") - F.expr("make_interval(0, 0, 1)")).alias("last"))
-    weekly = weekly.join(F.broadcast(last_week), F.col("w") <= F.col("last")).drop("last")
-    services = weekly.select("servicio_id").distinct().crossJoin(F.broadcast(last_week))
+    last = scalar(weekly.agg(F.max("w") - F.expr("make_interval(0, 0, 1)")))
+    weekly = weekly.filter(F.col("w") <= F.lit(last))
+    services = weekly.select("servicio_id").distinct().withColumn("last", F.lit(last))
     recent = services.select("servicio_id", "last", F.explode(F.sequence(F.lit(0), F.lit(history - 1))).alias("k")) \
         .withColumn("w", F.col("last") - F.expr("make_interval(0, 0, 1)") * F.col("k")) \
         .join(weekly, ["servicio_id", "w"], "left").withColumn("n", F.coalesce(F.col("n"), F.lit(0)))

@@ -15,7 +15,7 @@ from agendix.functions.dates import ts_literal
 from agendix.operators.changes import change_key, dedupe_feed, merge_feed
 from agendix.operators.joins import bounded_broadcast
 from agendix.operators.scan import last_value
-from agendix.operators.shape import conform
+from agendix.operators.shape import conform, max_key
 from agendix.schemas import TABLES
 from agendix.sources.snapshots import SnapshotStore
 from agendix.sources.tables import Tables
@@ -272,9 +272,9 @@ def derive_stock_alerts(alertas: DataFrame, feed: DataFrame, low_stock: int = LO
 
 def alerts_snapshot(alerts: DataFrame, alertas: DataFrame) -> DataFrame:
     """The alertas_inventario table from derived alerts; new alerts get ids above the existing ones."""
-    top = alertas.agg(F.coalesce(F.max("id"), F.lit(0)).alias("__top"))
-    return alerts.crossJoin(F.broadcast(top)).select(
-        F.coalesce(F.col("alerta_id"), F.col("__top") + F.col("abierta_seq")).alias("id"), "producto_id",
+    top = max_key(alertas, "id")
+    return alerts.select(
+        F.coalesce(F.col("alerta_id"), F.lit(top) + F.col("abierta_seq")).alias("id"), "producto_id",
         "producto_nombre", "cantidad_actual", "fecha_alerta", "estado")
 
 

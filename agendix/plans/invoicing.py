@@ -16,7 +16,7 @@ from agendix.functions.json import (get_decimal, get_long, get_string, is_intege
                                     wrong_type)
 from agendix.operators.joins import bounded_broadcast
 from agendix.operators.ordering import global_position
-from agendix.operators.shape import conform
+from agendix.operators.shape import conform, max_key, scalar
 from agendix.plans.billing import recompute_totals
 from agendix.sources.requests import requests_for
 from agendix.sources.snapshots import SnapshotStore
@@ -65,10 +65,8 @@ def invoice_finalised_appointments(spark: SparkSession, root: str, out: str | No
 
 
 def _publish_invoices(spark, store, t: Tables, acc: DataFrame, name: str, result: DataFrame, numbered: bool):
-    tops = t.factura.agg(F.coalesce(F.max("idFact"), F.lit(0)).alias("__tf")).crossJoin(
-        t.detallefactura.agg(F.coalesce(F.max("idDetalle"), F.lit(0)).alias("__td")))
-    acc = acc.crossJoin(F.broadcast(tops)).withColumns({
-        "idFact": F.col("__tf") + F.col("seq"), "idDetalle": F.col("__td") + F.col("seq")})
+    top_f, top_d = max_key(t.factura, "idFact"), max_key(t.detallefactura, "idDetalle")
+    acc = acc.withColumns({"idFact": F.lit(top_f) + F.col("seq"), "idDetalle": F.lit(top_d) + F.col("seq")})
     cols = t.factura.columns
     heads = acc.select(
         "idFact", F.col("cita_id").alias("idCita"), "fecha", "impuesto", "subtotal", "total", "observaciones",
@@ -108,10 +106,9 @@ def number_invoices(spark: SparkSession, root: str, next_seq: int | None = None,
     b = F.col("body")
     ok = F.col("aceptada")
     tax = half_up(F.coalesce(get_decimal(b, "impuestos"), F.lit(0)))
-    start = next_invoice_number(t.factura) if next_seq is None else spark.range(1).select(
-        F.lit(next_seq).cast("bigint").alias("__next"))
+    start = scalar(next_invoice_number(t.factura), 1) if next_seq is None else next_seq
     acc = global_position(req.filter(ok).select("seq"), [F.col("seq")], "__n")
-    req = req.join(acc, "seq", "left").crossJoin(F.broadcast(start))
+    req = req.join(acc, "seq", "left").withColumn("__next", F.lit(start).cast("bigint"))
     number = F.concat(F.lit("FAC-"), F.date_format("recibido_en", "yyyyMMdd"), F.lit("-"),
                       F.format_string("%06d", F.col("__next") + F.col("__n") - 1))
     sub = F.col("__precio")
@@ -191,9 +188,9 @@ def add_invoice_items(spark: SparkSession, root: str, out: str | None = None) ->
         .withColumn("cant", F.col("__cant")).withColumn(
             "subtotal", (F.col("cant").cast("decimal(10,0)") * F.col("precio")).cast("decimal(10,2)")).drop("__cant")
     fresh = added.join(first_line, ["idFact", "tipo_item", "item_id"], "left_anti")
-    top = t.detallefactura.agg(F.coalesce(F.max("idDetalle"), F.lit(0)).alias("__top"))
-    fresh = fresh.crossJoin(F.broadcast(top)).select(
-        (F.col("__top") + F.col("__seq0")).alias("idDetalle"), "idFact",
+    top = max_key(t.detallefactura, "idDetalle")
+    fresh = fresh.select(
+        (F.lit(top) + F.col("__seq0")).alias("idDetalle"), "idFact",
         F.when(F.col("tipo_item") == "producto", F.col("item_id")).alias("idProducto"),
         F.when(F.col("tipo_item") == "servicio", F.col("item_id")).alias("idServicio"),
         F.col("__add").cast("int").alias("cant"), F.col("__cat_precio").alias("precio"),

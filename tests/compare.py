@@ -33,7 +33,7 @@ def norm(v):
     if isinstance(v, (dt.datetime, dt.date)):
         return v.isoformat()
     if isinstance(v, dict):
-        return tuple((k, norm(x)) for k, x in v.items())
+        return tuple(norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if hasattr(v, "asDict"):
@@ -51,7 +51,7 @@ def duck_rows(con, sql: str) -> tuple[list[str], Counter]:
     rows = rel.fetchall()
     out = Counter()
     for r in rows:
-        out[tuple(norm(x.values() if isinstance(x, dict) else x) if isinstance(x, dict) else norm(x) for x in r)] += 1
+        out[tuple(norm(x) for x in r)] += 1
     return cols, out
 
 

@@ -22,7 +22,11 @@ def parse_columns(ddl: str) -> list[tuple[str, str]]:
             cur += ch
     if cur.strip():
         out.append(cur.strip())
-    return [tuple(part.split(None, 1)) for part in out]  # type: ignore[misc]
+    pairs = []
+    for part in out:
+        name, typ = part.split(None, 1)
+        pairs.append((name, typ))
+    return pairs
 
 
 def conform(df: DataFrame, ddl: str) -> DataFrame:

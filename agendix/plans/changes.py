@@ -84,7 +84,8 @@ AUDITED_FIELDS = ["nombre", "correo", "rol", "telefono"]
 
 
 def _record_text(img: str):
-    part = lambda label, c: F.concat(F.lit(label), text_or_empty(F.col(f"{img}.{c}")))
+    def part(label, c):
+        return F.concat(F.lit(label), text_or_empty(F.col(f"{img}.{c}")))
     return F.concat(part("Nombre:", "nombre"), part(" Email:", "correo"), part(" Rol:", "rol"),
                     part(" Cedula:", "cedula"))
 
@@ -368,7 +369,8 @@ def booking_funnel(spark: SparkSession, root: str) -> DataFrame:
         first_ts("confirmada").alias("confirmada_en"), first_ts("finalizada").alias("finalizada_en"),
         first_ts("cancelada").alias("cancelada_en"), first_ts("rechazada").alias("rechazada_en"),
         F.max_by(F.when(F.col("op") != "DELETE", F.col("after.estado")), F.col("seq")).alias("estado_final"))
-    micros = lambda c: F.unix_micros(F.col(c).cast("timestamp"))
+    def micros(c):
+        return F.unix_micros(F.col(c).cast("timestamp"))
     agg = agg.withColumn("horas_a_confirmar", (micros("confirmada_en") - micros("reservado_en")) / F.lit(3.6e9))
     return conform(agg, FUNNEL_COLUMNS)
 

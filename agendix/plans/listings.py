@@ -136,7 +136,9 @@ def invoice_search(spark: SparkSession, root: str, estado: str | None = "pendien
     df = left_join_nullable(df, cit_u, "cita_user", "cu_id", spread="idFact")
     by_inv = F.col("i__found").isNotNull()
     by_cita = F.col("c__found").isNotNull()
-    pick = lambda a, b, g: F.when(by_inv, F.col(a)).when(by_cita, F.col(b)).otherwise(g)
+
+    def pick(a, b, g):
+        return F.when(by_inv, F.col(a)).when(by_cita, F.col(b)).otherwise(g)
     df = df.select("idFact", "numero_factura", "idCita",
                    pick("iu_nombre", "cu_nombre", F.col("nombre_invitado")).alias("cliente_nombre"),
                    pick("iu_cedula", "cu_cedula", F.col("cedula_invitado")).alias("cliente_cedula"),

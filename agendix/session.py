@@ -28,12 +28,3 @@ def build_session(master: str | None = None, app_name: str = "agendix", **conf:
     for key, value in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
-
-
-def apply_recommended(spark: SparkSession) -> None:
-    """Apply the runtime-modifiable recommended settings to an existing session."""
-    for key, value in RECOMMENDED_CONF.items():
-        try:
-            spark.conf.set(key, value)
-        except Exception:
-            pass

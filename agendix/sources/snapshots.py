@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 import json
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -93,9 +94,11 @@ class SnapshotStore:
         log = self.log(name)
         last = log.agg(F.max("version")).first()[0] if log is not None else None
         version = 0 if last is None else last + 1
+        token = uuid.uuid4().hex[:12]
         paths, schemas = {}, {}
         for table, df in tables.items():
-            path = f"{self.root}/{name}/v={version:06d}/{table}"
+            # A unique suffix keeps a version left half-written by a failed run out of the way.
+            path = f"{self.root}/{name}/v={version:06d}-{token}/{table}"
             writer = df.write.mode("errorifexists")
             cols = (partition_by or {}).get(table)
             if cols:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import json
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from agendix.sources.snapshots import SnapshotStore
@@ -35,24 +36,27 @@ def run_available(writer, checkpoint: str) -> None:
 
 
 def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
-    """Idempotent per-batch output: a replayed batch overwrites its own folder."""
-    df.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+    """Per-batch output in a folder of its own attempt; nothing earlier is overwritten or removed.
+
+    A replayed batch writes a second attempt; readers keep one attempt per batch, so the
+    output stays exactly-once.
+    """
+    df.write.mode("errorifexists").parquet(f"{sink}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
 
 def read_batches(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
-    """Every batch written to ``sink`` (empty if none yet), with its ``batch_id``."""
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+    """Every batch written to ``sink`` (empty if none yet), one attempt per batch, with its ``batch_id``."""
+    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType()),
+                                               T.StructField("attempt", T.StringType())])
     try:
-        return spark.read.schema(full).parquet(sink)
+        rows = spark.read.schema(full).parquet(sink)
     except AnalysisException:
-        return spark.createDataFrame([], full)
+        return spark.createDataFrame([], full).drop("attempt")
+    chosen = rows.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return rows.join(F.broadcast(chosen), ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def committed_batch(store: SnapshotStore, name: str, batch_id: int) -> bool:
     """Whether a snapshot version for this micro-batch was already committed (a replay)."""
     latest = store.latest(name)
     return latest is not None and latest[1].get("batch_id") is not None and latest[1]["batch_id"] >= batch_id
-
-
-def dumps(obj) -> str:
-    return json.dumps(obj)

@@ -1,0 +1,47 @@
+"""The snapshot store publishes versions atomically, and merge jobs resume from their high seq."""
+
+from __future__ import annotations
+
+import os
+import tempfile
+from collections import Counter
+
+from agendix.operators.tables import append_rows, delete_by_key, update_by_key, upsert_by_key
+from agendix.plans import changes
+from agendix.sources.snapshots import SnapshotStore
+
+
+def test_versions_and_meta(spark):
+    store = SnapshotStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    assert store.latest("t") is None
+    store.publish("t", {"a": spark.range(3)}, {"high_seq": 5})
+    out = store.publish("t", {"a": spark.range(4)}, {"high_seq": 9})
+    paths, meta = store.latest("t")
+    assert meta == {"high_seq": 9} and out["a"].count() == 4
+    assert len(store.committed_paths("t", "a")) == 2
+
+
+def test_merge_rerun_applies_nothing_new(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first = Counter(map(tuple, changes.merge_service_changes(spark, root, out=out).collect()))
+    again = Counter(map(tuple, changes.merge_service_changes(spark, root, out=out).collect()))
+    assert first == again
+
+
+def test_table_writes_round_trip(spark):
+    table = spark.createDataFrame([(1, "a", "x"), (2, "b", "y")], "id long, nombre string, imagen string")
+    grown = append_rows(table, spark.createDataFrame([(10, "c")], "seq long, nombre string"), "id", "seq")
+    assert sorted(r.id for r in grown.collect()) == [1, 2, 12]
+    upd = update_by_key(grown, spark.createDataFrame([(1, "A", "")], "id long, nombre string, imagen string"), "id",
+                        ["nombre", "imagen"], keep_when_empty=["imagen"])
+    assert [tuple(r) for r in upd.filter("id = 1").collect()] == [(1, "A", "x")]
+    ups = upsert_by_key(table, spark.createDataFrame([(2, "B", None), (3, "c", None)],
+                                                     "id long, nombre string, imagen string"), "id", [])
+    assert sorted(r.nombre for r in ups.collect()) == ["a", "b", "c"]
+    refs = spark.createDataFrame([(100, 1)], "idLinea long, ref long")
+    kept, refused, _ = delete_by_key(table, spark.createDataFrame([(1,), (2,)], "id long"), "id", [(refs, "ref")])
+    assert [r.id for r in kept.collect()] == [1] and [r.id for r in refused.collect()] == [1]
+    kept, _, new_refs = delete_by_key(table, spark.createDataFrame([(1,)], "id long"), "id", [(refs, "ref")],
+                                      mode="cascade")
+    assert [r.id for r in kept.collect()] == [2] and new_refs[0].count() == 0

@@ -224,3 +224,169 @@ def sales(root: str) -> dict[int, tuple]:
             stock[p] = s - int(r.cant)
         out[int(r.idDetalle)] = (p, int(r.cant), ok, stock[p])
     return out
+
+
+NO_BODY = {"DELETE /servicios/{id}", "DELETE /productos/{id}", "PUT /citas/{id}/confirmar", "PUT /citas/{id}/rechazar",
+           "POST /cita/{id}/finalizar", "POST /cita/{id}/factura", "PUT /alertas/inventario/{id}/resolver"}
+
+
+def ingest(root: str) -> dict[int, tuple]:
+    log = load(root, "solicitudes").drop_duplicates("seq")
+    out = {}
+    for r in log.to_dict("records"):
+        r = {k: nn(v) for k, v in r.items()}
+        path = r["ruta"][:-1] if r["ruta"].endswith("/") else r["ruta"]
+        parts = path.split("/")
+        rid, bad_id = None, False
+        for i, seg in enumerate(parts):
+            if i > 0 and seg.isdigit() and seg.isascii():
+                parts[i] = "{id}"
+                if int(seg) < 2 ** 63:
+                    rid = int(seg)
+                else:
+                    bad_id = True
+        plantilla = f"{r['metodo']} {'/'.join(parts)}"
+        text = r["cuerpo"]
+        empty = text is None or text.strip() == ""
+        body = body_of(text)
+        if plantilla not in ROUTES or bad_id:
+            why = "ruta"
+        elif not isinstance(body, dict) and not (empty and plantilla in NO_BODY):
+            why = "cuerpo"
+        else:
+            why = None
+        out[r["seq"]] = (plantilla, rid, why is None, why)
+    return out
+
+
+def bookings(root: str) -> dict[int, tuple]:
+    servicios = set(int(x) for x in load(root, "servicios").id)
+    out = {}
+    plain = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$")
+    for r in requests(root, "POST /citas", "POST /citas/invitado"):
+        b = r["body"]
+        guest = r["plantilla"] == "POST /citas/invitado"
+        fields = ["nombre_invitado", "cedula_invitado", "telefono_invitado"]
+        fh = b.get("fecha_hora") if isinstance(b, dict) else None
+        bad = not isinstance(b, dict) or (present(b, "servicio_id") and not is_int(b["servicio_id"])) \
+            or (present(b, "fecha_hora") and not isinstance(fh, str)) \
+            or (guest and any(present(b, f) and not isinstance(b[f], str) for f in fields)) \
+            or (not guest and isinstance(fh, str) and not (RFC3339.match(fh) and wall_clock(fh)))
+        why, sid, when = None, None, None
+        if bad:
+            why = "cuerpo"
+        else:
+            sid = b.get("servicio_id") or 0
+            when = wall_clock(fh) if isinstance(fh, str) else None
+            s = lambda f: b.get(f) if isinstance(b.get(f), str) else ""
+            if guest and (any(s(f) == "" for f in fields + ["fecha_hora"]) or sid == 0):
+                why = "datos"
+            elif guest and not (plain.match(fh) and when):
+                why = "fecha"
+            elif (when or dt.datetime(1, 1, 1)) < r["recibido_en"]:
+                why = "pasada"
+            elif sid not in servicios:
+                why = "servicio"
+            elif when.hour < 8 or when.hour >= 18:
+                why = "horario"
+        ok = why is None
+        out[r["seq"]] = (ok, why, None if guest else r["usuario_id"],
+                         None if bad else (b.get("servicio_id") if is_int(b.get("servicio_id")) else None),
+                         None if bad or fh is None else when, "pendiente" if ok else None)
+    return out
+
+
+def cancellations(root: str) -> dict[int, tuple]:
+    owner = {int(r.id): (nn(r.usuario_id), r.fecha_hora.to_pydatetime()) for r in load(root, "citas").itertuples()}
+    out = {}
+    for r in requests(root, "PUT /citas/{id}/cancelar"):
+        cid = r["recurso_id"]
+        if cid not in owner:
+            why = "no_existe"
+        elif r["rol"] == "admin":
+            why = None
+        elif r["rol"] == "cliente" and owner[cid][0] is not None and r["usuario_id"] == owner[cid][0]:
+            why = None if owner[cid][1] - r["recibido_en"] >= dt.timedelta(hours=12) else "aviso"
+        else:
+            why = "permiso"
+        out[r["seq"]] = (cid, why is None, why)
+    return out
+
+
+def invoicing(root: str, staff_only: bool = True) -> dict[int, tuple]:
+    citas = load(root, "citas")
+    done = {int(r.id): int(r.servicio_id) for r in citas.itertuples() if r.estado == "finalizada"}
+    billed = set(int(x) for x in load(root, "factura").idCita.dropna())
+    out = {}
+    for r in requests(root, "POST /cita/{id}/factura"):
+        cid = r["recurso_id"]
+        if staff_only and r["rol"] not in ("admin", "empleado"):
+            why = "permiso"
+        elif cid not in done:
+            why = "no_finalizada"
+        elif cid in billed:
+            why = "ya_facturada"
+        else:
+            why = None
+            billed.add(cid)
+        out[r["seq"]] = (cid, why is None, why)
+    return out
+
+
+def item_additions(root: str) -> dict[int, tuple]:
+    fact = {int(r.idFact): nn(r.estado) for r in load(root, "factura").itertuples()}
+    cat = {("producto", int(r.id)): r.precio for r in load(root, "productos").itertuples()}
+    cat.update({("servicio", int(r.id)): r.precio for r in load(root, "servicios").itertuples()})
+    lines: dict = {}
+    det = load(root, "detallefactura").sort_values("idDetalle")
+    for r in det.itertuples():
+        if nn(r.idProducto) is None and nn(r.idServicio) is None:
+            continue
+        key = (int(r.idFact), "producto" if nn(r.idProducto) is not None else "servicio",
+               int(r.idProducto) if nn(r.idProducto) is not None else int(r.idServicio))
+        lines.setdefault(key, [int(r.cant), r.precio])
+    out = {}
+    for r in requests(root, "POST /facturas/{id}/items"):
+        b = r["body"]
+        fid = r["recurso_id"]
+        tipo = b.get("tipo_item") if isinstance(b, dict) else None
+        bad = not isinstance(b, dict) or tipo not in ("producto", "servicio") \
+            or (present(b, "item_id") and not is_int(b["item_id"])) \
+            or (present(b, "cantidad") and not is_int(b["cantidad"]))
+        item = None if bad else b.get("item_id")
+        if bad:
+            why = "cuerpo"
+        elif fid not in fact or fact[fid] == "anulada":
+            why = "factura"
+        elif (tipo, item) not in cat:
+            why = "item"
+        else:
+            why = None
+        res = (None, None)
+        if why is None:
+            qty = b.get("cantidad") if b.get("cantidad") is not None else 1
+            key = (fid, tipo, item)
+            if key in lines:
+                lines[key][0] += qty
+            else:
+                lines[key] = [qty, cat[(tipo, item)]]
+            res = (lines[key][0], lines[key][1])
+        out[r["seq"]] = (fid, None if bad else tipo, item, why is None, why) + res
+    return out
+
+
+def invoice_states(root: str) -> dict[int, tuple]:
+    fact = {int(r.idFact): [nn(r.estado), nn(r.metodo_pago), nn(r.actualizado_en)] for r in load(root, "factura").itertuples()}
+    for r in requests(root, "PUT /facturas/{id}/estado"):
+        b = r["body"]
+        fid = r["recurso_id"]
+        if not isinstance(b, dict) or (present(b, "estado") and not isinstance(b["estado"], str)) \
+                or (present(b, "metodo_pago") and not isinstance(b["metodo_pago"], str)):
+            continue
+        if b.get("estado") not in ("pendiente", "pagada", "anulada") or fid not in fact:
+            continue
+        fact[fid][0] = b["estado"]
+        if b.get("metodo_pago") is not None:
+            fact[fid][1] = b["metodo_pago"]
+        fact[fid][2] = r["recibido_en"]
+    return {k: tuple(v) for k, v in fact.items()}

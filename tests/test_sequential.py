@@ -51,3 +51,63 @@ def test_sales_example(spark):
     stock = spark.createDataFrame([(7, 10)], "idProducto long, stock0 long")
     got = sorted((r.idDetalle, r.aceptada, r.stock_despues) for r in apply_sales(lines, stock, 3).collect())
     assert got == [(1, True, 4), (2, False, 4), (3, True, 1)]
+
+
+def _ts(v):
+    return None if v is None else v.replace(tzinfo=None)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_ingest_matches_sequential(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    from agendix.sources.tables import Tables
+    got = {r.seq: (r.plantilla, r.recurso_id, r.valido, r.motivo)
+           for r in requests.classify_requests(Tables(spark, root).solicitudes).collect()}
+    assert got == sequential.ingest(root)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_bookings_match_sequential(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    got = {r.seq: (r.aceptada, r.motivo, r.usuario_id, r.servicio_id, r.fecha_hora, r.estado)
+           for r in requests.book_appointments(spark, root).collect()}
+    exp = sequential.bookings(root)
+    assert got == {k: v[:4] + (_ts(v[4]),) + v[5:] for k, v in exp.items()}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_notice_cancellations_match_sequential(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    got = {r.seq: (r.cita_id, r.aceptada, r.motivo) for r in appointments.cancel_with_notice(spark, root).collect()}
+    assert got == sequential.cancellations(root)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_invoicing_matches_sequential(spark, data_dir, folder):
+    from agendix.plans import invoicing
+    root = os.path.join(data_dir, folder)
+    got = {r.seq: (r.cita_id, r.aceptada, r.motivo)
+           for r in invoicing.invoice_finalised_appointments(spark, root).collect()}
+    assert got == sequential.invoicing(root, staff_only=True)
+    got = {r.seq: (r.cita_id, r.aceptada, r.motivo) for r in invoicing.number_invoices(spark, root).collect()}
+    assert got == sequential.invoicing(root, staff_only=False)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_item_additions_match_sequential(spark, data_dir, folder):
+    from agendix.plans import invoicing
+    root = os.path.join(data_dir, folder)
+    got = {r.seq: (r.idFact, r.tipo_item, r.item_id, r.aceptada, r.motivo, r.cant_resultante, r.precio_linea)
+           for r in invoicing.add_invoice_items(spark, root).collect()}
+    assert got == sequential.item_additions(root)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_invoice_states_match_sequential(spark, data_dir, folder):
+    from agendix.plans import invoicing
+    root = os.path.join(data_dir, folder)
+    got = {r.idFact: (r.estado, r.metodo_pago, r.actualizado_en)
+           for r in invoicing.set_invoice_status(spark, root).collect()}
+    exp = sequential.invoice_states(root)
+    assert got == {k: (v[0], v[1], _ts(v[2].to_pydatetime() if hasattr(v[2], "to_pydatetime") else v[2]))
+                   for k, v in exp.items()}

@@ -344,17 +344,10 @@ def guest_appointments(spark: SparkSession, root: str, cedula: str | None = None
 
 def role_scoped_appointments(spark: SparkSession, root: str, alcance: str = "reporte", rol: str = "empleado",
                              usuario_id: int = 3) -> DataFrame:
-    """Appointments a caller may see: own appointments, or the staff report scope."""
+    """Appointments a caller may see: own appointments ('propias'), or the staff report scope ('reporte')."""
     t = Tables(spark, root)
     c = t.citas.select("id", "usuario_id", "empleado_id", "servicio_id", "fecha_hora", "estado")
-    if rol == "admin":
-        pass
-    elif alcance == "propias":
-        c = c.filter(F.col("usuario_id") == F.lit(usuario_id))
-    elif rol == "empleado":
-        c = c.filter(F.col("empleado_id") == F.lit(usuario_id))
-    else:
-        c = c.filter(F.lit(False))
+    c = scope_by_role(c, "citas" if alcance == "propias" else "reporte", rol, usuario_id)
     return conform(c, "id BIGINT, usuario_id BIGINT, empleado_id BIGINT, servicio_id BIGINT, fecha_hora TIMESTAMP_NTZ, "
                       "estado STRING")
 
@@ -395,3 +388,45 @@ def reminder_messages(spark: SparkSession, root: str, ids: list[int] | None = No
         F.concat(F.lit("Notificación enviada a "), F.col("correo"), F.lit(" para su cita el "),
                  date_text("fecha_hora", "yyyy-MM-dd HH:mm")).alias("mensaje"))
     return conform(df, "cita_id BIGINT, correo STRING, fecha_hora TIMESTAMP_NTZ, mensaje STRING")
+
+
+# Which roles may read each dataset: staff-only and admin-only data of the source system.
+DATASET_ROLES = {
+    "alertas": ["admin", "empleado"],
+    "estadisticas": ["admin", "empleado"],
+    "historial_precios": ["admin", "empleado"],
+    "usuarios": ["admin", "empleado"],
+    "auditoria": ["admin"],
+    "facturas": ["admin"],
+    "citas_usuarios": ["admin"],
+    "citas_invitados": ["admin"],
+}
+
+
+def scope_by_role(df: DataFrame, dataset: str, rol: str | None, usuario_id: int | None = None) -> DataFrame:
+    """Rows of ``dataset`` a caller may see.
+
+    'citas' (own appointments): admin sees all, others the rows of their usuario_id.
+    'reporte' (staff report): admin all, an employee the rows of their empleado_id, others none.
+    Other datasets are visible whole to the roles listed in ``DATASET_ROLES``, else not at all.
+    """
+    if dataset == "citas":
+        return df if rol == "admin" else df.filter(F.col("usuario_id") == F.lit(usuario_id))
+    if dataset == "reporte":
+        if rol == "admin":
+            return df
+        if rol == "empleado":
+            return df.filter(F.col("empleado_id") == F.lit(usuario_id))
+        return df.limit(0)
+    return df if rol in DATASET_ROLES.get(dataset, []) else df.limit(0)
+
+
+def sorted_listing(df: DataFrame, name: str) -> DataFrame:
+    """Listing order of the source system: audit trail and price history newest first, services by name."""
+    if name == "auditoria":
+        return df.orderBy(F.col("fecha_modificacion").desc(), F.col("seq").desc())
+    if name == "historial_precios":
+        return df.orderBy(F.col("fecha_cambio").desc(), F.col("seq").desc())
+    if name == "servicios":
+        return df.orderBy(fold_key("nombre"), "id")
+    raise ValueError(f"no listing order for {name}")

@@ -390,3 +390,65 @@ def invoice_states(root: str) -> dict[int, tuple]:
             fact[fid][1] = b["metodo_pago"]
         fact[fid][2] = r["recibido_en"]
     return {k: tuple(v) for k, v in fact.items()}
+
+
+PRICE_TEXT = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$")
+QTY_TEXT = re.compile(r"^[+-]?[0-9]+$")
+
+
+def products(root: str) -> dict[int, tuple]:
+    import decimal
+    image = {int(r.id): nn(r.imagen) for r in load(root, "productos").itertuples()}
+    fields = ["nombre", "descripcion", "precio", "cantidad", "imagen"]
+    out = {}
+    for r in requests(root, "POST /productos", "PUT /productos/{id}"):
+        b = r["body"]
+        crear = r["plantilla"] == "POST /productos"
+        pid = None if crear else r["recurso_id"]
+        if r["rol"] != "admin":
+            why = "permiso"
+        elif not isinstance(b, dict) or any(present(b, f) and not isinstance(b[f], str) for f in fields):
+            why = "cuerpo"
+        else:
+            v = {f: b.get(f) if isinstance(b.get(f), str) else "" for f in fields}
+            if not PRICE_TEXT.match(v["precio"]):
+                why = "precio"
+            elif not QTY_TEXT.match(v["cantidad"]) or not -2 ** 31 <= int(v["cantidad"]) < 2 ** 31:
+                why = "cantidad"
+            else:
+                why = None
+        price = qty = img = None
+        if why is None:
+            price = decimal.Decimal(v["precio"]).quantize(decimal.Decimal("0.01"), rounding=decimal.ROUND_HALF_UP)
+            qty = int(v["cantidad"])
+            if crear:
+                img = v["imagen"] or None
+            else:
+                if v["imagen"]:
+                    image[pid] = v["imagen"]
+                img = image.get(pid)
+        out[r["seq"]] = ("crear" if crear else "actualizar", pid, why is None, why, price, qty, img)
+    return out
+
+
+def new_services(root: str) -> dict[int, tuple]:
+    import decimal
+    out = {}
+    for r in requests(root, "POST /servicios"):
+        b = r["body"]
+        if r["rol"] != "admin":
+            why = "permiso"
+        elif not isinstance(b, dict) or (present(b, "nombre") and not isinstance(b["nombre"], str)) \
+                or (present(b, "descripcion") and not isinstance(b["descripcion"], str)) \
+                or (present(b, "precio") and (isinstance(b["precio"], bool) or not isinstance(b["precio"], (int, float)))):
+            why = "cuerpo"
+        elif not isinstance(b.get("nombre"), str) or b["nombre"] == "" or b.get("precio") is None or b["precio"] <= 0:
+            why = "datos"
+        else:
+            why = None
+        ok = why is None
+        price = decimal.Decimal(str(b["precio"])).quantize(decimal.Decimal("0.01"), rounding=decimal.ROUND_HALF_UP) \
+            if ok else None
+        out[r["seq"]] = (ok, why, b["nombre"] if ok else None,
+                         (b.get("descripcion") if isinstance(b.get("descripcion"), str) else "") if ok else None, price)
+    return out

@@ -111,3 +111,19 @@ def test_invoice_states_match_sequential(spark, data_dir, folder):
     exp = sequential.invoice_states(root)
     assert got == {k: (v[0], v[1], _ts(v[2].to_pydatetime() if hasattr(v[2], "to_pydatetime") else v[2]))
                    for k, v in exp.items()}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_products_match_sequential(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    got = {r.seq: (r.operacion, r.producto_id, r.aceptada, r.motivo, r.precio, r.cantidad, r.imagen)
+           for r in requests.maintain_products(spark, root).collect()}
+    assert got == sequential.products(root)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_new_services_match_sequential(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    got = {r.seq: (r.aceptada, r.motivo, r.nombre, r.descripcion, r.precio)
+           for r in requests.create_services(spark, root).collect()}
+    assert got == sequential.new_services(root)

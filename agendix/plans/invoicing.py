@@ -19,8 +19,8 @@ from agendix.operators.ordering import global_position
 from agendix.operators.shape import conform, max_key, scalar
 from agendix.plans.billing import recompute_totals
 from agendix.sources.requests import requests_for
-from agendix.sources.snapshots import SnapshotStore
-from agendix.sources.tables import Tables
+from agendix.sources.snapshots import Appended, SnapshotStore
+from agendix.sources.tables import Tables, table_path
 
 
 def _invoice_requests(t: Tables, staff_only: bool) -> DataFrame:
@@ -65,6 +65,8 @@ def invoice_finalised_appointments(spark: SparkSession, root: str, out: str | No
 
 
 def _publish_invoices(spark, store, t: Tables, acc: DataFrame, name: str, result: DataFrame, numbered: bool):
+    """Append the accepted invoices and their service lines as new rows of both tables (one set)."""
+    root = t.root
     top_f, top_d = max_key(t.factura, "idFact"), max_key(t.detallefactura, "idDetalle")
     acc = acc.withColumns({"idFact": F.lit(top_f) + F.col("seq"), "idDetalle": F.lit(top_d) + F.col("seq")})
     cols = t.factura.columns
@@ -81,9 +83,11 @@ def _publish_invoices(spark, store, t: Tables, acc: DataFrame, name: str, result
                        "subtotal", F.lit(None).cast("string").alias("detallePersonalizado"), desc.alias("descripcion"))
     published = store.publish(name, {
         "resultado": result, "rechazadas": result.filter(~F.col("aceptada")),
-        "factura": t.factura.unionByName(conform(heads, ", ".join(
+        "factura": Appended([table_path(root, "factura")], conform(heads, ", ".join(
             f"{f.name} {f.dataType.simpleString()}" for f in t.factura.schema.fields)).select(*cols)),
-        "detallefactura": t.detallefactura.unionByName(lines.select(*t.detallefactura.columns)),
+        "detallefactura": Appended([table_path(root, "detallefactura")],
+                                   conform(lines, ", ".join(f"{f.name} {f.dataType.simpleString()}"
+                                                            for f in t.detallefactura.schema.fields))),
     })
     return published["resultado"]
 

@@ -26,6 +26,17 @@ from pyspark.sql import functions as F
 _LOG_SCHEMA = "version BIGINT, tables STRING, meta STRING, committed_at TIMESTAMP_NTZ"
 
 
+class Appended:
+    """A table version made of existing files plus new rows: only the new rows are written.
+
+    ``base`` lists the files (or folders) of the current table, ``rows`` the rows to add.
+    """
+
+    def __init__(self, base: list[str], rows: DataFrame):
+        self.base = list(base)
+        self.rows = rows
+
+
 def checkpoint_root(spark: SparkSession) -> str | None:
     """The session's checkpoint folder, if one is configured."""
     conf = spark.conf.get("spark.checkpoint.dir", None)
@@ -97,6 +108,9 @@ class SnapshotStore:
         token = uuid.uuid4().hex[:12]
         paths, schemas = {}, {}
         for table, df in tables.items():
+            base: list[str] = []
+            if isinstance(df, Appended):
+                base, df = df.base, df.rows
             # A unique suffix keeps a version left half-written by a failed run out of the way.
             path = f"{self.root}/{name}/v={version:06d}-{token}/{table}"
             writer = df.write.mode("errorifexists")
@@ -104,13 +118,17 @@ class SnapshotStore:
             if cols:
                 writer = writer.partitionBy(*cols)
             writer.parquet(path)
-            paths[table] = path
+            paths[table] = base + [path] if base else path
             schemas[table] = df.schema
         row = [(version, json.dumps(paths), json.dumps(meta or {}, default=str),
                 _dt.datetime.now().replace(microsecond=0))]
         self.spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path(name))
-        return {t: self.spark.read.schema(schemas[t]).parquet(p).select(*schemas[t].names)
-                for t, p in paths.items()}
+        return {t: self.read(paths[t], schemas[t]) for t in paths}
+
+    def read(self, path: str | list[str], schema) -> DataFrame:
+        """A published table: one folder, or the files of an appended version."""
+        parts = path if isinstance(path, list) else [path]
+        return self.spark.read.schema(schema).parquet(*parts).select(*schema.names)
 
     def publish_one(self, name: str, df: DataFrame, meta: dict | None = None,
                     partition_by: list[str] | None = None) -> DataFrame:

@@ -148,12 +148,13 @@ def cancellation_risk_model(spark: SparkSession, root: str, seed: int = 7, out:
 
 
 def service_demand_forecast(spark: SparkSession, root: str, horizon: int = 4, history: int = 8,
-                            alpha: float = 0.5) -> DataFrame:
+                            alpha: float = 0.5, until: str | None = None) -> DataFrame:
     """Forecast weekly bookings per service for the weeks after the history ends.
 
     Weekly demand is the number of bookings made per service and week (by creation time), from
     the snapshot plus the bookings inserted by the change feed (each appointment once). The
-    last, possibly partial, week is left out of the history. Each service's forecast for the next ``horizon`` weeks blends the mean of its
+    last, possibly partial, week is left out of the history (with ``until``, the history ends
+    before the week of that date, for held-out evaluation). Each service's forecast for the next ``horizon`` weeks blends the mean of its
     last ``history`` weeks with a linear trend over them (damped by ``alpha``), never below 0.
     Per-service series are a few hundred weeks, so the per-service window over weeks is small.
     """
@@ -163,7 +164,11 @@ def service_demand_forecast(spark: SparkSession, root: str, horizon: int = 4, hi
     made = F.coalesce(F.col("creado_en"), F.col("fecha_hora")).cast("timestamp")
     weekly = merged.groupBy("servicio_id", F.date_trunc("week", made).alias("w")) \
         .agg(F.count(F.lit(1)).alias("n"))
-    last = scalar(weekly.agg(F.max("w") - F.expr("make_interval(0, 0, 1)")))
+    if until is not None:
+        weekly = weekly.filter(F.col("w") < F.date_trunc("week", F.to_timestamp(F.lit(until))))
+        last = scalar(weekly.agg(F.max("w")))
+    else:
+        last = scalar(weekly.agg(F.max("w") - F.expr("make_interval(0, 0, 1)")))
     weekly = weekly.filter(F.col("w") <= F.lit(last))
     services = weekly.select("servicio_id").distinct().withColumn("last", F.lit(last))
     recent = services.select("servicio_id", "last", F.explode(F.sequence(F.lit(0), F.lit(history - 1))).alias("k")) \

@@ -452,3 +452,47 @@ def new_services(root: str) -> dict[int, tuple]:
         out[r["seq"]] = (ok, why, b["nombre"] if ok else None,
                          (b.get("descripcion") if isinstance(b.get("descripcion"), str) else "") if ok else None, price)
     return out
+
+
+def service_edits(root: str) -> dict[int, tuple]:
+    used = set(int(x) for x in load(root, "citas").servicio_id.dropna())
+    out = {}
+    for r in requests(root, "PUT /servicios/{id}"):
+        b = r["body"]
+        num = lambda v: isinstance(v, (int, float)) and not isinstance(v, bool)  # JSON number
+        if r["rol"] != "admin":
+            why = "permiso"
+        elif not isinstance(b, dict) or (present(b, "nombre") and not isinstance(b["nombre"], str)) \
+                or (present(b, "descripcion") and not isinstance(b["descripcion"], str)) \
+                or (present(b, "precio") and not num(b["precio"])):
+            why = "cuerpo"
+        elif r["recurso_id"] in used:
+            why = "en_uso"
+        else:
+            why = None
+        out[r["seq"]] = (r["recurso_id"], why is None, why)
+    return out
+
+
+def deletions(root: str) -> dict[int, tuple]:
+    citas = load(root, "citas")
+    det = load(root, "detallefactura")
+    svc_refs = set(int(x) for x in citas.servicio_id.dropna()) | set(int(x) for x in det.idServicio.dropna())
+    prod_refs = set(int(x) for x in det.idProducto.dropna())
+    out = {}
+    for r in requests(root, "DELETE /servicios/{id}", "DELETE /productos/{id}"):
+        tabla = "servicios" if r["plantilla"] == "DELETE /servicios/{id}" else "productos"
+        refs = svc_refs if tabla == "servicios" else prod_refs
+        why = "permiso" if r["rol"] != "admin" else ("referenciado" if r["recurso_id"] in refs else None)
+        out[r["seq"]] = (tabla, r["recurso_id"], why is None, why)
+    return out
+
+
+def resolved_alerts(root: str) -> dict[int, tuple]:
+    alerts = {int(r.id): [nn(r.fecha_alerta), r.estado] for r in load(root, "alertas_inventario").itertuples()}
+    valid_text = {r["seq"]: r for r in requests(root, "PUT /alertas/inventario/{id}/resolver")}
+    for seq in sorted(valid_text):
+        r = valid_text[seq]
+        if r["rol"] in ("admin", "empleado") and r["recurso_id"] in alerts:
+            alerts[r["recurso_id"]] = [r["recibido_en"], "RESUELTO"]
+    return {k: tuple(v) for k, v in alerts.items()}

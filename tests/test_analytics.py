@@ -90,3 +90,31 @@ def test_cohort_retention_matches_pandas(spark, data_dir):
     got = {(r.cohorte, r.mes_relativo): (r.tamano_cohorte, r.activos) for r in
            analytics.client_cohort_retention(spark, os.path.join(data_dir, "sf0.01")).collect()}
     assert got == expect
+
+
+def test_risk_model_quality(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    scores = analytics.cancellation_risk_model(spark, root, out=None).toPandas()
+    c = citas(data_dir)[["id", "estado"]]
+    df = scores.merge(c, on="id")
+    y = df.estado.isin(["cancelada", "rechazada"])
+    assert len(df) >= 1000 and df.probabilidad.between(0, 1).all()
+    ranks = df.probabilidad.rank()
+    n1, n0 = y.sum(), (~y).sum()
+    auc = (ranks[y].sum() - n1 * (n1 + 1) / 2) / (n1 * n0)
+    assert auc >= 0.62
+    assert abs(df.probabilidad.mean() - y.mean()) <= 0.05
+
+
+def test_forecast_beats_zero_on_held_out_weeks(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.1")
+    c = citas(data_dir, "sf0.1")
+    made = c.creado_en.fillna(c.fecha_hora)
+    week = made.dt.to_period("W-SUN").dt.start_time
+    cut = pd.Timestamp("2025-05-05")
+    fc = analytics.service_demand_forecast(spark, root, until=str(cut.date())).toPandas()
+    actual = c.assign(w=week).groupby(["servicio_id", "w"]).size()
+    fc["real"] = [actual.get((s, pd.Timestamp(w)), 0) for s, w in zip(fc.servicio_id, fc.semana)]
+    mae = (fc.citas_previstas - fc.real).abs().mean()
+    assert len(fc) == 4 * c.servicio_id.nunique()
+    assert mae < fc.real.abs().mean()

@@ -127,3 +127,16 @@ def test_new_services_match_sequential(spark, data_dir, folder):
     got = {r.seq: (r.aceptada, r.motivo, r.nombre, r.descripcion, r.precio)
            for r in requests.create_services(spark, root).collect()}
     assert got == sequential.new_services(root)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_admin_jobs_match_sequential(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    got = {r.seq: (r.servicio_id, r.aceptada, r.motivo) for r in requests.update_services_guarded(spark, root).collect()}
+    assert got == sequential.service_edits(root)
+    got = {r.seq: (r.tabla, r.id, r.aceptada, r.motivo) for r in requests.delete_records(spark, root).collect()}
+    assert got == sequential.deletions(root)
+    got = {r.id: (_ts(r.fecha_alerta), r.estado) for r in requests.resolve_alerts(spark, root).collect()}
+    exp = sequential.resolved_alerts(root)
+    assert got == {k: (_ts(v[0].to_pydatetime() if hasattr(v[0], "to_pydatetime") else v[0]), v[1])
+                   for k, v in exp.items()}

@@ -45,14 +45,20 @@ def valid_from(action: Column, state: Column) -> Column:
         | ((action == "finalizar") & (state == "confirmada")), F.lit(False))
 
 
-def slot_guards(citas: DataFrame) -> DataFrame:
-    """Per appointment: whether another live row shares its employee and exact slot, and whether
-    its hour is outside opening hours."""
+def slot_guards(citas: DataFrame, ids: DataFrame) -> DataFrame:
+    """Per requested appointment (``ids`` has cita_id): whether another live row shares its
+    employee and exact slot, and whether its hour is outside opening hours.
+
+    Only the slots of the requested appointments are counted, so the full table is filtered by
+    semi joins instead of being aggregated and joined as a whole.
+    """
     live = ~F.col("estado").isin("cancelada", "rechazada")
     c = citas.select("id", "empleado_id", "fecha_hora", "estado")
-    slots = c.filter(F.col("empleado_id").isNotNull()).groupBy("empleado_id", "fecha_hora") \
+    wanted = c.join(ids.select(F.col("cita_id").alias("id")).distinct(), "id", "left_semi")
+    slots_wanted = wanted.filter(F.col("empleado_id").isNotNull()).select("empleado_id", "fecha_hora").distinct()
+    slots = c.join(slots_wanted, ["empleado_id", "fecha_hora"], "left_semi").groupBy("empleado_id", "fecha_hora") \
         .agg(F.count_if(live).alias("__live"))
-    g = c.join(slots, ["empleado_id", "fecha_hora"], "left")
+    g = wanted.join(slots, ["empleado_id", "fecha_hora"], "left")
     others = F.coalesce(F.col("__live"), F.lit(0)) - F.when(live, 1).otherwise(0)
     h = F.hour("fecha_hora")
     return g.select(F.col("id").alias("cita_id"), F.col("estado").alias("__s0"),
@@ -71,7 +77,7 @@ def judge_transitions(solicitudes: DataFrame, citas: DataFrame) -> DataFrame:
                | ((a == "finalizar") & ~F.coalesce(rol.isin("admin", "empleado"), F.lit(False)))
                | ((a == "cancelar") & rol.isNull()))
     motivo_missing = (a == "cancelar") & (F.coalesce(reason_text, F.lit("")) == "")
-    req = req.join(slot_guards(citas), "cita_id", "left")
+    req = req.join(slot_guards(citas, req.select("cita_id")), "cita_id", "left")
     static = F.when(permiso, "permiso").when(motivo_missing, "motivo").when(F.col("__s0").isNull(), "no_existe")
     req = req.withColumns({"__static": static, "__motivo_txt": reason_text})
     clean = F.col("__static").isNull() & ~F.col("__conflict") & ~F.col("__hours")
@@ -189,10 +195,12 @@ def judge_edits(solicitudes: DataFrame, citas: DataFrame, servicios: DataFrame,
         F.col("id").alias("r"), F.col("empleado_id").alias("s_emp"), F.col("fecha_hora").alias("s_ts"))
     sent = cand.filter(F.col("n_empleado").isNotNull()).select(
         F.col("cita_id").alias("r"), F.col("n_empleado").alias("s_emp"), F.col("n_fecha").alias("s_ts"))
-    index = start.unionByName(sent).distinct()
     targets = cand.filter(F.col("n_empleado").isNotNull()).select(
         F.col("seq").alias("e"), F.col("cita_id").alias("x"), F.col("n_empleado").alias("s_emp"),
         F.col("n_fecha").alias("s_ts"))
+    # Only appointments starting in a targeted slot matter; filter them before de-duplicating.
+    target_slots = targets.select("s_emp", "s_ts").distinct()
+    index = start.join(target_slots, ["s_emp", "s_ts"], "left_semi").unionByName(sent).distinct()
     pairs = targets.join(index, ["s_emp", "s_ts"]).filter(F.col("r") != F.col("x"))
     initial = citas.select(F.col("id").alias("r"), F.struct(
         F.col("empleado_id").alias("emp"), F.col("fecha_hora").alias("ts"),

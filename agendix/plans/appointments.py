@@ -1,5 +1,5 @@
 """Appointment operations from the request log: state transitions, cancellation with notice and
-admin edits, each judged per request with the first failing reason.
+admin edits, each decided per request with the first failing reason.
 
 Transitions are exact without a per-appointment loop. From 'pendiente' an appointment can be
 confirmed, rejected or cancelled; from 'confirmada' cancelled or finalised; every other state is
@@ -66,7 +66,7 @@ def slot_guards(citas: DataFrame, ids: DataFrame) -> DataFrame:
                     ((h < OPENING_HOUR) | (h >= CLOSING_HOUR)).alias("__hours"))
 
 
-def judge_transitions(solicitudes: DataFrame, citas: DataFrame) -> DataFrame:
+def decide_transitions(solicitudes: DataFrame, citas: DataFrame) -> DataFrame:
     req = requests_for(solicitudes, *ACTIONS).withColumns({
         "cita_id": F.col("recurso_id"), "accion": _map(ACTIONS, F.col("plantilla"))})
     b = F.col("body")
@@ -105,13 +105,13 @@ def judge_transitions(solicitudes: DataFrame, citas: DataFrame) -> DataFrame:
 def apply_appointment_transitions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Apply confirm, reject, cancel and finalise requests in log order under role, state and schedule guards."""
     t = Tables(spark, root)
-    judged = judge_transitions(t.solicitudes, t.citas)
-    result = conform(judged, "seq BIGINT, cita_id BIGINT, accion STRING, aceptada BOOLEAN, motivo STRING, "
+    decided = decide_transitions(t.solicitudes, t.citas)
+    result = conform(decided, "seq BIGINT, cita_id BIGINT, accion STRING, aceptada BOOLEAN, motivo STRING, "
                              "estado_resultante STRING")
     store = SnapshotStore.for_job(spark, root, out)
     if store is None:
         return result
-    acc = judged.filter(F.col("aceptada")).groupBy(F.col("cita_id").alias("id")).agg(F.max_by(F.struct(
+    acc = decided.filter(F.col("aceptada")).groupBy(F.col("cita_id").alias("id")).agg(F.max_by(F.struct(
         F.col("estado_resultante").alias("estado"), F.col("recibido_en").alias("at"),
         F.when(F.col("accion") == "cancelar", F.col("__motivo_txt")).alias("why")), F.col("seq")).alias("w"))
     new = t.citas.join(acc, "id", "left")
@@ -132,7 +132,7 @@ NOTICE_HOURS = 12  # a client may cancel only this many hours ahead, or more
 
 def cancel_with_notice(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Cancellation under the notice rule: an admin always; a client only their own appointment,
-    at least twelve hours ahead. Judged against the table as given, so order does not matter."""
+    at least twelve hours ahead. Decided against the table as given, so order does not matter."""
     t = Tables(spark, root)
     req = requests_for(t.solicitudes, "PUT /citas/{id}/cancelar").withColumn("cita_id", F.col("recurso_id"))
     appt = t.citas.select(F.col("id").alias("cita_id"), F.col("usuario_id").alias("__owner"), "fecha_hora",
@@ -159,8 +159,8 @@ def cancel_with_notice(spark: SparkSession, root: str, out: str | None = None) -
 EDITABLE_STATES = ["pendiente", "confirmada", "cancelada", "rechazada", "atendida"]
 
 
-def judge_edits(solicitudes: DataFrame, citas: DataFrame, servicios: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Verdicts for admin edits applied in seq order.
+def decide_edits(solicitudes: DataFrame, citas: DataFrame, servicios: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """Decisions on admin edits applied in seq order.
 
     Whether an edit conflicts depends on where other appointments stand at that moment, which
     earlier accepted edits may have changed. An edit is decided in the first round in which every
@@ -245,12 +245,12 @@ def judge_edits(solicitudes: DataFrame, citas: DataFrame, servicios: DataFrame,
 def edit_appointments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Apply admin edits of service, time, state and employee in seq order under the schedule rule."""
     t = Tables(spark, root)
-    judged = judge_edits(t.solicitudes, t.citas, t.servicios)
-    result = conform(judged, "seq BIGINT, cita_id BIGINT, aceptada BOOLEAN, motivo STRING")
+    decided = decide_edits(t.solicitudes, t.citas, t.servicios)
+    result = conform(decided, "seq BIGINT, cita_id BIGINT, aceptada BOOLEAN, motivo STRING")
     store = SnapshotStore.for_job(spark, root, out)
     if store is None:
         return result
-    acc = judged.filter(F.col("aceptada") & F.col("__exists").isNotNull()).groupBy(F.col("cita_id").alias("id")).agg(
+    acc = decided.filter(F.col("aceptada") & F.col("__exists").isNotNull()).groupBy(F.col("cita_id").alias("id")).agg(
         F.max_by(F.struct(F.col("__sid").alias("servicio_id"), F.col("n_fecha").alias("fecha_hora"),
                           F.col("n_estado").alias("estado"), F.col("n_empleado").alias("empleado_id"),
                           F.col("recibido_en").alias("actualizado_en")), F.col("seq")).alias("w"))

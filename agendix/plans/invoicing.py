@@ -24,7 +24,7 @@ from agendix.sources.tables import Tables, table_path
 
 
 def _invoice_requests(t: Tables, staff_only: bool) -> DataFrame:
-    """Invoice requests with the appointment's state and service price, and the first-wins verdict."""
+    """Invoice requests with the appointment's state and service price, and the first-wins decision."""
     req = requests_for(t.solicitudes, "POST /cita/{id}/factura").withColumn("cita_id", F.col("recurso_id"))
     done = t.citas.filter(F.col("estado") == "finalizada").select(F.col("id").alias("cita_id"), "servicio_id")
     svc = bounded_broadcast(t.servicios.select(F.col("id").alias("servicio_id"), F.col("precio").alias("__precio"),

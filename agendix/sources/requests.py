@@ -27,7 +27,7 @@ def path_id(ruta: Column) -> Column:
 
 
 def parse_requests(solicitudes: DataFrame) -> DataFrame:
-    """One row per distinct seq with plantilla, recurso_id, body (VARIANT) and the verdict.
+    """One row per distinct seq with plantilla, recurso_id, body (VARIANT) and the decision.
 
     motivo is 'ruta' for an unknown route or an id that does not fit a BIGINT, 'cuerpo' for a
     body that is not a JSON object (routes that take no body also accept a NULL or empty one),
@@ -49,5 +49,5 @@ def parse_requests(solicitudes: DataFrame) -> DataFrame:
 
 
 def requests_for(solicitudes: DataFrame, *templates: str) -> DataFrame:
-    """Parsed, de-duplicated requests of the given route templates (route verdict applied)."""
+    """Parsed, de-duplicated requests of the given route templates (route decision applied)."""
     return parse_requests(solicitudes).filter(F.col("plantilla").isin(list(templates)))

@@ -3,7 +3,7 @@
 Each micro-batch appends its new lines to a line log, then recomputes only what the batch
 touched: the totals of its invoices from all their logged lines, and the stock of its products
 by taking all their logged lines off the starting stock in idDetalle order (so a line with a
-smaller idDetalle arriving late is still judged in line order), with alerts for products whose
+smaller idDetalle arriving late is still decided in line order), with alerts for products whose
 stock changed. One snapshot per batch id is published; a replayed batch does nothing.
 """
 

@@ -8,7 +8,7 @@ position across range partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agendix.functions import half_up, tax_13
@@ -16,6 +16,7 @@ from agendix.functions.json import (get_decimal, get_long, get_string, is_intege
                                     wrong_type)
 from agendix.operators.joins import bounded_broadcast
 from agendix.operators.ordering import global_position
+from agendix.operators.scan import running_sum
 from agendix.operators.shape import conform, max_key, scalar
 from agendix.plans.billing import recompute_totals
 from agendix.sources.requests import requests_for
@@ -170,9 +171,13 @@ def add_invoice_items(spark: SparkSession, root: str, out: str | None = None) ->
     first_line = lines.groupBy("idFact", "tipo_item", "item_id").agg(
         F.min_by(F.struct("cant", "precio"), F.col("idDetalle")).alias("__line"))
     req = req.join(first_line, ["idFact", "tipo_item", "item_id"], "left")
-    w = Window.partitionBy("idFact", "tipo_item", "item_id").orderBy("seq") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    req = req.withColumn("__run", F.sum(F.when(F.col("aceptada"), F.col("__qty")).otherwise(F.lit(0))).over(w))
+    # Running accepted quantity per (invoice, item) in seq order, with the skew-proof ordered scan.
+    req = req.withColumns({
+        "__item": F.concat_ws("|", F.col("idFact").cast("string"), F.coalesce(F.col("tipo_item"), F.lit("")),
+                              F.coalesce(F.col("item_id").cast("string"), F.lit(""))),
+        "__acc_qty": F.when(F.col("aceptada"), F.col("__qty")).otherwise(F.lit(0)),
+    })
+    req = running_sum(req, "__item", ["seq"], "__acc_qty", "__run")
     ok = F.col("aceptada")
     base_cant = F.coalesce(F.col("__line.cant").cast("bigint"), F.lit(0))
     req = req.withColumns({

@@ -273,11 +273,8 @@ def latest_client_appointment(spark: SparkSession, root: str) -> DataFrame:
 
 def services_by_name(spark: SparkSession, root: str) -> DataFrame:
     """The service catalogue with its position by name, ignoring case and trailing spaces."""
-    from pyspark.sql import Window
     t = Tables(spark, root)
-    # The catalogue is a fixed, small table, so one ordered window over it is cheap.
-    w = Window.orderBy(fold_key("nombre"), "id")
-    df = t.servicios.withColumn("posicion", F.row_number().over(w)).orderBy("posicion")
+    df = global_position(t.servicios, [fold_key("nombre"), F.col("id")], "posicion")
     return conform(df, "id BIGINT, nombre STRING, descripcion STRING, precio DECIMAL(10,2), creado_en TIMESTAMP_NTZ, "
                        "actualizado_en TIMESTAMP_NTZ, posicion INT")
 

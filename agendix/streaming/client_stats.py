@@ -1,16 +1,18 @@
 """Client statistics kept current from the appointment feed read as a stream.
 
-Each micro-batch applies its changes to the appointment state (each row remembers the seq of
-the change that wrote it, so a change older than the row's is ignored even when it arrives
-late), recomputes the clients named in the batch's before and after images, and publishes one
-statistics snapshot tagged with the batch id; a replayed batch finds its version committed and
-does nothing.
+The appointment state is the base table overlaid with the rows the feed has changed: an
+override table keyed by id holds each changed row (or its deletion) with the seq of the change
+that wrote it, so a change older than that is ignored even when it arrives late. Only the
+overrides and the statistics are written per micro-batch, never the base table. Each batch
+recomputes the clients named in its before and after images and publishes one snapshot tagged
+with the batch id; a replayed batch finds its version committed and does nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from agendix.operators.changes import change_key
 from agendix.operators.shape import conform
@@ -31,42 +33,46 @@ def stream_client_stats(spark: SparkSession, root: str, landing: str, out: str |
     stat_cols = ["usuario_id", "servicio_id", "estado", "fecha_hora"]
     feed = source(spark, landing, TABLES["cambios_citas"], max_files_per_trigger).dropDuplicates(["seq"])
 
-    def initial() -> tuple[DataFrame, DataFrame]:
-        state = t.citas.withColumn("__seq", F.lit(-1).cast("bigint"))
+    override_schema = T.StructType(list(t.citas.schema.fields) + [
+        T.StructField("__seq", T.LongType()), T.StructField("__deleted", T.BooleanType())])
+
+    def initial_stats() -> DataFrame:
         stats = compute_client_stats(t.citas.select(*stat_cols), t.servicios).withColumn("actualizado", F.lit(False))
-        return state, conform(stats, REFRESH_COLUMNS)
+        return conform(stats, REFRESH_COLUMNS)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         if committed_batch(store, name, batch_id):
             return
         latest = store.latest(name)
         if latest is None:
-            state, stats = initial()
+            overrides, stats = spark.createDataFrame([], override_schema), initial_stats()
         else:
-            state = spark.read.parquet(latest[0]["citas"])
-            stats = spark.read.parquet(latest[0]["estadisticas"])
+            overrides = store.read(latest[0]["cambios"], override_schema)
+            stats = store.read(latest[0]["estadisticas"], initial_stats().schema)
         last = batch.withColumn("__key", change_key()).filter(F.col("__key").isNotNull()).groupBy("__key").agg(
             F.max_by(F.struct("op", "after"), F.col("seq")).alias("__c"), F.max("seq").alias("__s"))
-        cur = state.select(F.col("id").alias("__key"), F.col("__seq").alias("__cur"))
-        apply = last.join(cur, "__key", "left").filter(F.col("__cur").isNull() | (F.col("__s") > F.col("__cur")))
-        kept = state.join(apply.select(F.col("__key").alias("id")), "id", "left_anti")
-        written = apply.filter(F.col("__c.op") != "DELETE").select("__c.after.*", F.col("__s").alias("__seq")) \
-            .select(*cols, "__seq")
-        new_state = kept.unionByName(written)
+        cur = overrides.select(F.col("id").alias("__key"), F.col("__seq").alias("__cur"))
+        applied = last.join(cur, "__key", "left").filter(F.col("__cur").isNull() | (F.col("__s") > F.col("__cur")))
+        fresh_rows = applied.select(
+            *[F.when(F.col("__c.op") != "DELETE", F.col(f"__c.after.{c}")).alias(c) for c in cols if c != "id"],
+            F.col("__key").alias("id"), F.col("__s").alias("__seq"), (F.col("__c.op") == "DELETE").alias("__deleted"))
+        new_overrides = overrides.join(applied.select(F.col("__key").alias("id")), "id", "left_anti") \
+            .unionByName(fresh_rows.select(*override_schema.names))
+        state = t.citas.select(*stat_cols, "id").join(new_overrides.select("id"), "id", "left_anti").drop("id") \
+            .unionByName(new_overrides.filter(~F.col("__deleted")).select(*stat_cols))
         touched = affected_clients(batch)
         again = compute_client_stats(
-            new_state.select(*stat_cols).join(touched.withColumnRenamed("cliente_id", "usuario_id"), "usuario_id",
-                                              "left_semi"), t.servicios)
+            state.join(touched.withColumnRenamed("cliente_id", "usuario_id"), "usuario_id", "left_semi"), t.servicios)
         emptied = touched.join(again.select("cliente_id"), "cliente_id", "left_anti").select(
             "cliente_id", F.lit(1).cast("bigint").alias("total_citas"),
             F.lit(0).cast("bigint").alias("citas_completadas"), F.lit(0).cast("bigint").alias("citas_canceladas"),
             F.lit(0).cast("decimal(12,2)").alias("gasto_total"), F.lit(None).cast("date").alias("ultima_cita"))
         fresh = again.unionByName(emptied).withColumn("actualizado", F.lit(True))
         new_stats = stats.join(touched, "cliente_id", "left_anti").unionByName(conform(fresh, REFRESH_COLUMNS))
-        store.publish(name, {"citas": new_state, "estadisticas": new_stats}, {"batch_id": batch_id})
+        store.publish(name, {"cambios": new_overrides, "estadisticas": new_stats}, {"batch_id": batch_id})
 
     run_available(feed.writeStream.foreachBatch(each), f"{base}/_checkpoint")
     latest = store.latest(name)
     if latest is None:
-        return initial()[1]
+        return initial_stats()
     return conform(spark.read.parquet(latest[0]["estadisticas"]), REFRESH_COLUMNS)

@@ -1,7 +1,8 @@
 """Invoice totals and product stock kept current as invoice lines arrive on a stream.
 
 Each micro-batch appends its new lines to a line log, then recomputes only what the batch
-touched: the totals of its invoices from all their logged lines, and the stock of its products
+touched (totals are kept as recomputed rows for the invoices that have lines so far, overlaid on
+zero totals for the rest when read, so the invoice table is never copied per batch): the totals of its invoices from all their logged lines, and the stock of its products
 by taking all their logged lines off the starting stock in idDetalle order (so a line with a
 smaller idDetalle arriving late is still decided in line order), with alerts for products whose
 stock changed. One snapshot per batch id is published; a replayed batch does nothing.
@@ -41,7 +42,7 @@ def stream_invoice_effects(spark: SparkSession, root: str, landing: str, out: st
         log = read_batches(spark, f"{base}/lineas", DETALLEFACTURA).drop("batch_id").dropDuplicates(["idDetalle"])
         latest = store.latest(name)
         if latest is None:
-            totals = conform(recompute_totals(t.factura.select("idFact", "impuesto"), empty_lines), TOTALS)
+            totals = spark.createDataFrame([], TOTALS)
             stock = t.productos
             alerts = t.alertas_inventario
         else:
@@ -51,7 +52,8 @@ def stream_invoice_effects(spark: SparkSession, root: str, landing: str, out: st
         inv = batch.select("idFact").distinct()
         new_tot = conform(recompute_totals(t.factura.select("idFact", "impuesto").join(inv, "idFact", "left_semi"),
                                            log.join(inv, "idFact", "left_semi")), TOTALS)
-        totals = totals.join(inv, "idFact", "left_anti").unionByName(new_tot)
+        totals = totals.join(inv, "idFact", "left_anti").unionByName(new_tot.join(
+            t.factura.select("idFact"), "idFact", "left_semi"))
         prods = batch.filter(F.col("idProducto").isNotNull()).select("idProducto").distinct()
         sold = log.filter(F.col("idProducto").isNotNull()).join(prods, "idProducto", "left_semi") \
             .select("idDetalle", "idProducto", "cant")
@@ -68,7 +70,9 @@ def stream_invoice_effects(spark: SparkSession, root: str, landing: str, out: st
                       {"batch_id": batch_id})
 
     run_available(lines_in.writeStream.foreachBatch(each), f"{base}/_checkpoint")
+    zero = conform(recompute_totals(t.factura.select("idFact", "impuesto"), empty_lines), TOTALS)
     latest = store.latest(name)
     if latest is None:
-        return conform(recompute_totals(t.factura.select("idFact", "impuesto"), empty_lines), TOTALS)
-    return conform(spark.read.parquet(latest[0]["totales"]), TOTALS)
+        return zero
+    touched = spark.read.schema(zero.schema).parquet(latest[0]["totales"])
+    return conform(zero.join(touched.select("idFact"), "idFact", "left_anti").unionByName(touched), TOTALS)

@@ -21,8 +21,8 @@ from agendix.functions.json import get_string, is_string
 from agendix.operators.shape import conform
 from agendix.plans.scheduling import CLOSING_HOUR, OPENING_HOUR
 from agendix.sources.requests import requests_for
-from agendix.sources.snapshots import SnapshotStore
-from agendix.sources.tables import Tables
+from agendix.sources.snapshots import Overlaid, SnapshotStore
+from agendix.sources.tables import Tables, table_path
 
 ACTIONS = {
     "PUT /citas/{id}/confirmar": "confirmar",
@@ -114,7 +114,7 @@ def apply_appointment_transitions(spark: SparkSession, root: str, out: str | Non
     acc = decided.filter(F.col("aceptada")).groupBy(F.col("cita_id").alias("id")).agg(F.max_by(F.struct(
         F.col("estado_resultante").alias("estado"), F.col("recibido_en").alias("at"),
         F.when(F.col("accion") == "cancelar", F.col("__motivo_txt")).alias("why")), F.col("seq")).alias("w"))
-    new = t.citas.join(acc, "id", "left")
+    new = t.citas.join(acc, "id", "inner")
     hit = F.col("w").isNotNull()
     new = new.withColumns({
         "estado": F.when(hit, F.col("w.estado")).otherwise(F.col("estado")),
@@ -122,7 +122,8 @@ def apply_appointment_transitions(spark: SparkSession, root: str, out: str | Non
         .otherwise(F.col("cancelacion_motivo")),
         "actualizado_en": F.when(hit, F.col("w.at")).otherwise(F.col("actualizado_en")),
     }).select(*t.citas.columns)
-    published = store.publish("transiciones_citas", {"resultado": result, "citas": new,
+    published = store.publish("transiciones_citas", {"resultado": result,
+                                                     "citas": Overlaid([table_path(root, "citas")], "id", new),
                                                      "rechazadas": result.filter(~F.col("aceptada"))})
     return published["resultado"]
 
@@ -149,10 +150,10 @@ def cancel_with_notice(spark: SparkSession, root: str, out: str | None = None) -
         return result
     acc = req.filter(F.col("aceptada")).groupBy(F.col("cita_id").alias("id")).agg(
         F.max_by("recibido_en", "seq").alias("__at"))
-    new = t.citas.join(acc, "id", "left").withColumns({
-        "estado": F.when(F.col("__at").isNotNull(), "cancelada").otherwise(F.col("estado")),
-        "actualizado_en": F.coalesce(F.col("__at"), F.col("actualizado_en"))}).select(*t.citas.columns)
-    published = store.publish("cancelaciones_aviso", {"resultado": result, "citas": new})
+    new = t.citas.join(acc, "id", "inner").withColumns({
+        "estado": F.lit("cancelada"), "actualizado_en": F.col("__at")}).select(*t.citas.columns)
+    published = store.publish("cancelaciones_aviso", {
+        "resultado": result, "citas": Overlaid([table_path(root, "citas")], "id", new)})
     return published["resultado"]
 
 
@@ -254,11 +255,12 @@ def edit_appointments(spark: SparkSession, root: str, out: str | None = None) ->
         F.max_by(F.struct(F.col("__sid").alias("servicio_id"), F.col("n_fecha").alias("fecha_hora"),
                           F.col("n_estado").alias("estado"), F.col("n_empleado").alias("empleado_id"),
                           F.col("recibido_en").alias("actualizado_en")), F.col("seq")).alias("w"))
-    new = t.citas.join(acc, "id", "left")
+    new = t.citas.join(acc, "id", "inner")
     hit = F.col("w").isNotNull()
     new = new.withColumns({c: F.when(hit, F.col(f"w.{c}")).otherwise(F.col(c))
                            for c in ("servicio_id", "fecha_hora", "estado", "empleado_id", "actualizado_en")}) \
         .select(*t.citas.columns)
-    published = store.publish("ediciones_citas", {"resultado": result, "citas": new,
+    published = store.publish("ediciones_citas", {"resultado": result,
+                                                  "citas": Overlaid([table_path(root, "citas")], "id", new),
                                                   "rechazadas": result.filter(~F.col("aceptada"))})
     return published["resultado"]

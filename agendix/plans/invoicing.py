@@ -20,7 +20,7 @@ from agendix.operators.scan import running_sum
 from agendix.operators.shape import conform, max_key, scalar
 from agendix.plans.billing import recompute_totals
 from agendix.sources.requests import requests_for
-from agendix.sources.snapshots import Appended, SnapshotStore
+from agendix.sources.snapshots import Appended, Overlaid, SnapshotStore
 from agendix.sources.tables import Tables, table_path
 
 
@@ -207,6 +207,10 @@ def add_invoice_items(spark: SparkSession, root: str, out: str | None = None) ->
         F.lit(None).cast("string").alias("detallePersonalizado"), F.col("__cat_nombre").alias("descripcion"))
     new_lines = old.select(*t.detallefactura.columns).unionByName(fresh.select(*t.detallefactura.columns))
     touched = added.select("idFact").distinct()
+    grown_lines = old.join(added.select("idFact", "tipo_item", "item_id").join(
+        lines.select("idDetalle", "idFact", "tipo_item", "item_id"), ["idFact", "tipo_item", "item_id"])
+        .select("idDetalle"), "idDetalle", "left_semi").select(*t.detallefactura.columns) \
+        .unionByName(fresh.select(*t.detallefactura.columns))
     totals = recompute_totals(t.factura.join(touched, "idFact", "left_semi").select("idFact", "impuesto"),
                               new_lines.join(touched, "idFact", "left_semi"))
     fact = t.factura.join(totals.select("idFact", F.col("subtotal").alias("__s"), F.col("impuesto").alias("__i"),
@@ -215,8 +219,10 @@ def add_invoice_items(spark: SparkSession, root: str, out: str | None = None) ->
     fact = fact.withColumns({"subtotal": F.when(hit, F.col("__s")).otherwise(F.col("subtotal")),
                              "impuesto": F.when(hit, F.col("__i")).otherwise(F.col("impuesto")),
                              "total": F.when(hit, F.col("__t")).otherwise(F.col("total"))}).select(*t.factura.columns)
-    published = store.publish("items_factura", {"resultado": result, "rechazadas": result.filter(~ok),
-                                                "detallefactura": new_lines, "factura": fact})
+    published = store.publish("items_factura", {
+        "resultado": result, "rechazadas": result.filter(~ok),
+        "detallefactura": Overlaid([table_path(t.root, "detallefactura")], "idDetalle", grown_lines),
+        "factura": Overlaid([table_path(t.root, "factura")], "idFact", fact.join(touched, "idFact", "left_semi"))})
     return published["resultado"]
 
 
@@ -236,6 +242,9 @@ def set_invoice_status(spark: SparkSession, root: str, out: str | None = None) -
     acc = req.filter(F.col("aceptada")).groupBy("idFact").agg(
         F.max_by(F.struct(F.col("__estado").alias("e"), F.col("recibido_en").alias("at")), F.col("seq")).alias("w"),
         F.max_by(F.col("__metodo"), F.when(F.col("__metodo").isNotNull(), F.col("seq"))).alias("__m"))
+    changed = t.factura.join(acc, "idFact", "inner").withColumns({
+        "estado": F.col("w.e"), "metodo_pago": F.coalesce(F.col("__m"), F.col("metodo_pago")),
+        "actualizado_en": F.col("w.at")}).select(*t.factura.columns)
     fact = t.factura.join(acc, "idFact", "left")
     hit = F.col("w").isNotNull()
     fact = fact.withColumns({
@@ -248,5 +257,6 @@ def set_invoice_status(spark: SparkSession, root: str, out: str | None = None) -
     if store is None:
         return result
     rejected = conform(req.filter(~F.col("aceptada")), "seq BIGINT, idFact BIGINT, motivo STRING")
-    published = store.publish("estado_facturas", {"factura": fact, "rechazadas": rejected})
+    published = store.publish("estado_facturas", {
+        "factura": Overlaid([table_path(t.root, "factura")], "idFact", changed), "rechazadas": rejected})
     return conform(published["factura"], "idFact BIGINT, estado STRING, metodo_pago STRING, actualizado_en TIMESTAMP_NTZ")

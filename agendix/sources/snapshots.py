@@ -26,6 +26,20 @@ from pyspark.sql import functions as F
 _LOG_SCHEMA = "version BIGINT, tables STRING, meta STRING, committed_at TIMESTAMP_NTZ"
 
 
+class Overlaid:
+    """A table version made of existing files with some rows replaced: only those rows are written.
+
+    ``base`` lists the files of the current table, ``key`` its key column and ``rows`` the
+    changed rows (whole rows, keyed by ``key``); reading the version takes the base rows whose
+    key is not among the changed ones, plus the changed rows.
+    """
+
+    def __init__(self, base: list[str], key: str, rows: DataFrame):
+        self.base = list(base)
+        self.key = key
+        self.rows = rows
+
+
 class Appended:
     """A table version made of existing files plus new rows: only the new rows are written.
 
@@ -109,8 +123,11 @@ class SnapshotStore:
         paths, schemas = {}, {}
         for table, df in tables.items():
             base: list[str] = []
+            overlay_key = None
             if isinstance(df, Appended):
                 base, df = df.base, df.rows
+            elif isinstance(df, Overlaid):
+                base, overlay_key, df = df.base, df.key, df.rows
             # A unique suffix keeps a version left half-written by a failed run out of the way.
             path = f"{self.root}/{name}/v={version:06d}-{token}/{table}"
             writer = df.write.mode("errorifexists")
@@ -118,15 +135,22 @@ class SnapshotStore:
             if cols:
                 writer = writer.partitionBy(*cols)
             writer.parquet(path)
-            paths[table] = base + [path] if base else path
+            if overlay_key is not None:
+                paths[table] = {"base": base, "key": overlay_key, "overlay": path}
+            else:
+                paths[table] = base + [path] if base else path
             schemas[table] = df.schema
         row = [(version, json.dumps(paths), json.dumps(meta or {}, default=str),
                 _dt.datetime.now().replace(microsecond=0))]
         self.spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path(name))
         return {t: self.read(paths[t], schemas[t]) for t in paths}
 
-    def read(self, path: str | list[str], schema) -> DataFrame:
-        """A published table: one folder, or the files of an appended version."""
+    def read(self, path, schema) -> DataFrame:
+        """A published table: one folder, the files of an appended version, or an overlaid version."""
+        if isinstance(path, dict):
+            base = self.spark.read.schema(schema).parquet(*path["base"]).select(*schema.names)
+            changed = self.spark.read.schema(schema).parquet(path["overlay"]).select(*schema.names)
+            return base.join(changed.select(path["key"]), path["key"], "left_anti").unionByName(changed)
         parts = path if isinstance(path, list) else [path]
         return self.spark.read.schema(schema).parquet(*parts).select(*schema.names)
 

@@ -45,3 +45,24 @@ def test_table_writes_round_trip(spark):
     kept, _, new_refs = delete_by_key(table, spark.createDataFrame([(1,)], "id long"), "id", [(refs, "ref")],
                                       mode="cascade")
     assert [r.id for r in kept.collect()] == [2] and new_refs[0].count() == 0
+
+
+def test_overlaid_versions_read_as_whole_tables(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from agendix.plans import appointments, invoicing
+    from agendix.schemas import TABLES
+    root = os.path.join(data_dir, "sf0.01")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    res = appointments.apply_appointment_transitions(spark, root, out=out)
+    store = SnapshotStore.for_job(spark, root, out)
+    paths, _ = store.latest("transiciones_citas")
+    assert isinstance(paths["citas"], dict)
+    citas = store.read(paths["citas"], TABLES["citas"])
+    base = spark.read.parquet(os.path.join(root, "citas.parquet"))
+    assert citas.count() == base.count() == citas.select("id").distinct().count()
+    final = res.filter("aceptada").groupBy("cita_id").agg(F.max_by("estado_resultante", "seq").alias("e"))
+    joined = final.join(citas, final.cita_id == citas.id)
+    assert joined.filter(F.col("e") != F.col("estado")).count() == 0 and joined.count() == final.count()
+    states = invoicing.set_invoice_status(spark, root, out=out)
+    assert states.count() == spark.read.parquet(os.path.join(root, "factura.parquet")).count()

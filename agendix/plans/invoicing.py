@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agendix.functions import half_up, tax_13
-from agendix.functions.json import (get_decimal, get_long, get_string, is_integer, is_number, is_string,
-                                    wrong_type)
+from agendix.functions.json import get_decimal, get_long, get_string, is_integer, is_string, wrong_type
 from agendix.operators.joins import bounded_broadcast
 from agendix.operators.ordering import global_position
 from agendix.operators.scan import running_sum

@@ -29,9 +29,9 @@ def source_targets(sizes: DataFrame, total_share: float = 1.0, max_copies: int =
     full = F.coalesce(F.sum(cap).over(up_to), F.lit(0))
     level = (F.sum("source_size").over(whole) * F.lit(total_share) - full) \
         / (F.sum("weight").over(whole) - F.coalesce(F.sum("weight").over(up_to), F.lit(0)))
-    levels = sizes.withColumn("__level", level).withColumn("__fits", F.col("__level") * F.col("weight") <= cap)
-    found = F.min(F.when(F.col("__fits"), F.col("__level"))).over(whole)
-    return levels.withColumn("target", F.least(F.coalesce(found * F.col("weight"), cap), cap).cast("double")).drop("__level", "__fits")
+    # Leaving out a source whose cap is below its share lifts the level for the others, leaving out any other lowers it.
+    shared = F.max("__level").over(whole) * F.col("weight")
+    return sizes.withColumn("__level", level).withColumn("target", F.least(shared, cap).cast("double")).drop("__level")
 
 
 def mixed(docs: DataFrame, size: Column, weights: DataFrame, total_share: float = 1.0, max_copies: int = 2, seed: int = 0,

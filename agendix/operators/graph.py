@@ -1,11 +1,9 @@
-"""Connected components of an entity-key graph by iterative minimum-label propagation.
-
-Entities that share a key value are linked; components are found on the bipartite graph of
-entities and keys: each round every key takes the smallest label among its entities, and
-every entity the smallest label among its keys. Both steps are aggregates with map-side
-partial minimums, so a key shared by a huge number of entities costs one partial minimum per
-partition instead of gathering them in one task. The number of rounds is bounded by the
-graph's diameter; each round cuts its lineage with ``checkpoint()``.
+"""Connected components of large graphs.
+
+``connected`` alternates two steps over the edges until nothing changes. The large-star step links
+every neighbour above a node to the node's smallest neighbour, the small-star step does so for the neighbours below
+and the node itself. Paths shrink to stars in a number of rounds that grows with the logarithm of their length.
+Smallest neighbours are found by aggregates with map-side partial minimums, and each round cuts its lineage with ``checkpoint()``.
 """
 
 from __future__ import annotations
@@ -14,27 +12,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def components(edges: DataFrame, entity: str, key: str, label: str, max_rounds: int = 200) -> DataFrame:
-    """Per entity, the smallest ``label`` of its component.
+def _kept(df: DataFrame) -> DataFrame:
+    return df.checkpoint() if df.sparkSession.sparkContext.getCheckpointDir() else df.cache()
+
+
+def connected(edges: DataFrame) -> DataFrame:
+    """Rows (node, root) for every node of the undirected edges (a, b); root is the smallest node reachable."""
+    pairs = _kept(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct())
+    state = None
+    while True:
+        both = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        lowest = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("low"))
+        large = both.filter("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
+        small = large.join(lowest, "a")
+        pairs = _kept(small.select(F.col("b").alias("a"), F.col("low").alias("b"))
+                      .union(lowest.select("a", F.col("low").alias("b"))).filter("a != b").distinct())
+        now = pairs.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
+        if now == state:
+            break
+        state = now
+    return pairs.select(F.col("a").alias("node"), F.col("b").alias("root")).union(pairs.select("b", "b").distinct())
+
+
+def components(edges: DataFrame, entity: str, key: str, label: str) -> DataFrame:
+    """Per entity, the smallest ``label`` of its component (``lab``), where entities that share a key value are linked.
 
     ``edges`` has one row per (entity, key) link plus every entity's own ``label`` (rows with a
     NULL key keep the entity as a singleton).
     """
-    spark = edges.sparkSession
-    can_checkpoint = bool(spark.sparkContext.getCheckpointDir())
-    links = edges.filter(F.col(key).isNotNull()).select(entity, key).distinct()
-    links = links.checkpoint() if can_checkpoint else links.cache()
+    links = edges.filter(F.col(key).isNotNull()).select(F.col(entity).alias("a"), key)
+    firsts = links.groupBy(key).agg(F.min("a").alias("b"))
+    roots = connected(links.join(firsts, key).select("a", "b"))
     labels = edges.groupBy(entity).agg(F.min(label).alias("lab"))
-    labels = labels.checkpoint() if can_checkpoint else labels.cache()
-    for _ in range(max_rounds):
-        key_lab = links.join(labels, entity).groupBy(key).agg(F.min("lab").alias("klab"))
-        best = links.join(key_lab, key).groupBy(entity).agg(F.min("klab").alias("nlab"))
-        nxt = labels.join(best, entity, "left").select(
-            entity, F.least(F.col("lab"), F.coalesce(F.col("nlab"), F.col("lab"))).alias("lab"),
-            (F.coalesce(F.col("nlab"), F.col("lab")) < F.col("lab")).alias("__moved"))
-        nxt = nxt.checkpoint() if can_checkpoint else nxt.cache()
-        moved = nxt.filter(F.col("__moved")).limit(1).count()
-        labels = nxt.drop("__moved")
-        if moved == 0:
-            break
-    return labels
+    placed = labels.join(roots.withColumnRenamed("node", entity), entity, "left").withColumn("root", F.coalesce("root", entity))
+    return placed.select(entity, "root").join(placed.groupBy("root").agg(F.min("lab").alias("lab")), "root").select(entity, "lab")

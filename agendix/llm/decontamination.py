@@ -49,4 +49,4 @@ def contained_items(docs: DataFrame, items: DataFrame, threshold: float = THRESH
 def without_items(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD, key: str = "doc_id") -> DataFrame:
     """The documents that contain no item; rows with a NULL key stay."""
     found = small_side(materialised(contained_items(docs, items, threshold, key).select(key).distinct()))
-    return docs.join(found, key, "left_anti")
+    return docs.join(found, key, "left_anti").select(*docs.columns)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from agendix.llm import decontamination, fingerprints, mixing, sharding
-from agendix.llm.text import WORD, range_ends, range_number
+from agendix.llm import decontamination, fingerprints, mixing, private_data, quality, sharding, similarity_join, token_counts, token_files, toxicity
+from agendix.llm.text import WORD, range_ends, range_number, shared_folder
 from agendix.sources.tables import table_path
 
 
@@ -68,3 +70,55 @@ def document_fingerprints(spark: SparkSession, root: str, rows_per_range: int =
         written("sketch").alias("fingerprint"), written("edited_sketch").alias("edited_fingerprint"),
         fingerprints.resemblance(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
         fingerprints.resemblance(F.col("sketch"), F.col("next_sketch")).alias("near_next"))
+
+
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Words and greedy vocabulary pieces of every text."""
+    return token_counts.with_token_counts(table(spark, root, "documents"), tokenizer_file())
+
+
+def document_token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every text written to token files and read back: its first token's place, number of tokens and checksum."""
+    path = shared_folder(spark, "token-files")
+    token_files.write_token_files(table(spark, root, "documents"), tokenizer_file(), path, end_id=1)
+    return token_files.read_token_files(spark, path).select(
+        "doc_id", "start", F.floor(F.octet_length("tokens") / 4).alias("n_tokens"), F.crc32("tokens").alias("ids_crc32"))
+
+
+def scored_documents(spark: SparkSession, root: str, folds: int, held: int, model, scores) -> DataFrame:
+    """Scores of all documents by a model that never saw the labels of one fold: the ids whose checksum leaves ``held``."""
+    docs = table(spark, root, "documents")
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == held
+    learned = model(docs, table(spark, root, "labels").filter(~fold))
+    return scores(docs, learned).select("doc_id", fold.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def quality_of_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The chance that each document is of good quality."""
+    return scored_documents(spark, root, 5, 0, quality.quality_model, quality.quality_scores)
+
+
+def toxicity_of_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The chance that each document is toxic."""
+    return scored_documents(spark, root, 4, 2, toxicity.toxicity_model, toxicity.toxicity_scores)
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the class of near copies it belongs to."""
+    return similarity_join.connected_documents(table(spark, root, "documents"))
+
+
+def personal_data_in_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and places of personal data in every text."""
+    found = private_data.personal_data(table(spark, root, "documents"))
+    kind_order = lambda span: F.array_position(F.array(*map(F.lit, private_data.KINDS)), span["kind"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["stop"])), ",")
+    by_start = F.array_sort(F.transform(F.concat("spans", "found"), lambda x: F.struct(
+        x["start"].alias("start"), kind_order(x).alias("order"), x["kind"].alias("kind"), x["stop"].alias("stop"))))
+    number = lambda kind: F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    return found.select("doc_id", *map(number, private_data.KINDS), F.sha2(listed(F.col("spans")).cast("binary"), 256).alias("base_sha256"),
+                        listed(by_start).alias("spans"))

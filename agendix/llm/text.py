@@ -7,8 +7,10 @@ without words has none. Shingles are compared by 64-bit hashes.
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -79,3 +81,21 @@ def range_number(key: Column, ends: list[int]) -> Column:
     bounds = F.array(*map(F.lit, ends)) if len(ends) < 200 else F.split(F.lit(",".join(map(str, ends))), ",").cast("array<bigint>")
     return F.aggregate(steps, F.lit(0), lambda at, step: F.when(
         (at + step <= len(ends)) & (F.try_element_at(bounds, at + step) < key), at + step).otherwise(at))
+
+
+class Remembered(dict):
+    """Looks up computed values; computes those it lacks, and starts anew when it holds ``limit`` of them."""
+
+    def __init__(self, compute, limit: int = 500_000):
+        self.compute, self.limit = compute, limit
+
+    def __missing__(self, key):
+        if len(self) >= self.limit:
+            self.clear()
+        value = self[key] = self.compute(key)
+        return value
+
+
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """A new folder name under the session's checkpoint folder, which the driver and all executors share."""
+    return f"{spark.sparkContext.getCheckpointDir()}/{name}-{uuid.uuid4().hex}"

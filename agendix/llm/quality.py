@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from operator import eq
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -21,19 +22,17 @@ SHAPES = bytes(65 if 65 <= b <= 90 else 97 if b >= 128 or 97 <= b <= 122 else 48
 RUNS = re.compile(rb"(.)\1+", re.DOTALL)
 
 
-def shape_and_word(word: bytes) -> int:
-    """The word's shape (runs of capitals, small letters, digits or one sign count once) in the low 32 bits, above them the word."""
-    return zlib.crc32(RUNS.sub(rb"\1", word.translate(SHAPES))) | (zlib.crc32(word) & 0x7FFFFFFF) << 32
+#: The hash of a word's shape, in which runs of capitals, small letters, digits or one sign count once.
+CODES = Remembered(lambda shape: zlib.crc32(RUNS.sub(rb"\1", shape)))
 
 
 def shape_ngrams(texts: list[str]) -> Iterator[np.ndarray]:
     """For each text its distinct hashed 1-, 2- and 3-grams of word shapes; a word that repeats the one before has a shape of its own."""
-    known = Remembered(shape_and_word)
     for text in texts:
-        words = text.encode("utf-8", "surrogatepass").split()
-        codes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-        shapes = codes & np.uint64(0xFFFFFFFF)
-        shapes[1:][codes[1:] == codes[:-1]] = 1
+        encoded = text.encode("utf-8", "surrogatepass")
+        words = encoded.split()
+        shapes = np.fromiter(map(CODES.__getitem__, encoded.translate(SHAPES).split()), np.uint64, len(words))
+        shapes[1:][np.fromiter(map(eq, words[1:], words), bool, max(0, len(words) - 1))] = 1
         grams, all_grams = np.zeros(len(shapes), np.uint64), []
         for n in range(min(3, len(shapes))):
             grams = (grams[:len(shapes) - n] + shapes[n:] + np.uint64(n + 1)) * np.uint64(0x9E3779B97F4A7C15)

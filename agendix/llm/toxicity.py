@@ -29,12 +29,15 @@ PATTERNS = 6
 VOTERS = LEXICON_WORDS + PATTERNS
 
 
+#: Word: hash of its first STEM letters in lower case, so that endings and compounds count alike.
+STEM_CODES = Remembered(lambda word: zlib.crc32(LETTERS.search(word + "a")[0][:STEM].encode()) >> (32 - FEATURE_BITS))
+
+
 def word_codes(texts: list[str]) -> Iterator[np.ndarray]:
-    """For each text its words in order, as hashes of their first STEM letters in lower case; endings and compounds then count alike."""
-    known = Remembered(lambda word: zlib.crc32(word[:STEM].encode()) >> (32 - FEATURE_BITS))
+    """For each text the codes of its words in order; a word is what stands between white space, without a sign before it."""
     for text in texts:
-        words = LETTERS.findall(text.lower())
-        yield np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+        words = [word[:STEM + 1] for word in text.lower().split()]
+        yield np.fromiter(map(STEM_CODES.__getitem__, words), np.int64, len(words))
 
 
 def lexicon(rows: list[np.ndarray], labels: np.ndarray, least: int = 5) -> np.ndarray:

@@ -13,6 +13,11 @@ def half_up(c: Column, scale: int = 2, precision: int = 10) -> Column:
     return F.round(c, scale).cast(f"decimal({precision},{scale})")
 
 
+def try_half_up(c: Column) -> Column:
+    """``half_up`` to cents, or NULL for an amount too large to store."""
+    return F.round(c, 2).try_cast("decimal(10,2)")
+
+
 def tax_13(subtotal: Column) -> Column:
     """13 % tax of a decimal subtotal, rounded half up to cents."""
     return half_up(subtotal * F.lit(TAX_RATE).cast("decimal(3,2)"))

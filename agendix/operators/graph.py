@@ -12,27 +12,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _kept(df: DataFrame) -> DataFrame:
+def kept(df: DataFrame) -> DataFrame:
+    """The rows computed once: in the session's checkpoint folder, or cached where it has none."""
     return df.checkpoint() if df.sparkSession.sparkContext.getCheckpointDir() else df.cache()
 
 
+def _pairs(df: DataFrame, *pairs: tuple[str, str], names: tuple[str, str] = ("a", "b")) -> DataFrame:
+    """For each row, one output row for each of the column pairs."""
+    both = F.array(*[F.struct(F.col(x).alias(names[0]), F.col(y).alias(names[1])) for x, y in pairs])
+    return df.select(F.inline(both))
+
+
 def connected(edges: DataFrame) -> DataFrame:
     """Rows (node, root) for every node of the undirected edges (a, b); root is the smallest node reachable."""
-    pairs = _kept(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct())
+    pairs = kept(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct())
     state = None
     while True:
-        both = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        both = _pairs(pairs, ("a", "b"), ("b", "a"))
         lowest = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("low"))
-        large = both.filter("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        large = _pairs(both.filter("b > a").join(lowest, "a"), ("b", "low")).distinct()
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(lowest, "a")
-        pairs = _kept(small.select(F.col("b").alias("a"), F.col("low").alias("b"))
-                      .union(lowest.select("a", F.col("low").alias("b"))).filter("a != b").distinct())
+        pairs = kept(_pairs(large.join(lowest, "a"), ("a", "low"), ("b", "low")).filter("a != b").distinct())
         now = pairs.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
         if now == state:
-            break
+            return _pairs(pairs, ("a", "b"), ("b", "b"), names=("node", "root")).distinct()
         state = now
-    return pairs.select(F.col("a").alias("node"), F.col("b").alias("root")).union(pairs.select("b", "b").distinct())
 
 
 def components(edges: DataFrame, entity: str, key: str, label: str) -> DataFrame:

@@ -1,25 +1,24 @@
 """Global positions without a single-partition window.
 
-Rows are range-partitioned by the sort key; each partition numbers its rows, the partition
-row counts (one row per partition) give each partition's offset by a running sum, and the
-offsets are broadcast back. The work stays spread over all partitions whatever the size.
+Rows are range-partitioned by the sort key and written once with the number of their partition, so that the
+partition row counts and the rows agree. The counts (one row per partition) give each partition's offset by a
+running sum. The work stays spread over all partitions whatever the size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from agendix.operators.graph import kept
+
 
 def global_position(df: DataFrame, order: list, name: str) -> DataFrame:
     """Adds a 1-based position by ``order`` (which must be unique) across range partitions."""
-    from pyspark.sql import Window
     keyed = df.withColumn("__sk", F.struct(*order))
-    parts = keyed.repartitionByRange("__sk").sortWithinPartitions("__sk").withColumn("__p", F.spark_partition_id())
+    parts = kept(keyed.repartitionByRange("__sk").withColumn("__p", F.spark_partition_id()))
+    counts = parts.groupBy("__p").agg(F.count(F.lit(1)).alias("__n"))
+    offsets = counts.withColumn("__off", F.sum("__n").over(Window.orderBy("__p")) - F.col("__n"))
     local = parts.withColumn("__r", F.row_number().over(Window.partitionBy("__p").orderBy("__sk")))
-    counts = local.groupBy("__p").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = counts.withColumn("__off", F.coalesce(F.sum("__n").over(
-        Window.orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    out = local.join(F.broadcast(offsets.select("__p", "__off")), "__p")
-    return out.withColumn(name, F.col("__off") + F.col("__r")).drop("__sk", "__p", "__r", "__off") \
-        .orderBy(name)
+    out = local.join(F.broadcast(offsets.select("__p", "__off")), "__p")  # one row for each partition
+    return out.withColumn(name, F.col("__off") + F.col("__r")).drop("__sk", "__p", "__r", "__off").orderBy(name)

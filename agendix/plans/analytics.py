@@ -135,7 +135,8 @@ def cancellation_risk_model(spark: SparkSession, root: str, seed: int = 7, out:
     asm = VectorAssembler(inputCols=["svc_vec", "guest", "has_emp", "hour", "dow", "lead_days", "prior_bookings"],
                           outputCol="features")
     gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=20, maxDepth=5, seed=seed)
-    model = Pipeline(stages=[enc, asm, gbt]).fit(train)
+    model = Pipeline(stages=[enc, asm, gbt]).fit(
+        train.repartition(64, "id").sortWithinPartitions("id"))  # the same rows in the same places give the same trees
     from pyspark.ml.functions import vector_to_array
     scored = model.transform(score).select("id", vector_to_array("probability")[1].alias("probabilidad"))
     scored = conform(scored, "id BIGINT, probabilidad DOUBLE")

@@ -160,7 +160,7 @@ def cancel_with_notice(spark: SparkSession, root: str, out: str | None = None) -
 EDITABLE_STATES = ["pendiente", "confirmada", "cancelada", "rechazada", "atendida"]
 
 
-def decide_edits(solicitudes: DataFrame, citas: DataFrame, servicios: DataFrame, max_rounds: int = 100) -> DataFrame:
+def decide_edits(solicitudes: DataFrame, citas: DataFrame, servicios: DataFrame) -> DataFrame:
     """Decisions on admin edits applied in seq order.
 
     Whether an edit conflicts depends on where other appointments stand at that moment, which
@@ -218,9 +218,7 @@ def decide_edits(solicitudes: DataFrame, citas: DataFrame, servicios: DataFrame,
     can_checkpoint = bool(spark.sparkContext.getCheckpointDir())
     status = status.checkpoint() if can_checkpoint else status.cache()
     hours = cand.select(F.col("seq").alias("e"), "__hours")
-    for _ in range(max_rounds):
-        if status.filter(F.col("st") == "U").limit(1).count() == 0:
-            break
+    while status.filter(F.col("st") == "U").limit(1).count():  # each round decides the earliest open edit at least
         st_f = status.select(F.col("e").alias("f"), F.col("st").alias("fst"))
         h = history.join(st_f, "f")
         per_pair = h.groupBy("e", "r").agg(

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from agendix.functions import fold_key, half_up, text_or_empty
 from agendix.functions.dates import ts_literal
 from agendix.operators.changes import change_key, dedupe_feed, merge_feed
-from agendix.operators.joins import bounded_broadcast
 from agendix.operators.scan import last_value
 from agendix.operators.shape import conform, max_key
 from agendix.schemas import TABLES
@@ -394,9 +393,9 @@ def price_at_booking(spark: SparkSession, root: str) -> DataFrame:
     timeline = prices.unionByName(bookings)
     scanned = last_value(timeline, "servicio_id", ["ts", "__kind", "seq"], "__price", "__in_force", skip_nulls=True)
     booked = scanned.filter(F.col("__kind") == 1)
-    base = bounded_broadcast(t.servicios.select(F.col("id").alias("servicio_id"), F.col("precio").alias("__base")))
-    now = bounded_broadcast(merge_feed(t.servicios, svc_feed).select(
-        F.col("id").alias("servicio_id"), F.col("precio").alias("precio_actual")))
+    base = t.servicios.select(F.col("id").alias("servicio_id"), F.col("precio").alias("__base"))
+    now = merge_feed(t.servicios, svc_feed).select(
+        F.col("id").alias("servicio_id"), F.col("precio").alias("precio_actual"))
     df = booked.join(base, "servicio_id", "left").join(now, "servicio_id", "left")
     vigente = F.when(F.col("__in_force").isNull(), F.col("__base")) \
         .when(F.col("__in_force.gone"), F.lit(None)).otherwise(F.col("__in_force.p"))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from agendix.functions import half_up, tax_13
 from agendix.functions.json import get_decimal, get_long, get_string, is_integer, is_string, wrong_type
-from agendix.operators.joins import bounded_broadcast
 from agendix.operators.ordering import global_position
 from agendix.operators.scan import running_sum
 from agendix.operators.shape import conform, max_key, scalar
@@ -27,14 +26,17 @@ def _invoice_requests(t: Tables, staff_only: bool) -> DataFrame:
     """Invoice requests with the appointment's state and service price, and the first-wins decision."""
     req = requests_for(t.solicitudes, "POST /cita/{id}/factura").withColumn("cita_id", F.col("recurso_id"))
     done = t.citas.filter(F.col("estado") == "finalizada").select(F.col("id").alias("cita_id"), "servicio_id")
-    svc = bounded_broadcast(t.servicios.select(F.col("id").alias("servicio_id"), F.col("precio").alias("__precio"),
-                                               F.col("nombre").alias("__svc_nombre")))
+    svc = t.servicios.select(F.col("id").alias("servicio_id"), F.col("precio").alias("__precio"),
+                                               F.col("nombre").alias("__svc_nombre"))
     billed = t.factura.select(F.col("idCita").alias("cita_id")).where(F.col("cita_id").isNotNull()).distinct() \
         .withColumn("__billed", F.lit(True))
     req = req.join(done, "cita_id", "left").join(svc, "servicio_id", "left").join(billed, "cita_id", "left")
     permiso = ~F.coalesce(F.col("rol").isin("admin", "empleado"), F.lit(False)) if staff_only else F.lit(False)
     pre = F.when(permiso, "permiso").when(F.col("servicio_id").isNull(), "no_finalizada") \
         .when(F.col("__billed").isNotNull(), "ya_facturada")
+    if not staff_only:  # these requests name their own tax
+        tax = get_decimal(F.col("body"), "impuestos")
+        pre = pre.when(tax.isNotNull() & (F.col("__precio") + tax).try_cast("decimal(10,2)").isNull(), "cuerpo")
     req = req.withColumn("__pre", pre)
     first = req.filter(F.col("__pre").isNull()).groupBy("cita_id").agg(F.min("seq").alias("__first"))
     req = req.join(first, "cita_id", "left")
@@ -151,7 +153,8 @@ def add_invoice_items(spark: SparkSession, root: str, out: str | None = None) ->
     b = F.col("body")
     tipo = get_string(b, "tipo_item", None)
     bad = ~F.col("valido") | ~F.coalesce(tipo.isin("producto", "servicio"), F.lit(False)) \
-        | wrong_type(b, "item_id", is_integer) | wrong_type(b, "cantidad", is_integer)
+        | wrong_type(b, "item_id", is_integer) | wrong_type(b, "cantidad", is_integer) \
+        | (get_long(b, "cantidad").isNotNull() & get_long(b, "cantidad").try_cast("int").isNull())
     req = req.withColumns({"tipo_item": F.when(~bad, tipo), "item_id": F.when(~bad, get_long(b, "item_id")),
                            "__qty": F.coalesce(get_long(b, "cantidad"), F.lit(1)), "__bad": bad})
     inv = t.factura.select("idFact", F.col("estado").alias("__inv_estado"), F.lit(True).alias("__inv"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agendix.functions import date_text, fold_key, text_or_empty
-from agendix.operators.joins import bounded_broadcast, left_join_nullable
+from agendix.operators.joins import left_join_nullable
 from agendix.operators.ordering import global_position
 from agendix.operators.shape import conform
 from agendix.sources.tables import Tables
@@ -38,8 +38,8 @@ def appointments_report(spark: SparkSession, root: str, inicio: str = "2025-06-0
     )
     if empleado_id is not None:
         c = c.filter(F.col("empleado_id") == F.lit(empleado_id))
-    svc = bounded_broadcast(t.servicios.select(F.col("id").alias("servicio_id"), F.col("nombre").alias("servicio"),
-                                               "precio"))
+    svc = t.servicios.select(F.col("id").alias("servicio_id"), F.col("nombre").alias("servicio"),
+                                               "precio")
     users = t.usuarios.select(F.col("id").alias("usuario_id"), F.col("nombre").alias("cliente"), "cedula")
     df = c.join(svc, "servicio_id").join(users, "usuario_id")
     staff = t.usuarios.select(F.col("id").alias("empleado_id"), F.col("nombre").alias("empleado"))
@@ -63,9 +63,9 @@ def user_appointments(spark: SparkSession, root: str, usuario_id: int | None = N
     c = t.citas.select("id", "usuario_id", "servicio_id", "fecha_hora", "estado").filter(F.col("usuario_id").isNotNull())
     if usuario_id is not None:
         c = c.filter(F.col("usuario_id") == F.lit(usuario_id))
-    svc = bounded_broadcast(t.servicios.select(
+    svc = t.servicios.select(
         F.col("id").alias("servicio_id"),
-        F.struct(F.col("id"), F.col("nombre"), F.col("precio")).alias("servicio")))
+        F.struct(F.col("id"), F.col("nombre"), F.col("precio")).alias("servicio"))
     users = t.usuarios.select(F.col("id").alias("usuario_id"),
                               F.struct("id", "nombre", "cedula", "correo").alias("cliente"))
     df = c.join(svc, "servicio_id").join(users, "usuario_id").withColumn("tipo", F.lit("usuario"))
@@ -175,7 +175,7 @@ def build_invoice_documents(factura, detallefactura, citas, usuarios, productos,
         text_or_empty(F.when(reg, F.col("u_correo")).otherwise(F.lit("No disponible"))).alias("correo"),
     ))
     prod = productos.select(F.col("id").alias("idProducto"), F.col("nombre").alias("p_nombre"))
-    svc = bounded_broadcast(servicios.select(F.col("id").alias("idServicio"), F.col("nombre").alias("s_nombre")))
+    svc = servicios.select(F.col("id").alias("idServicio"), F.col("nombre").alias("s_nombre"))
     lines = detallefactura.select("idDetalle", "idFact", "idProducto", "idServicio", "cant", "precio", "subtotal")
     lines = left_join_nullable(lines, prod, "idProducto", "idProducto", spread="idDetalle").join(svc, "idServicio", "left")
     is_p = F.col("idProducto").isNotNull()
@@ -264,8 +264,8 @@ def latest_client_appointment(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     c = t.citas.filter(F.col("usuario_id").isNotNull())
     df = _latest_by(c, "usuario_id", ["id", "fecha_hora", "estado", "servicio_id"])
-    svc = bounded_broadcast(t.servicios.select(F.col("id").alias("servicio_id"),
-                                               F.struct("id", "nombre", "precio").alias("servicio")))
+    svc = t.servicios.select(F.col("id").alias("servicio_id"),
+                                               F.struct("id", "nombre", "precio").alias("servicio"))
     df = df.join(svc, "servicio_id", "left")
     return conform(df, "usuario_id BIGINT, id BIGINT, fecha_hora TIMESTAMP_NTZ, estado STRING, "
                        "servicio STRUCT<id: BIGINT, nombre: STRING, precio: DECIMAL(10,2)>")

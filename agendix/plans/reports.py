@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from agendix.functions import colones, date_text, fold_key, half_up, midnights_between, percent, weekday_name
 from agendix.functions.dates import ts_literal
-from agendix.operators.joins import bounded_broadcast, left_join_nullable
+from agendix.operators.joins import left_join_nullable
 from agendix.operators.shape import conform
 from agendix.sources.snapshots import publish_or_return
 from agendix.sources.tables import Tables
@@ -79,7 +79,7 @@ def _referenced_users(usuarios: DataFrame, ids: DataFrame, prefix: str, cols: li
     dim = _user_dim(usuarios, prefix, cols).join(
         ids.select(F.col(ids.columns[0]).alias(f"{prefix}_id")).where(F.col(f"{prefix}_id").isNotNull()).distinct(),
         f"{prefix}_id", "left_semi")
-    return bounded_broadcast(dim)
+    return dim
 
 
 APPOINTMENTS_FULL_COLUMNS = (
@@ -92,9 +92,9 @@ APPOINTMENTS_FULL_COLUMNS = (
 
 
 def enrich_appointments(citas, usuarios, servicios, factura) -> DataFrame:
-    svc = bounded_broadcast(servicios.select(
+    svc = servicios.select(
         F.col("id").alias("servicio_id"), F.col("nombre").alias("servicio_nombre"),
-        F.col("descripcion").alias("servicio_descripcion"), F.col("precio").alias("servicio_precio")))
+        F.col("descripcion").alias("servicio_descripcion"), F.col("precio").alias("servicio_precio"))
     df = citas.join(svc, "servicio_id", "inner")
     clients = _user_dim(usuarios, "u", ["nombre", "cedula", "telefono", "correo"])
     df = left_join_nullable(df, clients, "usuario_id", "u_id", spread="id")
@@ -140,9 +140,9 @@ def _line_counts(detallefactura: DataFrame) -> DataFrame:
 
 
 def summarize_invoices(factura, citas, usuarios, servicios, detallefactura, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    svc = bounded_broadcast(servicios.select(F.col("id").alias("servicio_id"),
+    svc = servicios.select(F.col("id").alias("servicio_id"),
                                              F.col("nombre").alias("servicio_principal"),
-                                             F.col("precio").alias("precio_servicio")))
+                                             F.col("precio").alias("precio_servicio"))
     appts = citas.select(F.col("id").alias("idCita"), F.col("fecha_hora").alias("fecha_cita"),
                          F.col("estado").alias("estado_cita"), "usuario_id", "servicio_id",
                          "nombre_invitado", "cedula_invitado").join(svc, "servicio_id", "inner")
@@ -182,8 +182,8 @@ def resolve_items(lines: DataFrame, productos: DataFrame, servicios: DataFrame)
     """Adds tipo_item, item_nombre and item_descripcion: product first, then service, then custom."""
     prod = productos.select(F.col("id").alias("idProducto"), F.col("nombre").alias("p_nombre"),
                             F.col("descripcion").alias("p_desc"))
-    svc = bounded_broadcast(servicios.select(F.col("id").alias("idServicio"), F.col("nombre").alias("s_nombre"),
-                                             F.col("descripcion").alias("s_desc")))
+    svc = servicios.select(F.col("id").alias("idServicio"), F.col("nombre").alias("s_nombre"),
+                                             F.col("descripcion").alias("s_desc"))
     df = left_join_nullable(lines, prod, "idProducto", "idProducto", spread="idDetalle")
     df = df.join(svc, "idServicio", "left")
     is_p = F.col("idProducto").isNotNull()
@@ -228,7 +228,7 @@ CLIENT_STATS_COLUMNS = (
 
 def compute_client_stats(citas: DataFrame, servicios: DataFrame) -> DataFrame:
     """Per non-null usuario_id: counts by outcome, catalogue spend on finalised visits, latest date."""
-    prices = bounded_broadcast(servicios.select(F.col("id").alias("servicio_id"), F.col("precio")))
+    prices = servicios.select(F.col("id").alias("servicio_id"), F.col("precio"))
     df = citas.filter(F.col("usuario_id").isNotNull()).join(prices, "servicio_id", "left")
     done = F.col("estado") == "finalizada"
     agg = df.groupBy(F.col("usuario_id").alias("cliente_id")).agg(
@@ -336,7 +336,7 @@ OCCUPANCY_HOURLY_COLUMNS = OCCUPANCY_COLUMNS.replace("fecha_hora TIMESTAMP_NTZ,
 
 def occupancy(citas: DataFrame, servicios: DataFrame, grain: str = "slot") -> DataFrame:
     """Live bookings per exact slot (``grain='slot'``) or per date and hour (``grain='hour'``)."""
-    svc = bounded_broadcast(servicios.select(F.col("id").alias("servicio_id"), F.col("nombre")))
+    svc = servicios.select(F.col("id").alias("servicio_id"), F.col("nombre"))
     live = citas.filter(~F.col("estado").isin("cancelada", "rechazada")).join(svc, "servicio_id", "inner") \
         .withColumns({"fecha": F.to_date("fecha_hora"), "hora": F.hour("fecha_hora")})
     keys = ["fecha_hora"] if grain == "slot" else ["fecha", "hora"]

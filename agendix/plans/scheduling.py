@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agendix.functions import digits_only
-from agendix.operators.joins import bounded_broadcast
 from agendix.operators.shape import conform
 from agendix.sources.tables import Tables
 
@@ -106,7 +105,7 @@ def free_slots(spark: SparkSession, root: str, desde: str = "2025-07-01", hasta:
 def employee_workload(spark: SparkSession, root: str) -> DataFrame:
     """Monthly workload per employee: assigned, finalised and lost, distinct clients, finalised value."""
     t = Tables(spark, root)
-    prices = bounded_broadcast(t.servicios.select(F.col("id").alias("servicio_id"), "precio"))
+    prices = t.servicios.select(F.col("id").alias("servicio_id"), "precio")
     c = t.citas.select("empleado_id", "usuario_id", "servicio_id", "estado", "fecha_hora") \
         .filter(F.col("empleado_id").isNotNull()).join(prices, "servicio_id", "left")
     done = F.col("estado") == "finalizada"

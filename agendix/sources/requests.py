@@ -49,5 +49,9 @@ def parse_requests(solicitudes: DataFrame) -> DataFrame:
 
 
 def requests_for(solicitudes: DataFrame, *templates: str) -> DataFrame:
-    """Parsed, de-duplicated requests of the given route templates (route decision applied)."""
-    return parse_requests(solicitudes).filter(F.col("plantilla").isin(list(templates)))
+    """Parsed, de-duplicated requests of the given route templates (route decision applied).
+
+    Redelivered rows are identical, so the other routes are left out before the shuffle that removes copies.
+    """
+    wanted = route_template(F.col("metodo"), F.col("ruta")).isin(list(templates))
+    return parse_requests(solicitudes.filter(wanted))

@@ -424,7 +424,7 @@ def products(root: str) -> dict[int, tuple]:
             if crear:
                 img = v["imagen"] or None
             else:
-                if v["imagen"]:
+                if v["imagen"] and pid in image:
                     image[pid] = v["imagen"]
                 img = image.get(pid)
         out[r["seq"]] = ("crear" if crear else "actualizar", pid, why is None, why, price, qty, img)

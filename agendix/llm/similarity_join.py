@@ -132,14 +132,14 @@ class PrefixTree:
             differ = a[:n] != b[:n]
             self.common[i] = differ.argmax() if differ.any() else n
 
-    def partners(self, query: int) -> list[int]:
-        """All sets linked with the query: at least 3/7 of both sizes together in common, which is 75 % of the union."""
+    def partners(self, query: int) -> Iterator[int]:
+        """One by one all sets linked with the query: at least 3/7 of both sizes together in common, which is 75 % of the union."""
         mine, size = self.paths[query], int(self.sizes[query])
         has = np.zeros(self.vocabulary, np.int64)
         has[mine] = 1
         up_to = np.cumsum(has)
         may_lack = len(mine) - -(-3 * size // 4)
-        found, i = [], 0
+        i = 0
         overlap = np.zeros(0, np.int64)  # along the current path
         while i < len(self.paths):
             path, kept = self.paths[i], self.common[i] if i and len(overlap) else 0
@@ -154,9 +154,8 @@ class PrefixTree:
                 i = i + 1 + int(later.argmax()) if later.any() else len(self.paths)
                 continue
             if i != query and len(path) and 7 * int(overlap[-1]) >= 3 * (size + int(self.sizes[i])):
-                found.append(i)
+                yield i
             i += 1
-        return found
 
 
 def links_in_group(rows: pd.DataFrame) -> pd.DataFrame:
@@ -173,17 +172,21 @@ def links_in_group(rows: pd.DataFrame) -> pd.DataFrame:
     group, links = np.arange(len(sets)), []
     waiting = np.ones(len(sets), bool)
     while True:
-        # Of two unconnected sets one lies outside the largest connected part, so the others need no search of their own.
+        # Of two unconnected sets one lies outside the largest connected part, so the sets inside need no search of their own.
+        # A search that reaches that part ends there; its set is searched again only if another part becomes the largest.
         largest = np.bincount(group).argmax()
         outside = np.flatnonzero(waiting & (group != largest))
         if not len(outside):
             return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
         query = outside[0]
-        waiting[query] = False
         for other in tree.partners(query):
             if group[other] != group[query]:
                 links.append((sets[query], sets[other]))
-                group[group == group[other]] = group[query]
+                group[group == group[query]] = group[other]
+                if group[query] == largest:
+                    break
+        else:
+            waiting[query] = False
 
 
 def connected_documents(docs: DataFrame, key: str = "doc_id") -> DataFrame:

@@ -121,41 +121,64 @@ def possible_partners(shared: DataFrame) -> DataFrame:
 
 
 class PrefixTree:
-    """Sets as sorted paths; ``common[i]`` is how much of its path set i shares with set i-1, which makes the list a tree."""
+    """Distinct sets as ascending paths in a tree, cut into levels of some depths each; a node holds what its sets share of a level.
+
+    ``paths`` are in lexicographic order, so the sets below a node stand together. ``sizes`` count whole sets, of which a path has
+    the part that other sets have too.
+    """
 
     def __init__(self, paths: list[np.ndarray], sizes: np.ndarray, vocabulary: int):
-        self.paths, self.sizes, self.vocabulary = paths, sizes, vocabulary
-        self.common = np.zeros(len(paths), np.int64)
+        self.paths, self.sizes = paths, sizes.astype(np.int64)
+        self.has = np.zeros(vocabulary + 1, np.int32)  # the last place stands for the end of a path
+        lengths = np.array([len(x) for x in paths])
+        flat, begins = np.concatenate([*paths, [vocabulary]]), np.cumsum(lengths) - lengths
+        common = np.zeros(len(paths), np.int64)
         for i in range(1, len(paths)):
-            a, b = paths[i - 1], paths[i]
-            n = min(len(a), len(b))
-            differ = a[:n] != b[:n]
-            self.common[i] = differ.argmax() if differ.any() else n
-
-    def partners(self, query: int) -> Iterator[int]:
-        """One by one all sets linked with the query: at least 3/7 of both sizes together in common, which is 75 % of the union."""
-        mine, size = self.paths[query], int(self.sizes[query])
-        has = np.zeros(self.vocabulary, np.int64)
-        has[mine] = 1
-        up_to = np.cumsum(has)
-        may_lack = len(mine) - -(-3 * size // 4)
-        i = 0
-        overlap = np.zeros(0, np.int64)  # along the current path
-        while i < len(self.paths):
-            path, kept = self.paths[i], self.common[i] if i and len(overlap) else 0
-            kept = min(kept, len(overlap))
-            fresh = path[kept:]
-            overlap = np.concatenate([overlap[:kept], np.cumsum(has[fresh]) + (overlap[kept - 1] if kept else 0)])
-            lacking = up_to[fresh] - overlap[kept:] > may_lack
-            if lacking.any():
-                depth = kept + int(lacking.argmax())
-                overlap = overlap[:depth]
-                later = self.common[i + 1:] <= depth  # the next path that leaves before this depth
-                i = i + 1 + int(later.argmax()) if later.any() else len(self.paths)
-                continue
-            if i != query and len(path) and 7 * int(overlap[-1]) >= 3 * (size + int(self.sizes[i])):
-                yield i
-            i += 1
+            n = min(lengths[i - 1], lengths[i])
+            differ = paths[i - 1][:n] != paths[i][:n]
+            common[i] = differ.argmax() if differ.any() else n
+        self.levels, node, top = [], np.zeros(len(paths), np.int64), 0
+        while top < lengths.max():
+            bottom = max(top + 32, top * 5 // 4)
+            reach = np.minimum(lengths, bottom)
+            sets = np.flatnonzero(lengths > top)
+            new = common[sets] < np.maximum(reach[sets], reach[sets - 1])
+            new[0] = True
+            starts = np.flatnonzero(new)
+            first, parent = sets[starts], node[sets[starts]]
+            node[sets] = np.cumsum(new) - 1
+            places = np.arange(top, bottom)
+            inside = places < reach[first, None]
+            ended = sets[lengths[sets] <= bottom]
+            self.levels.append({
+                "parent": parent, "shingles": flat[np.where(inside, begins[first, None] + places, -1)].astype(np.int32),
+                "depth": reach[first], "last": flat[begins[first] + reach[first] - 1], "ended": ended, "ended_at": node[ended],
+                "smallest": np.minimum.reduceat(self.sizes[sets], starts), "best": np.maximum.reduceat((7 * lengths - 3 * self.sizes)[sets], starts)})
+            top = bottom
+
+    def partners(self, query: int) -> np.ndarray:
+        """All sets linked with the query, and perhaps itself: at least 3/7 of both sizes together in common, which is 75 % of the union.
+
+        The overlap with the query is counted once for all sets below a node. They are left when neither the rest of the query nor
+        the rest of their own paths can bring enough.
+        """
+        mine, size = self.paths[query], self.sizes[query]
+        self.has[mine] = 1
+        found, before, stays = [], np.zeros(1, np.int64), np.ones(1, bool)
+        for level in self.levels:
+            nodes = np.flatnonzero(stays[level["parent"]])
+            if not len(nodes):
+                break
+            shared = self.has[level["shingles"][nodes]].sum(axis=1) + before[level["parent"][nodes]]
+            before, stays = np.zeros(len(level["parent"]), np.int64), np.zeros(len(level["parent"]), bool)
+            before[nodes] = shared
+            ended = level["ended"]
+            found.append(ended[7 * before[level["ended_at"]] >= 3 * (size + self.sizes[ended])])
+            most = shared + len(mine) - np.searchsorted(mine, level["last"][nodes], "right")
+            stays[nodes] = (4 * most >= 3 * size) & (7 * most >= 3 * (size + level["smallest"][nodes])) \
+                & (7 * (shared - level["depth"][nodes]) + level["best"][nodes] >= 3 * size)
+        self.has[mine] = 0
+        return np.concatenate(found)
 
 
 def links_in_group(rows: pd.DataFrame) -> pd.DataFrame:
@@ -165,6 +188,7 @@ def links_in_group(rows: pd.DataFrame) -> pd.DataFrame:
     names, first, places = np.unique(np.concatenate(shingles), return_index=True, return_inverse=True)
     rank = np.empty(len(names), np.int64)
     rank[np.lexsort((names, -common[first].astype(np.int64)))] = np.arange(len(names))
+    # Sets have their shingles by falling commonness, equal ones by name, and so by ascending rank.
     paths = np.split(rank[places], np.cumsum([len(x) for x in shingles])[:-1])
     order = sorted(range(len(paths)), key=lambda i: paths[i].astype(">u4").tobytes())
     sets = rows["set_id"].to_numpy()[order]
@@ -173,20 +197,15 @@ def links_in_group(rows: pd.DataFrame) -> pd.DataFrame:
     waiting = np.ones(len(sets), bool)
     while True:
         # Of two unconnected sets one lies outside the largest connected part, so the sets inside need no search of their own.
-        # A search that reaches that part ends there; its set is searched again only if another part becomes the largest.
-        largest = np.bincount(group).argmax()
-        outside = np.flatnonzero(waiting & (group != largest))
+        outside = np.flatnonzero(waiting & (group != np.bincount(group).argmax()))
         if not len(outside):
             return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
         query = outside[0]
-        for other in tree.partners(query):
-            if group[other] != group[query]:
-                links.append((sets[query], sets[other]))
-                group[group == group[query]] = group[other]
-                if group[query] == largest:
-                    break
-        else:
-            waiting[query] = False
+        waiting[query] = False
+        partners = tree.partners(query)
+        parts, one_of_each = np.unique(group[partners], return_index=True)
+        links += [(sets[query], sets[other]) for other in partners[one_of_each] if group[other] != group[query]]
+        group[np.isin(group, parts)] = group[query]
 
 
 def connected_documents(docs: DataFrame, key: str = "doc_id") -> DataFrame:

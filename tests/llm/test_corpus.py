@@ -119,13 +119,13 @@ def test_groups_in_blocks_give_the_same_links(docs, monkeypatch):
 
 
 def test_tree_search_finds_exactly_the_linked_sets():
-    random = np.random.default_rng(1)
+    rng = np.random.default_rng(1)
     for _ in range(60):
-        originals = [random.choice(400, random.integers(1, 300), replace=False) for _ in range(3)]
-        copies = [np.union1d(x[random.random(len(x)) > random.choice([0, 0.05, 0.3])], random.choice(400, random.integers(1, 2 + len(x) // 6)))
-                  for x in originals for _ in range(random.integers(1, 12))]
+        originals = [rng.choice(400, rng.integers(1, 300), replace=False) for _ in range(3)]
+        copies = [np.union1d(x[rng.random(len(x)) > rng.choice([0, 0.05, 0.3])], rng.choice(400, rng.integers(1, 2 + len(x) // 6)))
+                  for x in originals for _ in range(rng.integers(1, 12))]
         paths = [np.array(x) for x in sorted({tuple(x.tolist()) for x in copies})]
-        sizes = np.array([len(x) + random.integers(0, 1 + len(x) // 8) for x in paths])  # some shingles occur in one set only
+        sizes = np.array([len(x) + rng.integers(0, 1 + len(x) // 8) for x in paths])  # some shingles occur in one set only
         tree = similarity_join.PrefixTree(paths, sizes, 400)
         for query, path in enumerate(paths):
             linked = [i for i, x in enumerate(paths) if 7 * len(np.intersect1d(path, x)) >= 3 * (sizes[query] + sizes[i])]

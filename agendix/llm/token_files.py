@@ -8,6 +8,7 @@ The byte counts stand apart, four tokens to a control byte, so that a reader fin
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -51,6 +52,13 @@ def written_block(part: int, block: int, doc_ids: list[int], ids: list[bytes]) -
             "n_tokens": len(tokens), "ranking": ranking.tobytes(), "control": control, "data": data}
 
 
+@lru_cache(maxsize=1)
+def word_ids(tokenizer: str) -> Remembered:
+    """The ids of words as bytes, remembered over all tasks of a worker process: about half of a task's words occurred in earlier ones."""
+    encode = Tokenizer.from_str(tokenizer).encode
+    return Remembered(lambda word: np.array(encode(word, add_special_tokens=False).ids, "<u4").tobytes(), limit=1_000_000)
+
+
 def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: int, key: str = "doc_id", rows_per_part: int = 8000) -> None:
     """Encodes every text (NULL: empty) without special tokens, appends ``end_id`` and writes the ids to ``path``.
 
@@ -61,8 +69,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
         model = spark.sparkContext.broadcast(file.read())
 
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = Tokenizer.from_str(model.value)
-        words = Remembered(lambda word: np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes())
+        words = word_ids(model.value)
         last = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             ids = [b"".join(map(words.__getitem__, text.replace("\n", " ").split(" "))) + last for text in batch.pop("text")]

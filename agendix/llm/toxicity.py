@@ -20,8 +20,11 @@ from pyspark.sql import functions as F
 from agendix.llm.linear import FEATURE_BITS, fitted, labelled_sample, scored, sigmoid
 from agendix.llm.text import Remembered
 
-LETTERS = re.compile(r"[^\W\d_]+")
 STEM = 5
+#: The first letters of every run of letters.
+STEMS = re.compile(rf"([^\W\d_]{{1,{STEM}}})[^\W\d_]*")
+#: Runs in scripts that put no spaces between words: Thai to Burmese, Khmer, kana and Han.
+UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30fa\u30fc-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]+")
 LEXICON_WORDS = 14
 #: Shares of lexicon words among all words from which a text counts as dense.
 DENSE = (0.004, 0.008)
@@ -29,14 +32,18 @@ PATTERNS = 6
 VOTERS = LEXICON_WORDS + PATTERNS
 
 
-#: Word: hash of its first STEM letters in lower case, so that endings and compounds count alike.
-STEM_CODES = Remembered(lambda word: zlib.crc32(LETTERS.search(word + "a")[0][:STEM].encode()) >> (32 - FEATURE_BITS))
+#: Stem: its hash. Endings and compounds count alike.
+STEM_CODES = Remembered(lambda stem: zlib.crc32(stem.encode()) >> (32 - FEATURE_BITS))
 
 
 def word_codes(texts: list[str]) -> Iterator[np.ndarray]:
-    """For each text the codes of its words in order; a word is what stands between white space, without a sign before it."""
+    """For each text the codes of all its words: runs of letters, or pairs of neighbouring letters where a script has no spaces."""
     for text in texts:
-        words = [word[:STEM + 1] for word in text.lower().split()]
+        text, pairs = text.lower(), []
+        if not text.isascii() and (runs := UNSPACED.findall(text)):
+            pairs = [run[i:i + 2] for run in runs for i in range(max(1, len(run) - 1))]
+            text = UNSPACED.sub(" ", text)
+        words = STEMS.findall(text) + pairs
         yield np.fromiter(map(STEM_CODES.__getitem__, words), np.int64, len(words))
 
 

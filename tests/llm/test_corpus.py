@@ -200,6 +200,15 @@ def test_classifiers_on_held_out_rows(spark, nothing):
         assert scores(nothing, model(nothing, known)).count() == 0
 
 
+def test_every_word_of_a_text_counts():
+    # Insults made up for the test.
+    codes = lambda text: set(next(toxicity.word_codes([text])).tolist())
+    for text in ("you/idiot", "so-called-idiot", "(((idiot)))", "Idiot,", "x1idiot_2"):
+        assert codes("idiot") <= codes(text)
+    assert codes("scum") == codes("scum,") and codes("白痴") <= codes("今天下雨，他说你是个白痴。")
+    assert not codes("12 -- _")
+
+
 def test_range_numbers(spark):
     table = spark.range(1000).withColumn("id", F.col("id") * 7)
     ends = range_ends(table, "id", 100)

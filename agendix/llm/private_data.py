@@ -1,8 +1,8 @@
-"""Personal data in texts: fixed patterns, and identifiers found by their contexts.
+"""Personal data in texts: fixed patterns, and identifiers found by the words around them.
 
-E-mail addresses, IP addresses, card numbers and phone numbers have known forms. They also serve as seeds: the word before
-a seed and the form of its digits and letters make a context, and a context in which nearly all distinct strings are known to be of one
-kind is trusted. Strings that trusted contexts introduce become known in turn, and the contexts are scored
+E-mail addresses, IP addresses, card numbers and phone numbers have known forms. They also serve as seeds: the words before
+and after a seed make contexts, whatever the seed looks like, and a context that introduces many distinct seeds, nearly all of one
+kind, is trusted. Strings of other forms in trusted contexts become known in turn, and the contexts are scored
 again, until no more strings are found.
 """
 
@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from agendix.llm.text import materialised
+from agendix.llm.text import materialised, small_side
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -23,10 +23,15 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-#: A string that may be an identifier: at least four digits, with other signs of identifiers between them.
-UNKNOWN = re.compile(r"(?<![\w@.+-])[A-Za-z(+]?(?:[A-Za-z./_-]?[0-9]){4,64}(?![\w@])")
+#: A string that may be an identifier: words with digits in them, joined by signs, brackets or single spaces.
+NUMBERED = re.compile(r"(?<![\w@.+-])[(\[{+]{0,3}(?:(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}|"
+                      r"[A-Za-z]{0,8}[0-9][A-Za-z0-9]*(?:(?:[.:_+]|\x20?[()\[\]{}/-]{1,2}\x20?|\)\x20\(|\x20)[A-Za-z]{0,8}[0-9][A-Za-z0-9]*)*)(?![\w@])")
+#: The written-out @ of an address, and what follows it.
+SPELLED_AT = re.compile(r"[\x20(\[{<]{1,3}(?:at|AT|@|arroba|arobase)[\x20)\]}>]{1,3}"
+                        r"(?=([A-Za-z0-9-]+(?:(?:\.|[\x20(\[{<]{1,3}(?:dot|DOT|punto|point|Punkt)[\x20)\]}>]{1,3})[A-Za-z0-9-]+)+))")
+NEIGHBOUR = re.compile(r"\w+")
 SPAN = "struct<kind:string,start:int,stop:int>"
-FOUND = f"spans array<{SPAN}>, strings array<struct<context:string,string:string,kind:string,start:int,stop:int>>"
+FOUND = f"spans array<{SPAN}>, strings array<struct<contexts:array<string>,string:string,form:string,kind:string,start:int,stop:int>>"
 
 
 def digits(text: str) -> str:
@@ -60,11 +65,45 @@ def known_forms(text: str) -> list[tuple[str, int, int]]:
     return sorted(spans, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
-def context(text: str, start: int, stop: int) -> str:
-    """The word before the string, and the string's form: its digits as 0, letters as a, other signs as they are, runs shortened."""
-    before = text[max(0, start - 40):start].split()
-    form = re.sub(r"(.)\1+", r"\1", re.sub("[0-9]", "0", re.sub("[A-Za-z]", "a", text[start:stop])))
-    return f"{before[-1].lower() if before else ''} {form}"
+def without_spans(text: str, spans: list[tuple[int, int]]) -> str:
+    """The text with the spans, sorted by start, overwritten by as many @."""
+    parts, at = [], 0
+    for start, stop in spans:
+        if stop > at:
+            parts += [text[at:start], "@" * (stop - max(start, at))]
+            at = stop
+    return "".join([*parts, text[at:]])
+
+
+def possible_identifiers(text: str, known: list[tuple[str, int, int]]) -> Iterator[tuple[int, int]]:
+    """Spans outside the known ones that may be identifiers of another form: written-out addresses, and strings with 4 to 64 digits."""
+    text = without_spans(text, [span[1:] for span in known])
+    addresses, free = [], 0
+    for m in SPELLED_AT.finditer(text):
+        before = text[max(free, m.start() - 64):m.start()]
+        start = m.start() - len(before) + len(before.rstrip(LOCAL_PART))
+        if start < m.start():
+            addresses.append((start, free := m.end(1)))
+    yield from addresses
+    text = without_spans(text, addresses)
+    for m in NUMBERED.finditer(text) if re.search("[0-9]", text) else ():
+        if 4 <= len(digits(m[0])) <= 64:
+            # A bracket around the whole string is not part of it; one that opens inside is closed.
+            string = m[0] if re.search(r"[)\]}]", m[0]) else m[0].lstrip("([{")
+            is_open = len(re.findall(r"[(\[{]", string)) > len(re.findall(r"[)\]}]", string))
+            yield m.end() - len(string), m.end() + (is_open and text[m.end():m.end() + 1] in (")", "]", "}"))
+
+
+def contexts(text: str, start: int, stop: int) -> list[str]:
+    """The word before a string and the two before it, and the same after it, each as a context of its own."""
+    before = NEIGHBOUR.findall(text[max(0, start - 60):start].lower())[-2:]
+    after = NEIGHBOUR.findall(text[stop:stop + 60].lower())[:2]
+    return [f"{' '.join(before[-n:])} _" for n in range(1, len(before) + 1)] + [f"_ {' '.join(after[:n])}" for n in range(1, len(after) + 1)]
+
+
+def form(string: str) -> str:
+    """Digits as 0, letters as a, other signs as they are, runs shortened."""
+    return re.sub(r"(.)\1+", r"\1", re.sub("[0-9]", "0", re.sub("[A-Za-z]", "a", string)))
 
 
 def examined(docs: DataFrame, key: str) -> DataFrame:
@@ -74,42 +113,50 @@ def examined(docs: DataFrame, key: str) -> DataFrame:
             spans = [known_forms(text) for text in batch["text"]]
             strings = []
             for text, known in zip(batch["text"], spans, strict=True):
-                taken = [(a, b) for _, a, b in known]
-                unknown = [(None, *m.span()) for m in UNKNOWN.finditer(text) if not any(a < m.end() and m.start() < b for a, b in taken)]
-                strings.append([{"context": context(text, a, b), "string": text[a:b][:200], "kind": kind, "start": a, "stop": b} for kind, a, b in [*known, *unknown]])
+                unknown = [(None, a, b) for a, b in possible_identifiers(text, known)]
+                strings.append([{"contexts": contexts(text, a, b), "string": text[a:b][:200], "form": form(text[a:b][:200]), "kind": kind, "start": a, "stop": b}
+                                for kind, a, b in [*known, *unknown]])
             yield pd.DataFrame({key: batch[key], "spans": [[{"kind": k, "start": a, "stop": b} for k, a, b in x] for x in spans], "strings": strings})
 
     kind = docs.schema[key].dataType.simpleString()
     return docs.select(key, F.coalesce("text", F.lit("")).alias("text")).mapInPandas(look, f"`{key}` {kind}, {FOUND}")
 
 
-def introduced_strings(strings: DataFrame, confidence: float, support: int) -> DataFrame:
+def introduced_strings(strings: DataFrame, confidence: float, support: int, least_share: float) -> DataFrame:
     """Rows (string, kind) of strings without a known form that trusted contexts introduce.
 
-    A context is trusted for a kind when it has at least ``support`` distinct strings and the known share of them is
-    at least ``confidence``. Each round can only add strings, so the rounds end.
+    A context is trusted for a kind when it has at least ``support`` distinct strings of it, and they outweigh what speaks against it:
+    strings of other kinds, and strings that look like one of the kind without being valid. Strings of new forms do not speak against it
+    as long as the known ones are ``least_share`` of all. Each round can only add strings, so the rounds end.
     """
-    pairs = materialised(strings.groupBy("context", "string").agg(F.first("kind", ignorenulls=True).alias("kind")))
+    usual = small_side(materialised(strings.filter("kind is not null").select("form").distinct())).withColumn("usual", F.lit(True))
+    pairs = strings.withColumn("context", F.explode("contexts")).groupBy("context", "string").agg(
+        F.first("kind", ignorenulls=True).alias("kind"), F.first("form").alias("form"))
+    pairs = materialised(pairs.join(usual, "form", "left").select("context", "string", "kind", F.coalesce("usual", F.lit(False)).alias("usual")))
     unknown, count = pairs.filter("kind is null"), 0
     while True:
-        shares = pairs.groupBy("context", "kind").count().withColumn("all", F.sum("count").over(Window.partitionBy("context")))
-        trusted = shares.filter((F.col("count") >= confidence * F.col("all")) & (F.col("count") >= support) & F.col("kind").isNotNull())
-        found = unknown.join(trusted.select("context", F.col("kind").alias("found")), "context").groupBy("string").agg(F.min("found").alias("found"))
+        of_context = Window.partitionBy("context")
+        sizes = pairs.groupBy("context", "kind").agg(F.count("*").alias("count"), F.count_if(F.col("kind").isNotNull() | F.col("usual")).alias("telling"))
+        shares = sizes.withColumns({"all": F.sum("count").over(of_context), "telling": F.sum("telling").over(of_context)})
+        trusted = shares.filter((F.col("count") >= confidence * F.col("telling")) & (F.col("count") >= least_share * F.col("all"))
+                                & (F.col("count") >= support) & F.col("kind").isNotNull())
+        trusted = small_side(materialised(trusted.select("context", F.col("kind").alias("found"))))
+        found = unknown.join(trusted, "context").groupBy("string").agg(F.min("found").alias("found"))
         found = materialised(found)
         if (now := found.count()) <= count:
             return found.withColumnRenamed("found", "kind")
         count = now
-        pairs = materialised(pairs.join(found, "string", "left").select("context", "string", F.coalesce("kind", "found").alias("kind")))
+        pairs = materialised(pairs.join(found, "string", "left").select("context", "string", F.coalesce("kind", "found").alias("kind"), "usual"))
 
 
-def personal_data(docs: DataFrame, key: str = "doc_id", confidence: float = 0.8, support: int = 5) -> DataFrame:
+def personal_data(docs: DataFrame, key: str = "doc_id", confidence: float = 0.8, support: int = 5, least_share: float = 0.2) -> DataFrame:
     """Rows (key, spans, found): spans of known forms, and the further ones found by context, as arrays of (kind, start, stop).
 
     Positions count characters, ``stop`` is exclusive. NULL and empty texts have none. Rows with equal keys stay separate.
     """
     rows = materialised(examined(docs, key).withColumn("row", F.monotonically_increasing_id()))
     strings = rows.select("row", F.explode("strings").alias("s")).select("row", "s.*")
-    introduced = introduced_strings(strings, confidence, support)
+    introduced = introduced_strings(strings, confidence, support, least_share)
     found = strings.filter("kind is null").drop("kind").join(introduced, "string") \
         .groupBy("row").agg(F.array_sort(F.collect_list(F.struct("kind", "start", "stop"))).alias("found"))
     return rows.drop("strings").join(found, "row", "left").select(key, "spans", F.coalesce("found", F.array().cast(f"array<{SPAN}>")).alias("found"))

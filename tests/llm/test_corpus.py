@@ -179,6 +179,21 @@ def test_personal_data_forms_and_contexts(spark):
     assert [s.kind for s in got[9].spans] == ["phone"] and not got[10].spans and not got[11].spans
 
 
+def test_personal_data_of_unseen_forms(spark):
+    # Addresses and numbers made up for the test.
+    texts = [f"please call +1 (555) 010-20{i} today" for i in range(10, 18)] + [f"so write to user{i}@mail.example soon" for i in range(8)]
+    texts += [f"paid by card 411111111111{end} then" for end in ("1111", "1129", "1137", "1145", "1152", "1160")]
+    texts += [f"the 10.0.0.{i} is one of {word} servers" for i, word in enumerate(("my", "our", "two", "old", "new", "big"))]
+    planted = {"phone": ["555-010-2030", "(555) 010 2031", "555 010 2032", "0555/010.2033"], "card": ["4111(1111)1111[1178]"],
+               "email": ["anna at mail dot example", "anna (at) mail (dot) example", "b.c[at]mail.example"]}
+    around = {"phone": "please call {} today", "email": "so write to {}, soon", "card": "paid by card {}"}
+    texts += [around[kind].format(x) for kind, strings in planted.items() for x in strings]
+    texts += ["they sold 20190 of 4500 pieces", "we met at home in 2019"] + [f"the {n} people" for n in range(1000, 1040)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(s.kind, texts[r.doc_id][s.start:s.stop]) for r in private_data.personal_data(table).collect() for s in r.found}
+    assert found == {(kind, x) for kind, strings in planted.items() for x in strings}
+
+
 def test_classifiers_on_held_out_rows(spark, nothing):
     # Insults and junk made up for the test.
     rng = random.Random(1)

@@ -18,18 +18,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agendix.llm.linear import FEATURE_BITS, fitted, labelled_sample, scored, sigmoid
-from agendix.llm.text import Remembered
+from agendix.llm.text import Remembered, materialised
 
 STEM = 5
 #: The first letters of every run of letters.
 STEMS = re.compile(rf"([^\W\d_]{{1,{STEM}}})[^\W\d_]*")
 #: Runs in scripts that put no spaces between words: Thai to Burmese, Khmer, kana and Han.
 UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30fa\u30fc-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]+")
-LEXICON_WORDS = 14
 #: Shares of lexicon words among all words from which a text counts as dense.
 DENSE = (0.004, 0.008)
+#: The first voters are patterns, the others the words of the lexicon.
 PATTERNS = 6
-VOTERS = LEXICON_WORDS + PATTERNS
 
 
 #: Stem: its hash. Endings and compounds count alike.
@@ -48,7 +47,7 @@ def word_codes(texts: list[str]) -> Iterator[np.ndarray]:
 
 
 def lexicon(rows: list[np.ndarray], labels: np.ndarray, least: int = 5) -> np.ndarray:
-    """Up to LEXICON_WORDS word codes that mark toxic texts: frequent among them, rare elsewhere.
+    """All word codes that mark toxic texts: frequent among them, rare elsewhere.
 
     A word that mostly occurs together with a chosen one adds nothing and is passed over, such as the other words
     of a text that was copied many times.
@@ -60,10 +59,13 @@ def lexicon(rows: list[np.ndarray], labels: np.ndarray, least: int = 5) -> np.nd
     share, other = in_toxic / max(1, len(toxic)), in_clean / max(1, len(clean))
     gain = np.where((in_toxic >= least) & (share > 4 * other), share - other, 0)
     chosen, texts = [], []
-    for word in np.argsort(-gain, kind="stable")[:2000]:
-        if gain[word] <= 0 or gain[word] < 0.05 * gain.max() or len(chosen) == LEXICON_WORDS:
+    owners = np.repeat(np.arange(len(toxic)), [len(own) for own in toxic])
+    owners, ends = owners[np.argsort(np.concatenate([*toxic, np.zeros(0, np.int64)]), kind="stable")], np.cumsum(in_toxic)
+    for word in np.argsort(-gain, kind="stable"):
+        if gain[word] <= 0 or gain[word] < 0.05 * gain.max():
             break
-        has = np.array([word in own for own in toxic])
+        has = np.zeros(len(toxic), bool)
+        has[owners[ends[word] - in_toxic[word]:ends[word]]] = True
         if all((has & before).sum() < 0.7 * min(has.sum(), before.sum()) for before in texts):
             chosen.append(word)
             texts.append(has)
@@ -72,75 +74,105 @@ def lexicon(rows: list[np.ndarray], labels: np.ndarray, least: int = 5) -> np.nd
 
 def places(words: np.ndarray) -> np.ndarray:
     """For every word code its place in the lexicon, or -1."""
-    place = np.full(1 << FEATURE_BITS, -1, np.int8)
+    place = np.full(1 << FEATURE_BITS, -1, np.int32)
     place[words] = np.arange(len(words))
     return place
 
 
-def votes(codes: np.ndarray, place: np.ndarray) -> int:
-    """The votes of all voters on one text as bits: lexicon words, then patterns of their use: none, one, several, sparse, dense, very dense."""
+def votes(codes: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """The voters that vote on one text, ascending: patterns of its lexicon words (none, one, several, sparse, dense, very dense), then the words."""
     used = place[codes]
-    used = used[used >= 0].tolist()
+    used = used[used >= 0]
     share = len(used) / max(1, len(codes))
-    patterns = (not used, len(used) == 1, len(used) > 1, 0 < share < DENSE[0], share >= DENSE[0], share >= DENSE[1])
-    return sum(1 << i for i in {*used, *(LEXICON_WORDS + i for i, cast in enumerate(patterns) if cast)})
+    patterns = (not len(used), len(used) == 1, len(used) > 1, 0 < share < DENSE[0], share >= DENSE[0], share >= DENSE[1])
+    return np.concatenate([np.flatnonzero(patterns), PATTERNS + np.unique(used)])
 
 
-def vote_counts(docs: DataFrame, words: np.ndarray) -> pd.DataFrame:
-    """How many documents of the whole corpus got each combination of votes; 2**VOTERS combinations bound the result."""
+def vote_counts(docs: DataFrame, words: np.ndarray) -> DataFrame:
+    """Rows (votes, count): how many documents of the whole corpus got each combination of votes."""
     place = places(words)
 
     def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"votes": [votes(codes, place) for codes in word_codes(batch["text"])]})
+            yield pd.DataFrame({"votes": [votes(codes, place).astype("<i4").tobytes() for codes in word_codes(batch["text"])]})
 
-    return docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInPandas(vote, "votes long").groupBy("votes").count().orderBy("votes").toPandas()
+    counts = materialised(docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInPandas(vote, "votes binary").groupBy("votes").count())
+    # They are read in every round, so few of them should not lie in many partitions.
+    return counts.coalesce(1 + counts.count() // 10_000)
+
+
+def add_votes(sums: np.ndarray, cast: list[np.ndarray], clean: np.ndarray, toxic: np.ndarray) -> None:
+    """Adds texts, weighted as clean and as toxic ones, to the sums of each pair of voters; the last voter votes on every text."""
+    for own, *weights in zip(cast, clean, toxic, strict=True):
+        own = np.append(own, sums.shape[1] - 1)
+        sums[:, own[:, None], own] += np.array(weights)[:, None, None]
 
 
 class LabelModel:
     """Chance of a toxic text given its votes.
 
     A voter that does not vote abstains and says nothing. Each one's accuracy, the share of its votes that are
-    right, starts from labelled rows; expectation and maximisation then refine it over the corpus's vote counts,
+    right, starts from labelled rows; expectation and maximisation then refine it over the corpus's votes, summed by pairs of voters where they lie,
     in which the labelled rows keep their labels and weigh as much as the rest, so that errors do not confirm themselves.
     Voters that agree beyond what the classes explain are correlated, and each one's weight is divided by the number
     of voters it repeats.
     """
 
-    def __init__(self, counts: pd.DataFrame, labelled_votes: np.ndarray, labels: np.ndarray, rounds: int = 10):
-        combinations, n = counts["votes"].to_numpy(np.int64), counts["count"].to_numpy(float)
+    def __init__(self, counts: DataFrame, labelled_votes: list[np.ndarray], labels: np.ndarray, voters: int, rounds: int = 10):
         self.prior = (labels.sum() + 1) / (len(labels) + 10)
-        self.learn(known := self.bits(labelled_votes), np.ones(len(labels)), labels)
-        table = np.concatenate([known, self.bits(combinations)])
-        weights = np.concatenate([np.full(len(labels), n.sum() / max(1, len(labels))), n])
+        known = np.zeros((2, voters + 1, voters + 1))
+        add_votes(known, labelled_votes, 1 - labels, labels)
+        self.learn(known)
         for _ in range(rounds):
-            self.learn(table, weights, np.concatenate([labels, self.posterior(combinations)]))
-
-    @staticmethod
-    def bits(votes: np.ndarray) -> np.ndarray:
-        return (votes[:, None] >> np.arange(VOTERS) & 1).astype(float)
-
-    def learn(self, table: np.ndarray, n: np.ndarray, toxic: np.ndarray) -> None:
-        """Accuracies (as the share of toxic texts among a voter's texts, one vote smoothed) and correlations."""
-        self.toxic_share = ((n * toxic) @ table + self.prior) / (n @ table + 1)
-        agreeing = np.zeros((VOTERS, VOTERS))
-        for weights in (n * (1 - toxic), n * toxic):
-            off = table - weights @ table / max(weights.sum(), 1e-9)
-            products = (off * weights[:, None]).T @ off
-            spread = np.sqrt(np.diag(products)) + 1e-3
-            agreeing += np.clip(products / np.outer(spread, spread), 0, 1) * weights.sum() / max(n.sum(), 1)
+            corpus = self.corpus_sums(counts)
+            self.learn(known * (corpus[:, -1, -1].sum() / max(1, len(labels))) + corpus)
+
+    def corpus_sums(self, counts: DataFrame) -> np.ndarray:
+        """The sums of ``add_votes`` over the corpus, each text being toxic by its present chance."""
+        evidence, prior, voters = self.evidence, self.prior, len(self.evidence)
+
+        def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            sums = np.zeros((2, voters + 1, voters + 1))
+            for batch in batches:
+                cast, n = [np.frombuffer(x, "<i4") for x in batch["votes"]], batch["count"].to_numpy(float)
+                # In steps of a power of two the sums are exact, and so the same in any order.
+                toxic = np.round(posterior(cast, evidence, prior) * 2**20) / 2**20
+                add_votes(sums, cast, n * (1 - toxic), n * toxic)
+            filled = np.flatnonzero(sums)
+            yield pd.DataFrame({"place": filled, "part": sums.ravel()[filled]})
+
+        rows = counts.mapInPandas(add, "place long, part double").groupBy("place").agg(F.sum("part").alias("part")).toPandas()
+        sums = np.zeros((2, voters + 1, voters + 1))
+        sums.ravel()[rows["place"].to_numpy(np.int64)] = rows["part"].to_numpy(float)
+        return sums
+
+    def learn(self, sums: np.ndarray) -> None:
+        """Accuracies (as the share of toxic texts among a voter's texts, one vote smoothed), correlations, and the evidence of each vote."""
+        totals, single = sums[:, -1, -1], sums[:, -1, :-1]
+        toxic_share = (single[1] + self.prior) / (single.sum(axis=0) + 1)
+        agreeing = np.zeros(sums[0, :-1, :-1].shape)
+        for total, own, pairs in zip(totals, single, sums[:, :-1, :-1], strict=True):
+            products = pairs - np.outer(own, own) / max(total, 1e-9)
+            spread = np.sqrt(np.maximum(np.diag(products), 0)) + 1e-3
+            agreeing += np.clip(products / np.outer(spread, spread), 0, 1) * total / max(totals.sum(), 1)
         np.fill_diagonal(agreeing, 1)
-        self.repeats = agreeing.sum(axis=1)
+        self.evidence = (log_odds(np.clip(toxic_share, 1e-3, 1 - 1e-3)) - log_odds(self.prior)) / agreeing.sum(axis=1)
+
+    def posterior(self, cast: list[np.ndarray]) -> np.ndarray:
+        return posterior(cast, self.evidence, self.prior)
+
+
+def log_odds(share):
+    return np.log(share / (1 - share))
+
 
-    def posterior(self, votes: np.ndarray) -> np.ndarray:
-        odds = lambda share: np.log(share / (1 - share))
-        evidence = (odds(np.clip(self.toxic_share, 1e-3, 1 - 1e-3)) - odds(self.prior)) / self.repeats
-        return sigmoid(odds(self.prior) + self.bits(votes) @ evidence)
+def posterior(cast: list[np.ndarray], evidence: np.ndarray, prior: float) -> np.ndarray:
+    return sigmoid(log_odds(prior) + np.array([evidence[own].sum() for own in cast]))
 
 
-def with_votes(codes: np.ndarray, cast: int) -> np.ndarray:
+def with_votes(codes: np.ndarray, cast: np.ndarray) -> np.ndarray:
     """Features of the classifier: a text's distinct words, and its votes as features of their own at the end."""
-    return np.concatenate([np.unique(codes), [(1 << FEATURE_BITS) + i for i in range(VOTERS) if cast >> i & 1]]).astype(np.int64)
+    return np.concatenate([np.unique(codes), (1 << FEATURE_BITS) + cast]).astype(np.int64)
 
 
 def classifier_features(words: np.ndarray):
@@ -152,11 +184,12 @@ def toxicity_model(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -
     """Lexicon and weights, from at most ``max_rows`` rows of ``labels`` (doc_id, toxic 0 or 1) and the votes on all documents."""
     rows, marks = labelled_sample(docs, labels, "toxic", word_codes, max_rows)
     words = lexicon(rows, marks)
-    cast = np.array([votes(codes, places(words)) for codes in rows], np.int64)
-    model = LabelModel(vote_counts(docs, words), cast, marks)
+    place, voters = places(words), PATTERNS + len(words)
+    cast = [votes(codes, place) for codes in rows]
+    model = LabelModel(vote_counts(docs, words), cast, marks, voters)
     # Single words weigh little against votes, so that chance words of the sample do not decide.
-    scale = np.append(np.full(1 << FEATURE_BITS, 0.1), np.ones(VOTERS))
-    return words, fitted([with_votes(x, int(v)) for x, v in zip(rows, cast, strict=True)], model.posterior(cast), scale)
+    scale = np.append(np.full(1 << FEATURE_BITS, 0.1), np.ones(voters))
+    return words, fitted([with_votes(x, v) for x, v in zip(rows, cast, strict=True)], model.posterior(cast), scale)
 
 
 def toxicity_scores(docs: DataFrame, model: tuple[np.ndarray, np.ndarray]) -> DataFrame:

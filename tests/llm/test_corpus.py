@@ -215,6 +215,20 @@ def test_classifiers_on_held_out_rows(spark, nothing):
         assert scores(nothing, model(nothing, known)).count() == 0
 
 
+def test_a_wide_vocabulary_of_insults_is_learned(spark):
+    # Insults made up for the test; each toxic text has one of forty.
+    rng, rows = random.Random(2), []
+    for i in range(1200):
+        text = [rng.choice(WORDS) for _ in range(60)]
+        if i % 3 == 0:
+            text[rng.randrange(60)] = WORDS[i // 3 % 40] + "zz"
+        rows.append((i, " ".join(text), int(i % 3 == 0)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.toxicity_model(table, table.filter("doc_id < 960").select("doc_id", "toxic"))
+    got = {r.doc_id: r.score for r in toxicity.toxicity_scores(table, model).collect()}
+    assert len(model[0]) == 40 and all((got[i] >= 0.5) == toxic for i, _, toxic in rows[960:])
+
+
 def test_every_word_of_a_text_counts():
     # Insults made up for the test.
     codes = lambda text: set(next(toxicity.word_codes([text])).tolist())

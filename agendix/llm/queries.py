@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from agendix.llm import decontamination, fingerprints, mixing, private_data, quality, sharding, similarity_join, token_counts, token_files, toxicity
+from agendix.llm import (collocations, decontamination, filter_audit, fingerprints, mixing, private_data, quality, secrets, sharding, similarity_join,
+                         token_counts, token_files, toxicity)
 from agendix.llm.text import WORD, range_ends, range_number, shared_folder
 from agendix.sources.tables import table_path
 
@@ -112,13 +113,47 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     return similarity_join.connected_documents(table(spark, root, "documents"))
 
 
-def personal_data_in_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Counts and places of personal data in every text."""
-    found = private_data.personal_data(table(spark, root, "documents"))
-    kind_order = lambda span: F.array_position(F.array(*map(F.lit, private_data.KINDS)), span["kind"])
-    listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["stop"])), ",")
+def listed_spans(spans: Column) -> Column:
+    """Spans as kind:start:stop, joined by commas."""
+    return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["stop"])), ",")
+
+
+def span_report(found: DataFrame, base: tuple[str, ...], kinds: tuple[str, ...]) -> DataFrame:
+    """Per document the numbers of ``spans`` of the base kinds, a digest of them, and all spans by start, then kind."""
+    kind_order = lambda span: F.array_position(F.array(*map(F.lit, kinds)), span["kind"])
     by_start = F.array_sort(F.transform(F.concat("spans", "found"), lambda x: F.struct(
         x["start"].alias("start"), kind_order(x).alias("order"), x["kind"].alias("kind"), x["stop"].alias("stop"))))
     number = lambda kind: F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
-    return found.select("doc_id", *map(number, private_data.KINDS), F.sha2(listed(F.col("spans")).cast("binary"), 256).alias("base_sha256"),
-                        listed(by_start).alias("spans"))
+    return found.select("doc_id", *map(number, base), F.sha2(listed_spans(F.col("spans")).cast("binary"), 256).alias("base_sha256"),
+                        listed_spans(by_start).alias("spans"))
+
+
+def personal_data_in_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and places of personal data in every text."""
+    return span_report(private_data.personal_data(table(spark, root, "documents")), private_data.KINDS, private_data.KINDS)
+
+
+def secrets_in_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and places of secrets in every text."""
+    return span_report(secrets.secrets(table(spark, root, "documents")), secrets.KINDS[:3], secrets.KINDS)
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words of each language."""
+    return collocations.collocations(table(spark, root, "documents"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five quality filters remove from each source in all orders: short texts, repeated words, capitals, symbols, repeated texts.
+
+    Where a document has several label rows, the higher marks count.
+    """
+    labels = table(spark, root, "labels").groupBy("doc_id").agg((F.max("quality") == 1).alias("good"), (F.max("toxic") == 1).alias("toxic"))
+    words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
+    texts = table(spark, root, "documents").select("doc_id", "source", F.coalesce("text", F.lit("")).alias("text")).withColumn("words", words)
+    rows = texts.select(
+        "doc_id", "source", F.unhex(F.sha2(F.col("text").cast("binary"), 256)).alias("digest"), (F.size("words") < 50).alias("A"),
+        (100 * F.size(F.array_distinct("words")) < 65 * F.size("words")).alias("B"),
+        (100 * F.regexp_count("text", F.lit("[A-Z]")) > 5 * F.length("text")).alias("C"), F.col("text").rlike("[#$%&*|]").alias("D"))
+    rows = filter_audit.with_repeats(rows, "digest", "doc_id", "E").join(labels, "doc_id", "left")
+    return filter_audit.filter_audit(rows, F.col("source"), {x: F.col(x) for x in "ABCDE"}, {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")})

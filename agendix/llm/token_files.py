@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pandas as pd
@@ -18,9 +19,9 @@ from tokenizers import Tokenizer
 
 from agendix.llm.text import Remembered, range_ends, range_number
 
-BLOCK_TOKENS = 1 << 22
+BLOCK_TOKENS = 1 << 20
 LENGTHS = np.array([[(control >> 2 * i & 3) + 1 for i in range(4)] for control in range(256)], np.uint8)
-BLOCKS = "part int, block int, doc_ids binary, lengths binary, n_tokens long, ranking binary, control binary, data binary"
+BLOCKS = "part int, block int, unnamed int, doc_ids binary, lengths binary, n_tokens long, ranking binary, control binary, data binary"
 
 
 def packed(values: np.ndarray) -> tuple[bytes, bytes]:
@@ -41,28 +42,42 @@ def unpacked(control: bytes, data: bytes, n: int) -> np.ndarray:
     return out.view("<u4").reshape(-1)
 
 
-def written_block(part: int, block: int, doc_ids: list[int], ids: list[bytes]) -> dict:
+def written_block(part: int, block: int, unnamed: int, doc_ids: list[int], ids: list[bytes]) -> dict:
+    """A row of BLOCKS; the first ``unnamed`` documents have no id."""
     tokens = np.frombuffer(b"".join(ids), "<u4")
     counts = np.bincount(tokens)
     ranking = np.argsort(-counts, kind="stable")[:np.count_nonzero(counts)].astype("<u4")
     place = np.zeros(len(counts), np.uint32)
     place[ranking] = np.arange(len(ranking), dtype=np.uint32)
     control, data = packed(place[tokens])
-    return {"part": part, "block": block, "doc_ids": np.array(doc_ids, "<i8").tobytes(), "lengths": np.array([len(x) // 4 for x in ids], "<i8").tobytes(),
+    return {"part": part, "block": block, "unnamed": unnamed, "doc_ids": np.array(doc_ids, "<i8").tobytes(), "lengths": np.array([len(x) // 4 for x in ids], "<i8").tobytes(),
             "n_tokens": len(tokens), "ranking": ranking.tobytes(), "control": control, "data": data}
 
 
 @lru_cache(maxsize=1)
 def word_ids(tokenizer: str) -> Remembered:
-    """The ids of words as bytes, remembered over all tasks of a worker process: about half of a task's words occurred in earlier ones."""
-    encode = Tokenizer.from_str(tokenizer).encode
-    return Remembered(lambda word: np.array(encode(word, add_special_tokens=False).ids, "<u4").tobytes(), limit=1_000_000)
+    """The ids of words as bytes, remembered over the tasks of a worker process, up to a number of words that takes little memory.
+
+    The vocabulary ignores case and splits off signs, so an ASCII word in signs is put together from its parts, which are fewer.
+    """
+    model = Tokenizer.from_str(tokenizer)
+    parts = Remembered(lambda part: np.array(model.encode(part, add_special_tokens=False).ids, "<u4").tobytes(), limit=200_000)
+
+    def put_together(word: str) -> bytes:
+        core = word.strip(punctuation)
+        if "'" in word or not (word.isascii() and core and core[0].isalnum() and core[-1].isalnum()):
+            return parts[word]
+        before, _, after = word.partition(core)
+        return (parts[before] if before else b"") + parts[core.lower()] + (parts[after] if after else b"")
+
+    return Remembered(put_together, limit=200_000)
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: int, key: str = "doc_id", rows_per_part: int = 8000) -> None:
     """Encodes every text (NULL: empty) without special tokens, appends ``end_id`` and writes the ids to ``path``.
 
-    ``key`` is an integer column without NULLs. The vocabulary splits texts at white space, so words are encoded once and remembered.
+    ``key`` is an integer column; rows without a key come first, rows with equal keys stand in the order of their ids' bytes.
+    The vocabulary splits texts at white space, so words are encoded once and remembered.
     """
     spark, ends = docs.sparkSession, range_ends(docs, key, rows_per_part)
     with open(tokenizer_file, encoding="utf-8") as file:
@@ -76,23 +91,25 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
             yield batch.assign(ids=[np.frombuffer(x, "<u4").astype("<u2").tobytes() if narrow else x for x in ids])
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part, block, doc_ids, ids, size = None, 0, [], [], 0
+        part, block, unnamed, doc_ids, ids, size = None, 0, 0, [], [], 0
         for batch in batches:
-            for now, doc_id, own in zip(batch["part"], batch[key], batch["ids"], strict=True):
+            for now, named, doc_id, own in zip(batch["part"], batch["named"], batch[key], batch["ids"], strict=True):
                 if doc_ids and (now != part or size >= BLOCK_TOKENS):
-                    yield pd.DataFrame([written_block(part, block, doc_ids, ids)])
-                    block, doc_ids, ids, size = block + 1 if now == part else 0, [], [], 0
+                    yield pd.DataFrame([written_block(part, block, unnamed, doc_ids, ids)])
+                    block, unnamed, doc_ids, ids, size = block + 1 if now == part else 0, 0, [], [], 0
                 part = now
+                unnamed += not named
                 doc_ids.append(doc_id)
                 ids.append(np.frombuffer(own, "<u2").astype("<u4").tobytes() if narrow else own)
                 size += len(ids[-1]) // 4
         if doc_ids:
-            yield pd.DataFrame([written_block(part, block, doc_ids, ids)])
+            yield pd.DataFrame([written_block(part, block, unnamed, doc_ids, ids)])
 
     narrow = max(end_id, Tokenizer.from_str(model.value).get_vocab_size()) <= 0xFFFF  # two bytes an id are enough between the tasks
-    texts = docs.select(range_number(F.col(key), ends).alias("part"), F.col(key).cast("bigint").alias(key), F.coalesce("text", F.lit("")).alias("text"))
-    ids = texts.mapInPandas(encoded, f"part int, `{key}` long, ids binary")
-    ids.repartition("part").sortWithinPartitions("part", key).mapInPandas(blocks, BLOCKS).write.parquet(path)
+    texts = docs.select(range_number(F.col(key), ends).alias("part"), F.col(key).isNotNull().alias("named"), F.coalesce(F.col(key).cast("bigint"), F.lit(0)).alias(key),
+                        F.coalesce("text", F.lit("")).alias("text"))
+    ids = texts.mapInPandas(encoded, f"part int, named boolean, `{key}` long, ids binary")
+    ids.repartition("part").sortWithinPartitions("part", "named", key, "ids").mapInPandas(blocks, BLOCKS).write.parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str, key: str = "doc_id") -> DataFrame:
@@ -110,8 +127,10 @@ def read_token_files(spark: SparkSession, path: str, key: str = "doc_id") -> Dat
                 tokens = np.frombuffer(row.ranking, "<u4")[unpacked(row.control, row.data, row.n_tokens)]
                 ends = np.cumsum(np.frombuffer(row.lengths, "<i8"))
                 starts = np.concatenate([[0], ends[:-1]])
+                doc_ids = pd.array(np.frombuffer(row.doc_ids, "<i8"), "Int64")
+                doc_ids[:row.unnamed] = pd.NA
                 for some in np.array_split(np.arange(len(ends)), 1 + len(ends) // 1000):
-                    yield pd.DataFrame({key: np.frombuffer(row.doc_ids, "<i8")[some], "start": row.first + starts[some],
+                    yield pd.DataFrame({key: doc_ids[some], "start": row.first + starts[some],
                                         "tokens": [tokens[starts[i]:ends[i]].astype("<u4").tobytes() for i in some]})
 
     return files.join(F.broadcast(starts) if starts.count() <= 100_000 else starts, ["part", "block"]) \

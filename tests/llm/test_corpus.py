@@ -158,13 +158,19 @@ def test_token_values_survive_packing():
 def test_token_files_round_trip(spark, docs, tmp_path):
     from tokenizers import Tokenizer
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    odd = ["(New) York!!! 'so-called' don't, {It's}", "\x01a, \x0b--A1b2-- 3,14 ... \u0130stanbul \u03a3\u03a3 e\u0301!", None, "x"]
+    docs = docs.unionByName(spark.createDataFrame([(None, odd[3]), (5, odd[0]), (5, odd[1]), (None, odd[2])], "doc_id long, text string"), allowMissingColumns=True)
     token_files.write_token_files(docs, file, str(tmp_path / "tokens"), end_id=1, rows_per_part=10)
-    got = sorted((r.doc_id, r.start, bytes(r.tokens)) for r in token_files.read_token_files(spark, str(tmp_path / "tokens")).collect())
-    tokenizer, start = Tokenizer.from_file(file), 0
-    for (doc_id, at, tokens), row in zip(got, sorted(docs.collect(), key=lambda r: r.doc_id), strict=True):
-        ids = tokenizer.encode(row.text or "", add_special_tokens=False).ids + [1]
-        assert (doc_id, at, tokens) == (row.doc_id, start, np.array(ids, "<u4").tobytes())
-        start += len(ids)
+    got = sorted(token_files.read_token_files(spark, str(tmp_path / "tokens")).collect(), key=lambda r: r.start)
+    encode, last = Tokenizer.from_file(file).encode, (1).to_bytes(4, "little")
+    want = [(r.doc_id, np.array(encode(r.text or "", add_special_tokens=False).ids, "<u4").tobytes() + last) for r in docs.collect()]
+    by_key = lambda pair: (pair[0] is not None, pair[0] or 0, pair[1])
+    assert sorted(((r.doc_id, bytes(r.tokens)) for r in got), key=by_key) == sorted(want, key=by_key)
+    keys = [(r.doc_id is not None, r.doc_id or 0) for r in got]
+    assert keys == sorted(keys) and [r.start for r in got] == np.cumsum([0, *(len(r.tokens) // 4 for r in got)])[:-1].tolist()
+    unnamed = docs.filter("doc_id is null")
+    token_files.write_token_files(unnamed, file, str(tmp_path / "unnamed"), end_id=1)
+    assert [r.doc_id for r in token_files.read_token_files(spark, str(tmp_path / "unnamed")).collect()] == [None, None]
 
 
 def test_personal_data_forms_and_contexts(spark):

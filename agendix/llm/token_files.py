@@ -7,6 +7,7 @@ The byte counts stand apart, four tokens to a control byte, so that a reader fin
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from string import punctuation
@@ -21,6 +22,8 @@ from agendix.llm.text import Remembered, range_ends, range_number
 
 BLOCK_TOKENS = 1 << 20
 LENGTHS = np.array([[(control >> 2 * i & 3) + 1 for i in range(4)] for control in range(256)], np.uint8)
+LETTERS = frozenset("abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ")
+DOCS_AT_ONCE = 500
 BLOCKS = "part int, block int, unnamed int, doc_ids binary, lengths binary, n_tokens long, ranking binary, control binary, data binary"
 
 
@@ -58,19 +61,27 @@ def written_block(part: int, block: int, unnamed: int, doc_ids: list[int], ids:
 def word_ids(tokenizer: str) -> Remembered:
     """The ids of words as bytes, remembered over the tasks of a worker process, up to a number of words that takes little memory.
 
-    The vocabulary ignores case and splits off signs, so an ASCII word in signs is put together from its parts, which are fewer.
+    The vocabulary ignores case and splits off signs. So a word of plain letters with signs around it is put together from its parts,
+    and its letters go to the vocabulary's merges at once, without the general preparation of texts.
     """
-    model = Tokenizer.from_str(tokenizer)
-    parts = Remembered(lambda part: np.array(model.encode(part, add_special_tokens=False).ids, "<u4").tobytes(), limit=200_000)
+    whole = Tokenizer.from_str(tokenizer)
+    as_bytes = lambda ids: array("I", ids).tobytes()
+    merge = whole.model.tokenize
+    other = Remembered(lambda part: as_bytes(whole.encode(part, add_special_tokens=False).ids), limit=50_000)
+    spelled = {ord(x): "".join(piece for piece, _ in whole.pre_tokenizer.pre_tokenize_str(x)) for x in LETTERS}
 
     def put_together(word: str) -> bytes:
         core = word.strip(punctuation)
-        if "'" in word or not (word.isascii() and core and core[0].isalnum() and core[-1].isalnum()):
-            return parts[word]
+        letters = core.lower()
+        if not letters or "'" in word or not LETTERS.issuperset(letters):
+            return other[word]
+        ids = as_bytes([token.id for token in merge(letters if letters.isascii() else letters.translate(spelled))])
+        if core == word:
+            return ids
         before, _, after = word.partition(core)
-        return (parts[before] if before else b"") + parts[core.lower()] + (parts[after] if after else b"")
+        return (other[before] if before else b"") + ids + (other[after] if after else b"")
 
-    return Remembered(put_together, limit=200_000)
+    return Remembered(put_together, limit=500_000)
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: int, key: str = "doc_id", rows_per_part: int = 8000) -> None:
@@ -86,9 +97,9 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = word_ids(model.value)
         last = np.array([end_id], "<u4").tobytes()
-        for batch in batches:
-            ids = [b"".join(map(words.__getitem__, text.replace("\n", " ").split(" "))) + last for text in batch.pop("text")]
-            yield batch.assign(ids=[np.frombuffer(x, "<u4").astype("<u2").tobytes() if narrow else x for x in ids])
+        for batch in (some.iloc[at:at + DOCS_AT_ONCE] for some in batches for at in range(0, len(some), DOCS_AT_ONCE)):
+            ids = [b"".join(map(words.__getitem__, text.replace("\n", " ").split(" "))) + last for text in batch["text"]]
+            yield batch.drop(columns="text").assign(ids=[np.frombuffer(x, "<u4").astype("<u2").tobytes() if narrow else x for x in ids])
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part, block, unnamed, doc_ids, ids, size = None, 0, 0, [], [], 0

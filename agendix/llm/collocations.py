@@ -3,7 +3,8 @@
 Every place in a text starts a suffix, of which the first few words matter. Suffixes are counted where they lie and sent by their
 leading words to bins, one entry for each number of leading words, so that a frequent word or word pair never gathers in one bin.
 A bin sorts its suffixes by a three-way quicksort that goes word by word: the suffixes equal to the pivot are sorted on by
-the next word, down to the full depth, where their number is the phrase's count. Partitions with too few suffixes are left at once.
+the next word, down to the full depth, where their number is the phrase's count. Partitions with too few suffixes are left at once,
+and so are single suffixes that a rough count shows to be too few.
 """
 
 from __future__ import annotations
@@ -57,13 +58,22 @@ def routed(text: bytes, longest: int, bins: int) -> Iterator[dict]:
     edges = np.searchsorted(place[order], np.arange(bins + 1))
     for number in np.flatnonzero(np.diff(edges)):
         own = order[edges[number]:edges[number + 1]]
-        used, codes = np.unique(np.append(phrases[own].ravel(), END), return_inverse=True)
-        yield {"bin": number, "words": b" ".join(words[used]), "phrases": codes[:-1].astype("<i4").tobytes(), "counts": counts[own].astype("<i8").tobytes()}
+        used, codes = np.unique(np.append(phrases[own].T, END), return_inverse=True)
+        yield {"bin": number, "words": b" ".join(words[used]), "phrases": codes[:-1].astype("<i4").tobytes(), "counts": counts[own].astype("<i4").tobytes()}
+
+
+def possibly_frequent(phrases: np.ndarray, counts: np.ndarray, least: int) -> np.ndarray:
+    """Whether each row's phrase may occur ``least`` times: sums over hashes of phrases are never below the phrase's own sum."""
+    mix = np.zeros(len(phrases), np.uint64)
+    for column in phrases.T:
+        mix = mixed(mix + column.astype(np.uint64) + np.uint64(1))
+    place = (mix >> np.uint64(64 - 22)).astype(np.int64)
+    return np.bincount(place, counts)[place] >= least
 
 
 def frequent_phrases(phrases: np.ndarray, counts: np.ndarray, least: int) -> Iterator[tuple[np.ndarray, int]]:
     """Phrases that occur at least ``least`` times, with their counts, by three-way quicksort of pointers to the rows."""
-    waiting = [(np.arange(len(phrases)), 0)]
+    waiting = [(np.arange(len(phrases)), 0)] if counts.sum() >= least else []
     while waiting:
         pointers, depth = waiting.pop()
         if depth == phrases.shape[1]:
@@ -93,10 +103,11 @@ def phrase_counts(docs: DataFrame, longest: int, least: int, lang: str, text: st
         own = [x.split(b" ") for x in rows["words"]]
         codes, words = pd.factorize(np.array([b".", *(word for some in own for word in some)], object))
         first = np.cumsum([1, *map(len, own)])
-        phrases = np.concatenate([codes[np.frombuffer(x, "<i4") + at] for x, at in zip(rows["phrases"], first, strict=False)]).reshape(-1, longest)
-        counts = np.frombuffer(b"".join(rows["counts"]), "<i8")
+        phrases = np.concatenate([codes[np.frombuffer(x, "<i4").reshape(longest, -1).T + at] for x, at in zip(rows["phrases"], first, strict=False)])
+        counts = np.frombuffer(b"".join(rows["counts"]), "<i4").astype(np.int64)
         single = counts[phrases[:, 1:].sum(axis=1) == END].sum()
-        found = [(b" ".join(words[x[x != END]]), np.count_nonzero(x), n) for x, n in frequent_phrases(phrases, counts, least)]
+        likely = possibly_frequent(phrases, counts, least)
+        found = [(b" ".join(words[x[x != END]]), np.count_nonzero(x), n) for x, n in frequent_phrases(phrases[likely], counts[likely], least)]
         return pd.DataFrame([(None, 0, single), *found], columns=["phrase", "words", "n"]).assign(lang=rows["lang"].iloc[0])[["lang", "phrase", "words", "n"]]
 
     sent = texts.mapInPandas(send, "lang string, bin int, words binary, phrases binary, counts binary")

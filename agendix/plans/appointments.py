@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agendix.functions.json import get_string, is_string
+from agendix.operators.graph import kept
+from agendix.operators.replay import replay_requests
 from agendix.operators.shape import conform
 from agendix.plans.scheduling import CLOSING_HOUR, OPENING_HOUR
 from agendix.sources.requests import requests_for
@@ -66,7 +68,8 @@ def slot_guards(citas: DataFrame, ids: DataFrame) -> DataFrame:
                     ((h < OPENING_HOUR) | (h >= CLOSING_HOUR)).alias("__hours"))
 
 
-def decide_transitions(solicitudes: DataFrame, citas: DataFrame) -> DataFrame:
+def read_transitions(solicitudes: DataFrame) -> DataFrame:
+    """State change requests with their action, the reason given, and what is wrong with the request itself (``__static``)."""
     req = requests_for(solicitudes, *ACTIONS).withColumns({
         "cita_id": F.col("recurso_id"), "accion": _map(ACTIONS, F.col("plantilla"))})
     b = F.col("body")
@@ -77,9 +80,13 @@ def decide_transitions(solicitudes: DataFrame, citas: DataFrame) -> DataFrame:
                | ((a == "finalizar") & ~F.coalesce(rol.isin("admin", "empleado"), F.lit(False)))
                | ((a == "cancelar") & rol.isNull()))
     motivo_missing = (a == "cancelar") & (F.coalesce(reason_text, F.lit("")) == "")
+    return req.withColumns({"__static": F.when(permiso, "permiso").when(motivo_missing, "motivo"), "__motivo_txt": reason_text})
+
+
+def decide_transitions(solicitudes: DataFrame, citas: DataFrame) -> DataFrame:
+    req, a = read_transitions(solicitudes), F.col("accion")
     req = req.join(slot_guards(citas, req.select("cita_id")), "cita_id", "left")
-    static = F.when(permiso, "permiso").when(motivo_missing, "motivo").when(F.col("__s0").isNull(), "no_existe")
-    req = req.withColumns({"__static": static, "__motivo_txt": reason_text})
+    req = req.withColumn("__static", F.coalesce("__static", F.when(F.col("__s0").isNull(), "no_existe")))
     clean = F.col("__static").isNull() & ~F.col("__conflict") & ~F.col("__hours")
     # Round 1: the first request valid from the starting state.
     first = req.filter(clean & valid_from(a, F.col("__s0"))).groupBy("cita_id").agg(
@@ -160,15 +167,9 @@ def cancel_with_notice(spark: SparkSession, root: str, out: str | None = None) -
 EDITABLE_STATES = ["pendiente", "confirmada", "cancelada", "rechazada", "atendida"]
 
 
-def decide_edits(solicitudes: DataFrame, citas: DataFrame, servicios: DataFrame) -> DataFrame:
-    """Decisions on admin edits applied in seq order.
-
-    Whether an edit conflicts depends on where other appointments stand at that moment, which
-    earlier accepted edits may have changed. An edit is decided in the first round in which every
-    earlier edit of every appointment that could stand in its target slot (initially there, or
-    sent there by some edit) is decided; each round is a few joins and aggregates, and rounds
-    cut lineage with ``checkpoint()``.
-    """
+def read_edits(solicitudes: DataFrame, servicios: DataFrame) -> DataFrame:
+    """Edit requests with their new values (``n_...``), what is wrong with the request itself (``__static``), whether the service
+    exists and whether the new time is outside opening hours."""
     from agendix.functions.json import get_long, is_integer, wrong_type
     from agendix.plans.requests import RFC3339, wall_clock
     b = F.col("body")
@@ -183,74 +184,30 @@ def decide_edits(solicitudes: DataFrame, citas: DataFrame, servicios: DataFrame)
         "__bad": bad, "n_estado": estado, "__sid": sid, "n_empleado": get_long(b, "empleado_id"),
         "n_fecha": F.when(fh.isNull(), F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")).otherwise(wall_clock(fh)),
     }).join(svc, "__sid", "left")
-    exists = citas.select(F.col("id").alias("cita_id"), F.lit(True).alias("__exists"))
-    req = req.join(exists, "cita_id", "left")
     static = F.when(~F.coalesce(F.col("rol") == "admin", F.lit(False)), "permiso").when(F.col("__bad"), "cuerpo") \
-        .when(~F.col("n_estado").isin(EDITABLE_STATES), "estado").when(F.col("__svc_ok").isNull(), "servicio")
+        .when(~F.col("n_estado").isin(EDITABLE_STATES), "estado")
     h = F.hour("n_fecha")
-    req = req.withColumns({"__static": static, "__hours": (h < OPENING_HOUR) | (h >= CLOSING_HOUR),
-                           "n_live": ~F.col("n_estado").isin("cancelada", "rechazada")})
-    cand = req.filter(F.col("__static").isNull() & F.col("__exists").isNotNull())
-    # Positions an appointment may take: where it starts, and where each of its edits sends it.
-    start = citas.filter(F.col("empleado_id").isNotNull()).select(
-        F.col("id").alias("r"), F.col("empleado_id").alias("s_emp"), F.col("fecha_hora").alias("s_ts"))
-    sent = cand.filter(F.col("n_empleado").isNotNull()).select(
-        F.col("cita_id").alias("r"), F.col("n_empleado").alias("s_emp"), F.col("n_fecha").alias("s_ts"))
-    targets = cand.filter(F.col("n_empleado").isNotNull()).select(
-        F.col("seq").alias("e"), F.col("cita_id").alias("x"), F.col("n_empleado").alias("s_emp"),
-        F.col("n_fecha").alias("s_ts"))
-    # Only appointments starting in a targeted slot matter; filter them before de-duplicating.
-    target_slots = targets.select("s_emp", "s_ts").distinct()
-    index = start.join(target_slots, ["s_emp", "s_ts"], "left_semi").unionByName(sent).distinct()
-    pairs = targets.join(index, ["s_emp", "s_ts"]).filter(F.col("r") != F.col("x"))
-    initial = citas.select(F.col("id").alias("r"), F.struct(
-        F.col("empleado_id").alias("emp"), F.col("fecha_hora").alias("ts"),
-        (~F.col("estado").isin("cancelada", "rechazada")).alias("live")).alias("p0"))
-    pairs = pairs.join(initial, "r", "left")
-    row_edits = cand.select(F.col("cita_id").alias("r"), F.col("seq").alias("f"), F.struct(
-        F.col("n_empleado").alias("emp"), F.col("n_fecha").alias("ts"), F.col("n_live").alias("live")).alias("pf"))
-    # Edits whose row's earlier edits matter, paired with those edits (each appointment has few).
-    history = pairs.join(row_edits, "r").filter(F.col("f") < F.col("e")).select("e", "r", "f", "pf")
-    status = cand.select(F.col("seq").alias("e"), F.when(F.col("n_empleado").isNull(), F.when(
-        F.col("__hours"), "R").otherwise("A")).otherwise("U").alias("st"),
-        F.lit(None).cast("string").alias("why"))
-    spark = solicitudes.sparkSession
-    can_checkpoint = bool(spark.sparkContext.getCheckpointDir())
-    status = status.checkpoint() if can_checkpoint else status.cache()
-    hours = cand.select(F.col("seq").alias("e"), "__hours")
-    while status.filter(F.col("st") == "U").limit(1).count():  # each round decides the earliest open edit at least
-        st_f = status.select(F.col("e").alias("f"), F.col("st").alias("fst"))
-        h = history.join(st_f, "f")
-        per_pair = h.groupBy("e", "r").agg(
-            F.count_if(F.col("fst") == "U").alias("__open"),
-            F.max_by(F.col("pf"), F.when(F.col("fst") == "A", F.col("f"))).alias("__pos"))
-        p = pairs.join(per_pair, ["e", "r"], "left").withColumn("__at", F.coalesce(F.col("__pos"), F.col("p0")))
-        occupied = (F.col("__at.emp") == F.col("s_emp")) & (F.col("__at.ts") == F.col("s_ts")) & F.col("__at.live")
-        per_edit = p.groupBy("e").agg(F.max(F.coalesce(F.col("__open"), F.lit(0))).alias("__blocked"),
-                                      F.max(F.coalesce(occupied, F.lit(False))).alias("__conflict"))
-        nxt = status.join(per_edit, "e", "left").join(hours, "e")
-        ready = (F.col("st") == "U") & (F.coalesce(F.col("__blocked"), F.lit(0)) == 0)
-        conflict = F.coalesce(F.col("__conflict"), F.lit(False))
-        nxt = nxt.select("e",
-                         F.when(ready, F.when(conflict | F.col("__hours"), "R").otherwise("A")).otherwise(F.col("st"))
-                         .alias("st"),
-                         F.when(ready & conflict, "conflicto").otherwise(F.col("why")).alias("why"))
-        status = nxt.checkpoint() if can_checkpoint else nxt.cache()
-    req = req.join(status.select(F.col("e").alias("seq"), "st", "why"), "seq", "left")
-    motivo = F.coalesce(F.col("__static"), F.when(F.col("st") == "R", F.coalesce(F.col("why"), F.lit("horario"))))
-    return req.withColumn("motivo", motivo).withColumn("aceptada", F.col("motivo").isNull())
+    return req.withColumns({"__static": static, "__hours": (h < OPENING_HOUR) | (h >= CLOSING_HOUR)})
+
+
+def edit_requests(solicitudes: DataFrame, servicios: DataFrame) -> DataFrame:
+    """Edit requests in the form that the replay of appointments takes."""
+    return read_edits(solicitudes, servicios).select(
+        "seq", "recibido_en", "plantilla", "cita_id", F.lit("editar").alias("tipo"), F.col("__static").alias("previo"), F.col("__sid").alias("n_servicio"),
+        "n_empleado", "n_fecha", "n_estado", F.col("__hours").alias("n_fuera"), F.col("__svc_ok").isNull().alias("sin_servicio"))
 
 
 def edit_appointments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Apply admin edits of service, time, state and employee in seq order under the schedule rule."""
     t = Tables(spark, root)
-    decided = decide_edits(t.solicitudes, t.citas, t.servicios)
+    nothing = t.factura.select(F.col("idCita").alias("cita_id")).limit(0)
+    decided = replay_requests(kept(edit_requests(t.solicitudes, t.servicios)), t.citas, nothing).withColumn("aceptada", F.col("motivo").isNull())
     result = conform(decided, "seq BIGINT, cita_id BIGINT, aceptada BOOLEAN, motivo STRING")
     store = SnapshotStore.for_job(spark, root, out)
     if store is None:
         return result
-    acc = decided.filter(F.col("aceptada") & F.col("__exists").isNotNull()).groupBy(F.col("cita_id").alias("id")).agg(
-        F.max_by(F.struct(F.col("__sid").alias("servicio_id"), F.col("n_fecha").alias("fecha_hora"),
+    acc = decided.filter(F.col("aceptada") & F.col("estado_resultante").isNotNull()).groupBy(F.col("cita_id").alias("id")).agg(
+        F.max_by(F.struct(F.col("n_servicio").alias("servicio_id"), F.col("n_fecha").alias("fecha_hora"),
                           F.col("n_estado").alias("estado"), F.col("n_empleado").alias("empleado_id"),
                           F.col("recibido_en").alias("actualizado_en")), F.col("seq")).alias("w"))
     new = t.citas.join(acc, "id", "inner")

@@ -161,10 +161,10 @@ def edits(root: str) -> dict[int, tuple]:
             when = wall_clock(fh) if fh is not None else dt.datetime(1, 1, 1)
             if est not in ("pendiente", "confirmada", "cancelada", "rechazada", "atendida"):
                 why = "estado"
-            elif sid == 0 or sid not in servicios:
-                why = "servicio"
             elif cid in pos:
-                if emp is not None and any(k != cid and p[0] == emp and p[1] == when
+                if sid == 0 or sid not in servicios:
+                    why = "servicio"
+                elif emp is not None and any(k != cid and p[0] == emp and p[1] == when
                                            and p[2] not in ("cancelada", "rechazada") for k, p in pos.items()):
                     why = "conflicto"
                 elif when.hour < 8 or when.hour >= 18:

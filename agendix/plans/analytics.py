@@ -5,11 +5,12 @@ and a weekly demand forecast per service.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from agendix.functions import digits_only
-from agendix.operators.graph import components
+from agendix.functions.dates import ts_literal
+from agendix.operators.graph import components, kept
 from agendix.operators.shape import conform, scalar
 from agendix.plans.billing import recompute_totals
 from agendix.plans.scheduling import client_key
@@ -188,3 +189,43 @@ def service_demand_forecast(spark: SparkSession, root: str, horizon: int = 4, hi
                       .cast("timestamp_ntz").cast("date").alias("semana"),
                       F.col("h").alias("semanas_adelante"), F.round(pred, 2).alias("citas_previstas"))
     return conform(df, "servicio_id BIGINT, semana DATE, semanas_adelante INT, citas_previstas DOUBLE")
+
+
+def sold_together(spark: SparkSession, root: str, block: int = 500) -> DataFrame:
+    """For every two items on a common invoice: on how many invoices they meet, and how much more often than chance.
+
+    Pairs form between blocks of at most about ``block`` items of an invoice, so that the many pairs of a large invoice are shared between tasks.
+    """
+    t = Tables(spark, root)
+    item = F.coalesce(F.concat(F.lit("p:"), F.col("idProducto")), F.concat(F.lit("s:"), F.col("idServicio")))
+    baskets = kept(t.detallefactura.select("idFact", item.alias("item")).filter("item is not null").distinct())
+    sizes = baskets.groupBy("idFact").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"), F.count("*").alias("items")).filter("items > 1")
+    placed = baskets.join(sizes, "idFact").withColumn("own", F.pmod(F.xxhash64("item"), F.col("blocks")).cast("int")) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    placed = placed.select("idFact", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "item")
+    a, b = (placed.select("idFact", "low", "high", F.col("own").alias(f"own_{x}"), F.col("item").alias(f"item_{x}")) for x in "ab")
+    # Items of one block meet where both blocks are theirs, items of two blocks where these two are.
+    met = a.join(b, ["idFact", "low", "high"]).filter((F.col("item_a") < F.col("item_b")) & ((F.col("own_a") == F.col("own_b")) == (F.col("low") == F.col("high"))))
+    pairs = met.groupBy("item_a", "item_b").agg(F.count("*").alias("facturas"))
+    single = baskets.groupBy("item").agg(F.count("*").alias("n"))
+    for x in "ab":
+        pairs = pairs.join(single.select(F.col("item").alias(f"item_{x}"), F.col("n").alias(f"facturas_{x}")), f"item_{x}")
+    invoices = baskets.select("idFact").distinct().count()
+    lift = F.col("facturas") * F.lit(float(invoices)) / (F.col("facturas_a") * F.col("facturas_b"))
+    return conform(pairs.withColumn("elevacion", lift), "item_a STRING, item_b STRING, facturas BIGINT, facturas_a BIGINT, facturas_b BIGINT, elevacion DOUBLE")
+
+
+def client_return_rhythm(spark: SparkSession, root: str, as_of: str = "2025-07-01 00:00:00") -> DataFrame:
+    """Each client's median gap between visit days, and how overdue the next visit is.
+
+    Visits are first reduced to distinct days, so even the most frequent client has no more rows than the calendar has days.
+    """
+    t = Tables(spark, root)
+    days = t.citas.filter(F.col("usuario_id").isNotNull() & (F.col("estado") == "finalizada") & (F.col("fecha_hora") < ts_literal(as_of))) \
+        .select("usuario_id", F.to_date("fecha_hora").alias("dia")).distinct()
+    gap = F.datediff("dia", F.lag("dia").over(Window.partitionBy("usuario_id").orderBy("dia")))
+    rows = days.withColumn("gap", gap).groupBy("usuario_id").agg(
+        F.count("*").alias("dias_visita"), F.median("gap").alias("intervalo_mediano"), F.max("dia").alias("ultima_visita")).filter("dias_visita > 1")
+    away = F.datediff(F.to_date(ts_literal(as_of)), "ultima_visita")
+    return conform(rows.withColumn("dias_ausente", away).withColumn("atraso", away - F.col("intervalo_mediano")),
+                   "usuario_id BIGINT, dias_visita BIGINT, intervalo_mediano DOUBLE, ultima_visita DATE, dias_ausente INT, atraso DOUBLE")

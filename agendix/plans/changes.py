@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from agendix.functions import fold_key, half_up, text_or_empty
 from agendix.functions.dates import ts_literal
 from agendix.operators.changes import change_key, dedupe_feed, merge_feed
+from agendix.operators.ordering import global_position
 from agendix.operators.scan import last_value
 from agendix.operators.shape import conform, max_key
 from agendix.schemas import TABLES
@@ -225,6 +226,20 @@ def service_change_log(spark: SparkSession, root: str, out: str | None = None) -
     return conform(publish_log(spark, root, out, "historial_servicios", rows, "tipo"), SERVICE_LOG_COLUMNS)
 
 
+def user_audit_log(spark: SparkSession, root: str) -> DataFrame:
+    """The user audit trail, newest first, each row with its position."""
+    rows = derive_audit(dedupe_feed(Tables(spark, root).cambios_usuarios))
+    newest = [(-F.unix_micros(F.col("fecha_modificacion").cast("timestamp"))).alias("t"), (-F.col("seq")).alias("s"), F.col("campo_modificado")]
+    return conform(global_position(rows, newest, "posicion"), "posicion BIGINT, " + AUDIT_COLUMNS)
+
+
+def service_price_log(spark: SparkSession, root: str) -> DataFrame:
+    """The service price changes, newest first, each with its position."""
+    rows = derive_service_log(dedupe_feed(Tables(spark, root).cambios_servicios)).filter(F.col("tipo") == "precio")
+    newest = [(-F.unix_micros(F.col("fecha_cambio").cast("timestamp"))).alias("t"), (-F.col("seq")).alias("s")]
+    return conform(global_position(rows, newest, "posicion"), "posicion BIGINT, " + PRICE_HISTORY_COLUMNS)
+
+
 ALERT_COLUMNS = (
     "alerta_id BIGINT, producto_id BIGINT, abierta_seq BIGINT, producto_nombre STRING, cantidad_actual INT, "
     "fecha_alerta TIMESTAMP_NTZ, estado STRING"

@@ -11,7 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agendix.functions import digits_only
+from agendix.functions.dates import ts_literal
+from agendix.operators.graph import kept
+from agendix.operators.ordering import global_position, sum_before
 from agendix.operators.shape import conform
+from agendix.sources.output import new_folder, write_tables
 from agendix.sources.tables import Tables
 
 OPENING_HOUR = 8  # first bookable hour
@@ -118,3 +122,50 @@ def employee_workload(spark: SparkSession, root: str) -> DataFrame:
     df = agg.join(names, "empleado_id", "left")
     return conform(df, "empleado_id BIGINT, mes STRING, empleado_nombre STRING, asignadas BIGINT, finalizadas BIGINT, "
                        "perdidas BIGINT, clientes BIGINT, valor_finalizado DECIMAL(20,2)")
+
+
+def stretch(rows: DataFrame, column: str, parts: int = 1000) -> int:
+    """Width that cuts the range of a whole-number column into about ``parts`` stretches."""
+    low, high = rows.agg(F.min(column), F.max(column)).first()
+    return max(1, ((high or 0) - (low or 0)) // parts)
+
+
+def match_free_staff(citas: DataFrame, employees: DataFrame, as_of: str) -> DataFrame:
+    """Upcoming appointments without an employee, each with a free one while there are any.
+
+    At each time the appointments in the order of their ids get the free employees in the order of their numbers. The k-th free number is
+    k plus the busy numbers before it; a busy number with f free ones below it comes before the k-th free one just when f <= k. So all ranks
+    are counts of earlier rows, and neither free employees nor pairs are ever listed. The numbers start at another employee for each time,
+    which shares the work out.
+    """
+    hour = F.hour("fecha_hora")
+    waiting = kept(citas.filter(F.col("empleado_id").isNull() & F.col("estado").isin("pendiente", "confirmada") & (F.col("fecha_hora") >= ts_literal(as_of)))
+                   .select("id", "fecha_hora", (hour.between(OPENING_HOUR, CLOSING_HOUR - 1)).alias("open")))
+    staff = kept(global_position(employees.select("empleado_id").distinct(), [F.col("empleado_id")], "number").select("empleado_id", (F.col("number") - 1).alias("number")))
+    size = staff.count()
+    first = F.xxhash64("fecha_hora")
+    turned = lambda number: F.pmod(number, F.lit(max(1, size)))
+    ranked = sum_before(waiting.filter("open").withColumn("one", F.lit(1)), "fecha_hora", "id", "one", "rank", stretch(waiting, "id"))
+    busy = citas.filter(live() & F.col("empleado_id").isNotNull()).select("fecha_hora", "empleado_id") \
+        .join(waiting.filter("open").select("fecha_hora").distinct(), "fecha_hora", "left_semi").distinct().join(staff, "empleado_id") \
+        .select("fecha_hora", turned(F.col("number") - turned(first)).alias("number"), F.lit(1).alias("one"))
+    busy = sum_before(busy, "fecha_hora", "number", "one", "below", 1 + size // 1000)
+    both = busy.select("fecha_hora", (2 * (F.col("number") - F.col("below"))).alias("at"), "one").unionByName(
+        ranked.select("fecha_hora", (2 * F.col("rank") + 1).alias("at"), F.lit(0).alias("one"), "id", "rank"), allowMissingColumns=True)
+    chosen = sum_before(both, "fecha_hora", "at", "one", "busy", 2 + size // 500).filter("id is not null").withColumn("free", F.col("rank") + F.col("busy"))
+    chosen = chosen.filter(F.col("free") < size).select("id", turned(F.col("free") + turned(first)).alias("number"))
+    found = chosen.join(staff, "number").select("id", "empleado_id")
+    return waiting.join(found, "id", "left").select("id", "fecha_hora", F.col("empleado_id").isNotNull().alias("asignada"), "empleado_id")
+
+
+def assign_free_staff(spark: SparkSession, root: str, as_of: str = "2025-07-01 00:00:00", out: str | None = None) -> DataFrame:
+    """Give upcoming appointments without an employee one who is free then, leaving as few as possible without.
+
+    The appointments with the new employees are written to the new folder ``out`` beside the result.
+    """
+    t = Tables(spark, root)
+    employees = t.usuarios.filter(F.col("rol") == "empleado").select(F.col("id").alias("empleado_id"))
+    result = kept(conform(match_free_staff(t.citas, employees, as_of), "id BIGINT, fecha_hora TIMESTAMP_NTZ, asignada BOOLEAN, empleado_id BIGINT"))
+    new = result.filter("asignada").select("id", F.col("empleado_id").alias("__new"))
+    citas = t.citas.join(new, "id", "left").withColumn("empleado_id", F.coalesce("empleado_id", "__new")).select(*t.citas.columns)
+    return write_tables(spark, out or new_folder(spark, "staff"), {"resultado": result, "citas": citas})["resultado"]

@@ -58,14 +58,14 @@ def written_block(part: int, block: int, unnamed: int, doc_ids: list[int], ids:
 
 
 @lru_cache(maxsize=1)
-def word_ids(tokenizer: str) -> Remembered:
-    """The ids of words as bytes, remembered over the tasks of a worker process, up to a number of words that takes little memory.
+def word_ids(tokenizer: str, kind: str) -> Remembered:
+    """The ids of words as bytes of the array type ``kind``, remembered over the tasks of a worker process, up to a number of words that takes little memory.
 
     The vocabulary ignores case and splits off signs. So a word of plain letters with signs around it is put together from its parts,
     and its letters go to the vocabulary's merges at once, without the general preparation of texts.
     """
     whole = Tokenizer.from_str(tokenizer)
-    as_bytes = lambda ids: array("I", ids).tobytes()
+    as_bytes = lambda ids: array(kind, ids).tobytes()
     merge = whole.model.tokenize
     other = Remembered(lambda part: as_bytes(whole.encode(part, add_special_tokens=False).ids), limit=50_000)
     spelled = {ord(x): "".join(piece for piece, _ in whole.pre_tokenizer.pre_tokenize_str(x)) for x in LETTERS}
@@ -73,15 +73,19 @@ def word_ids(tokenizer: str) -> Remembered:
     def put_together(word: str) -> bytes:
         core = word.strip(punctuation)
         letters = core.lower()
-        if not letters or "'" in word or not LETTERS.issuperset(letters):
+        if not (letters.isascii() and letters.isalpha()):
+            if not letters or not LETTERS.issuperset(letters):
+                return other[word]
+            letters = letters.translate(spelled)
+        if "'" in word:
             return other[word]
-        ids = as_bytes([token.id for token in merge(letters if letters.isascii() else letters.translate(spelled))])
+        ids = as_bytes([token.id for token in merge(letters)])
         if core == word:
             return ids
         before, _, after = word.partition(core)
         return (other[before] if before else b"") + ids + (other[after] if after else b"")
 
-    return Remembered(put_together, limit=500_000)
+    return Remembered(put_together, limit=400_000)
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: int, key: str = "doc_id", rows_per_part: int = 8000) -> None:
@@ -95,11 +99,11 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
         model = spark.sparkContext.broadcast(file.read())
 
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = word_ids(model.value)
-        last = np.array([end_id], "<u4").tobytes()
+        words = word_ids(model.value, kind)
+        last = array(kind, [end_id]).tobytes()
         for batch in (some.iloc[at:at + DOCS_AT_ONCE] for some in batches for at in range(0, len(some), DOCS_AT_ONCE)):
             ids = [b"".join(map(words.__getitem__, text.replace("\n", " ").split(" "))) + last for text in batch["text"]]
-            yield batch.drop(columns="text").assign(ids=[np.frombuffer(x, "<u4").astype("<u2").tobytes() if narrow else x for x in ids])
+            yield batch.drop(columns="text").assign(ids=ids)
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part, block, unnamed, doc_ids, ids, size = None, 0, 0, [], [], 0
@@ -111,12 +115,12 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
                 part = now
                 unnamed += not named
                 doc_ids.append(doc_id)
-                ids.append(np.frombuffer(own, "<u2").astype("<u4").tobytes() if narrow else own)
+                ids.append(np.frombuffer(own, kind).astype("<u4").tobytes())
                 size += len(ids[-1]) // 4
         if doc_ids:
             yield pd.DataFrame([written_block(part, block, unnamed, doc_ids, ids)])
 
-    narrow = max(end_id, Tokenizer.from_str(model.value).get_vocab_size()) <= 0xFFFF  # two bytes an id are enough between the tasks
+    kind = "H" if max(end_id, Tokenizer.from_str(model.value).get_vocab_size()) <= 0xFFFF else "I"  # two or four bytes an id between the tasks
     texts = docs.select(range_number(F.col(key), ends).alias("part"), F.col(key).isNotNull().alias("named"), F.coalesce(F.col(key).cast("bigint"), F.lit(0)).alias(key),
                         F.coalesce("text", F.lit("")).alias("text"))
     ids = texts.mapInPandas(encoded, f"part int, named boolean, `{key}` long, ids binary")

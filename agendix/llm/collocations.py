@@ -59,7 +59,8 @@ def routed(text: bytes, longest: int, bins: int) -> Iterator[dict]:
     for number in np.flatnonzero(np.diff(edges)):
         own = order[edges[number]:edges[number + 1]]
         used, codes = np.unique(np.append(phrases[own].T, END), return_inverse=True)
-        yield {"bin": number, "words": b" ".join(words[used]), "phrases": codes[:-1].astype("<i4").tobytes(), "counts": counts[own].astype("<i4").tobytes()}
+        width = "<u2" if len(used) <= 1 << 16 else "<u4"
+        yield {"bin": number, "words": b" ".join(words[used]), "phrases": codes[:-1].astype(width).tobytes(), "counts": counts[own].astype("<i4").tobytes()}
 
 
 def possibly_frequent(phrases: np.ndarray, counts: np.ndarray, least: int) -> np.ndarray:
@@ -101,9 +102,10 @@ def phrase_counts(docs: DataFrame, longest: int, least: int, lang: str, text: st
 
     def count(rows: pd.DataFrame) -> pd.DataFrame:
         own = [x.split(b" ") for x in rows["words"]]
+        stored = [np.frombuffer(x, "<u2" if len(used) <= 1 << 16 else "<u4").reshape(longest, -1).T for x, used in zip(rows["phrases"], own, strict=True)]
         codes, words = pd.factorize(np.array([b".", *(word for some in own for word in some)], object))
         first = np.cumsum([1, *map(len, own)])
-        phrases = np.concatenate([codes[np.frombuffer(x, "<i4").reshape(longest, -1).T + at] for x, at in zip(rows["phrases"], first, strict=False)])
+        phrases = np.concatenate([codes[x.astype(np.int64) + at] for x, at in zip(stored, first, strict=False)])
         counts = np.frombuffer(b"".join(rows["counts"]), "<i4").astype(np.int64)
         single = counts[phrases[:, 1:].sum(axis=1) == END].sum()
         likely = possibly_frequent(phrases, counts, least)

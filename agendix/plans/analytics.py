@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from agendix.functions import digits_only
 from agendix.functions.dates import ts_literal
 from agendix.operators.graph import components, kept
+from agendix.operators.ordering import sum_before
 from agendix.operators.shape import conform, scalar
 from agendix.plans.billing import recompute_totals
 from agendix.plans.scheduling import client_key
@@ -97,10 +98,9 @@ def booking_features(citas: DataFrame) -> DataFrame:
     """Features known when a booking is made: service, guest or not, employee assigned or not,
     slot hour and weekday, lead time, and how many earlier bookings the client had made.
 
-    The client's earlier-booking count is a running count in creado_en order, computed with the
-    range-partitioned scan, so very frequent clients do not concentrate in one task.
+    A client's earlier bookings are those with an earlier creado_en. They are counted by stretches of time, so very frequent
+    clients do not concentrate in one task. Bookings without a creado_en count for nobody and have none before them.
     """
-    from agendix.operators.scan import running_sum
     c = citas.select("id", "usuario_id", "empleado_id", "servicio_id", "fecha_hora", "creado_en", "estado")
     lead = (F.unix_micros(F.col("fecha_hora").cast("timestamp")) - F.unix_micros(F.col("creado_en").cast("timestamp"))) \
         / F.lit(86_400_000_000.0)
@@ -111,11 +111,12 @@ def booking_features(citas: DataFrame) -> DataFrame:
         "hour": F.hour("fecha_hora").cast("double"),
         "dow": F.dayofweek("fecha_hora").cast("double"),
         "lead_days": F.coalesce(lead, F.lit(0.0)),
-        "__one": F.lit(1),
+        "__one": F.col("creado_en").isNotNull().cast("int"),
         "__ck": F.coalesce(F.col("usuario_id"), -F.col("id")),
+        "__made": F.coalesce(F.unix_micros(F.col("creado_en").cast("timestamp")), F.lit(-1 << 62)),
     })
-    c = running_sum(c, "__ck", [F.coalesce(F.col("creado_en"), F.col("fecha_hora")), F.col("id")], "__one", "__n")
-    return c.withColumn("prior_bookings", F.log1p((F.col("__n") - 1).cast("double"))).drop("__one", "__n", "__ck")
+    c = sum_before(c, "__ck", "__made", "__one", "__n", width=90 * 86_400 * 1_000_000)
+    return c.withColumn("prior_bookings", F.log1p(F.col("__n").cast("double"))).drop("__one", "__n", "__ck", "__made")
 
 
 def cancellation_risk_model(spark: SparkSession, root: str, seed: int = 7, out: str | None = None) -> DataFrame:
@@ -136,8 +137,9 @@ def cancellation_risk_model(spark: SparkSession, root: str, seed: int = 7, out:
     asm = VectorAssembler(inputCols=["svc_vec", "guest", "has_emp", "hour", "dow", "lead_days", "prior_bookings"],
                           outputCol="features")
     gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=20, maxDepth=5, seed=seed)
-    model = Pipeline(stages=[enc, asm, gbt]).fit(
-        train.repartition(64, "id").sortWithinPartitions("id"))  # the same rows in the same places give the same trees
+    # The same rows in the same places give the same trees; their number alone decides on how many places there are.
+    places = 8 + train.count() // 100_000
+    model = Pipeline(stages=[enc, asm, gbt]).fit(train.repartition(places, "id").sortWithinPartitions("id"))
     from pyspark.ml.functions import vector_to_array
     scored = model.transform(score).select("id", vector_to_array("probability")[1].alias("probabilidad"))
     scored = conform(scored, "id BIGINT, probabilidad DOUBLE")

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agendix.functions import half_up, tax_13
+from agendix.functions import tax_13
 from agendix.functions.json import get_decimal, get_long, get_string, is_integer, is_string, wrong_type
+from agendix.functions.money import try_half_up
 from agendix.operators.ordering import global_position
 from agendix.operators.scan import running_sum
 from agendix.operators.shape import conform, max_key, scalar
@@ -34,13 +35,15 @@ def _invoice_requests(t: Tables, staff_only: bool) -> DataFrame:
     permiso = ~F.coalesce(F.col("rol").isin("admin", "empleado"), F.lit(False)) if staff_only else F.lit(False)
     pre = F.when(permiso, "permiso").when(F.col("servicio_id").isNull(), "no_finalizada") \
         .when(F.col("__billed").isNotNull(), "ya_facturada")
-    if not staff_only:  # these requests name their own tax
-        tax = get_decimal(F.col("body"), "impuestos")
-        pre = pre.when(tax.isNotNull() & (F.col("__precio") + tax).try_cast("decimal(10,2)").isNull(), "cuerpo")
-    req = req.withColumn("__pre", pre)
-    first = req.filter(F.col("__pre").isNull()).groupBy("cita_id").agg(F.min("seq").alias("__first"))
+    too_large = F.lit(False)
+    if not staff_only:  # these requests name their own tax, which must fit its column, and so must the total where the price is known
+        tax = F.coalesce(get_decimal(F.col("body"), "impuestos"), F.lit(0))
+        total = F.col("__precio") + try_half_up(tax)
+        too_large = try_half_up(tax).isNull() | (F.col("__precio").isNotNull() & total.try_cast("decimal(10,2)").isNull())
+    req = req.withColumns({"__pre": pre, "__large": too_large})
+    first = req.filter(F.col("__pre").isNull() & ~F.col("__large")).groupBy("cita_id").agg(F.min("seq").alias("__first"))
     req = req.join(first, "cita_id", "left")
-    motivo = F.coalesce(F.col("__pre"), F.when(F.col("seq") != F.col("__first"), F.lit("ya_facturada")))
+    motivo = F.coalesce(F.col("__pre"), F.when(F.col("seq") > F.col("__first"), "ya_facturada").when(F.col("__large"), "cuerpo"))
     return req.withColumn("motivo", motivo).withColumn("aceptada", F.col("motivo").isNull())
 
 
@@ -111,7 +114,7 @@ def number_invoices(spark: SparkSession, root: str, next_seq: int | None = None,
     req = _invoice_requests(t, staff_only=False)
     b = F.col("body")
     ok = F.col("aceptada")
-    tax = half_up(F.coalesce(get_decimal(b, "impuestos"), F.lit(0)))
+    tax = try_half_up(F.coalesce(get_decimal(b, "impuestos"), F.lit(0)))
     start = scalar(next_invoice_number(t.factura), 1) if next_seq is None else next_seq
     acc = global_position(req.filter(ok).select("seq"), [F.col("seq")], "__n")
     req = req.join(acc, "seq", "left").withColumn("__next", F.lit(start).cast("bigint"))

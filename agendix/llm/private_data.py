@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import sha256
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -76,28 +78,28 @@ def without_spans(text: str, spans: list[tuple[int, int]]) -> str:
 
 
 def possible_identifiers(text: str, known: list[tuple[str, int, int]]) -> Iterator[tuple[int, int]]:
-    """Spans outside the known ones that may be identifiers of another form: written-out addresses, and strings with 4 to 64 digits."""
+    """Spans outside the known ones that may be identifiers of another form: written-out addresses, and strings with at least 4 digits."""
     text = without_spans(text, [span[1:] for span in known])
     addresses, free = [], 0
     for m in SPELLED_AT.finditer(text):
-        before = text[max(free, m.start() - 64):m.start()]
-        start = m.start() - len(before) + len(before.rstrip(LOCAL_PART))
+        start = free + len(text[free:m.start()].rstrip(LOCAL_PART))
         if start < m.start():
-            addresses.append((start, free := m.end(1)))
+            addresses.append((start, m.end(1)))
+        free = m.end(1) if start < m.start() else m.start()
     yield from addresses
     text = without_spans(text, addresses)
     for m in NUMBERED.finditer(text) if re.search("[0-9]", text) else ():
-        if 4 <= len(digits(m[0])) <= 64:
+        if len(digits(m[0])) >= 4:
             # A bracket around the whole string is not part of it; one that opens inside is closed.
             string = m[0] if re.search(r"[)\]}]", m[0]) else m[0].lstrip("([{")
             is_open = len(re.findall(r"[(\[{]", string)) > len(re.findall(r"[)\]}]", string))
             yield m.end() - len(string), m.end() + (is_open and text[m.end():m.end() + 1] in (")", "]", "}"))
 
 
-def contexts(text: str, start: int, stop: int) -> list[str]:
+def contexts(text: str, backwards: str, start: int, stop: int) -> list[str]:
     """The word before a string and the two before it, and the same after it, each as a context of its own."""
-    before = NEIGHBOUR.findall(text[max(0, start - 60):start].lower())[-2:]
-    after = NEIGHBOUR.findall(text[stop:stop + 60].lower())[:2]
+    before = [m[0][::-1].lower() for m in islice(NEIGHBOUR.finditer(backwards, len(text) - start), 2)][::-1]
+    after = [m[0].lower() for m in islice(NEIGHBOUR.finditer(text, stop), 2)]
     return [f"{' '.join(before[-n:])} _" for n in range(1, len(before) + 1)] + [f"_ {' '.join(after[:n])}" for n in range(1, len(after) + 1)]
 
 
@@ -106,6 +108,11 @@ def form(string: str) -> str:
     return re.sub(r"(.)\1+", r"\1", re.sub("[0-9]", "0", re.sub("[A-Za-z]", "a", string)))
 
 
+def short(string: str) -> str:
+    """The string itself, or a digest that stands for a very long one."""
+    return string if len(string) <= 200 else sha256(string.encode("utf-8", "surrogatepass")).hexdigest()
+
+
 def examined(docs: DataFrame, key: str) -> DataFrame:
     """Each document's known spans, and all its strings that are or may be identifiers."""
     def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -114,8 +121,9 @@ def examined(docs: DataFrame, key: str) -> DataFrame:
             strings = []
             for text, known in zip(batch["text"], spans, strict=True):
                 unknown = [(None, a, b) for a, b in possible_identifiers(text, known)]
-                strings.append([{"contexts": contexts(text, a, b), "string": text[a:b][:200], "form": form(text[a:b][:200]), "kind": kind, "start": a, "stop": b}
-                                for kind, a, b in [*known, *unknown]])
+                backwards = text[::-1] if known or unknown else ""
+                strings.append([{"contexts": contexts(text, backwards, a, b), "string": short(text[a:b]), "form": short(form(text[a:b])), "kind": kind,
+                                 "start": a, "stop": b} for kind, a, b in [*known, *unknown]])
             yield pd.DataFrame({key: batch[key], "spans": [[{"kind": k, "start": a, "stop": b} for k, a, b in x] for x in spans], "strings": strings})
 
     kind = docs.schema[key].dataType.simpleString()

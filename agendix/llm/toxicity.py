@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -21,29 +22,33 @@ from agendix.llm.linear import FEATURE_BITS, fitted, labelled_sample, scored, si
 from agendix.llm.text import Remembered, materialised
 
 STEM = 5
-#: The first letters of every run of letters.
-STEMS = re.compile(rf"([^\W\d_]{{1,{STEM}}})[^\W\d_]*")
+LETTERS = re.compile(r"[^\W\d_]+")
 #: Runs in scripts that put no spaces between words: Thai to Burmese, Khmer, kana and Han.
 UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30fa\u30fc-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]+")
-#: Shares of lexicon words among all words from which a text counts as dense.
-DENSE = (0.004, 0.008)
+#: Shares of lexicon entries among all words and stems from which a text counts as dense.
+DENSE = (0.002, 0.004)
 #: The first voters are patterns, the others the words of the lexicon.
 PATTERNS = 6
 
 
-#: Stem: its hash. Endings and compounds count alike.
-STEM_CODES = Remembered(lambda stem: zlib.crc32(stem.encode()) >> (32 - FEATURE_BITS))
+def code(word: str) -> int:
+    """An even number that stands for the word; the next odd one stands for the word as a stem."""
+    return zlib.crc32(word.encode("utf-8", "surrogatepass")) >> (33 - FEATURE_BITS) << 1
+
+
+#: Word: its code, and that of its stem, which it shares with words of other endings.
+WORD_CODES = Remembered(lambda word: (code(word), code(word[:STEM]) + 1), limit=200_000)
 
 
 def word_codes(texts: list[str]) -> Iterator[np.ndarray]:
-    """For each text the codes of all its words: runs of letters, or pairs of neighbouring letters where a script has no spaces."""
+    """For each text the codes of all its words and their stems: runs of letters, or pairs of neighbouring letters where a script has no spaces."""
     for text in texts:
         text, pairs = text.lower(), []
         if not text.isascii() and (runs := UNSPACED.findall(text)):
             pairs = [run[i:i + 2] for run in runs for i in range(max(1, len(run) - 1))]
             text = UNSPACED.sub(" ", text)
-        words = STEMS.findall(text) + pairs
-        yield np.fromiter(map(STEM_CODES.__getitem__, words), np.int64, len(words))
+        words = LETTERS.findall(text) + pairs
+        yield np.fromiter(chain.from_iterable(map(WORD_CODES.__getitem__, words)), np.int64, 2 * len(words))
 
 
 def lexicon(rows: list[np.ndarray], labels: np.ndarray, least: int = 5) -> np.ndarray:
@@ -61,7 +66,7 @@ def lexicon(rows: list[np.ndarray], labels: np.ndarray, least: int = 5) -> np.nd
     chosen, texts = [], []
     owners = np.repeat(np.arange(len(toxic)), [len(own) for own in toxic])
     owners, ends = owners[np.argsort(np.concatenate([*toxic, np.zeros(0, np.int64)]), kind="stable")], np.cumsum(in_toxic)
-    for word in np.argsort(-gain, kind="stable"):
+    for word in np.lexsort((np.arange(len(gain)) % 2, -gain)):  # a stem only where it tells more than a word
         if gain[word] <= 0 or gain[word] < 0.05 * gain.max():
             break
         has = np.zeros(len(toxic), bool)

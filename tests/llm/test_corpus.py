@@ -190,8 +190,8 @@ def test_personal_data_of_unseen_forms(spark):
     texts = [f"please call +1 (555) 010-20{i} today" for i in range(10, 18)] + [f"so write to user{i}@mail.example soon" for i in range(8)]
     texts += [f"paid by card 411111111111{end} then" for end in ("1111", "1129", "1137", "1145", "1152", "1160")]
     texts += [f"the 10.0.0.{i} is one of {word} servers" for i, word in enumerate(("my", "our", "two", "old", "new", "big"))]
-    planted = {"phone": ["555-010-2030", "(555) 010 2031", "555 010 2032", "0555/010.2033"], "card": ["4111(1111)1111[1178]"],
-               "email": ["anna at mail dot example", "anna (at) mail (dot) example", "b.c[at]mail.example"]}
+    planted = {"phone": ["555-010-2030", "(555) 010 2031", "555 010 2032", "0555/010.2033", "5551" * 25], "card": ["4111(1111)1111[1178]"],
+               "email": ["anna at mail dot example", "anna (at) mail (dot) example", "b.c[at]mail.example", "name." * 16 + "x at mail dot example"]}
     around = {"phone": "please call {} today", "email": "so write to {}, soon", "card": "paid by card {}"}
     texts += [around[kind].format(x) for kind, strings in planted.items() for x in strings]
     texts += ["they sold 20190 of 4500 pieces", "we met at home in 2019"] + [f"the {n} people" for n in range(1000, 1040)]
@@ -244,6 +244,15 @@ def test_every_word_of_a_text_counts():
     assert not codes("12 -- _")
 
 
+def test_other_words_of_an_insults_stem_are_clean():
+    # The insult is in the toxic half of texts made up for the test.
+    texts = [" ".join([*random.Random(i).choices(WORDS, k=30), *["retarded"] * (i % 2)]) for i in range(60)]
+    lexicon = toxicity.lexicon(list(toxicity.word_codes(texts)), np.arange(60) % 2)
+    place = toxicity.places(lexicon)
+    voted = lambda text: toxicity.votes(next(toxicity.word_codes([text])), place).tolist()
+    assert voted("fire retardant") == voted("fire") != voted("a retarded idea")
+
+
 def test_range_numbers(spark):
     table = spark.range(1000).withColumn("id", F.col("id") * 7)
     ends = range_ends(table, "id", 100)

@@ -15,7 +15,7 @@ from agendix.operators.ordering import sum_before
 from agendix.operators.shape import conform, scalar
 from agendix.plans.billing import recompute_totals
 from agendix.plans.scheduling import client_key
-from agendix.sources.snapshots import SnapshotStore
+from agendix.sources.output import new_folder, write_tables
 from agendix.sources.tables import Tables
 
 
@@ -143,12 +143,9 @@ def cancellation_risk_model(spark: SparkSession, root: str, seed: int = 7, out:
     from pyspark.ml.functions import vector_to_array
     scored = model.transform(score).select("id", vector_to_array("probability")[1].alias("probabilidad"))
     scored = conform(scored, "id BIGINT, probabilidad DOUBLE")
-    store = SnapshotStore.for_job(spark, root, out)
-    if store is None:
-        return scored
-    import uuid
-    model.write().save(f"{store.root}/modelo_cancelacion/{uuid.uuid4().hex}")
-    return store.publish("riesgo_cancelacion", {"scores": scored})["scores"]
+    folder = out or new_folder(spark, "riesgo_cancelacion")
+    model.write().save(f"{folder}/modelo")
+    return write_tables(spark, folder, {"scores": scored})["scores"]
 
 
 def service_demand_forecast(spark: SparkSession, root: str, horizon: int = 4, history: int = 8,

@@ -21,10 +21,11 @@ from agendix.functions.json import get_string, is_string
 from agendix.operators.graph import kept
 from agendix.operators.replay import replay_requests
 from agendix.operators.shape import conform
+from agendix.operators.tables import replaced
 from agendix.plans.scheduling import CLOSING_HOUR, OPENING_HOUR
 from agendix.sources.requests import requests_for
-from agendix.sources.snapshots import Overlaid, SnapshotStore
-from agendix.sources.tables import Tables, table_path
+from agendix.sources.output import publish
+from agendix.sources.tables import Tables
 
 ACTIONS = {
     "PUT /citas/{id}/confirmar": "confirmar",
@@ -112,12 +113,9 @@ def decide_transitions(solicitudes: DataFrame, citas: DataFrame) -> DataFrame:
 def apply_appointment_transitions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Apply confirm, reject, cancel and finalise requests in log order under role, state and schedule guards."""
     t = Tables(spark, root)
-    decided = decide_transitions(t.solicitudes, t.citas)
+    decided = kept(decide_transitions(t.solicitudes, t.citas))
     result = conform(decided, "seq BIGINT, cita_id BIGINT, accion STRING, aceptada BOOLEAN, motivo STRING, "
                              "estado_resultante STRING")
-    store = SnapshotStore.for_job(spark, root, out)
-    if store is None:
-        return result
     acc = decided.filter(F.col("aceptada")).groupBy(F.col("cita_id").alias("id")).agg(F.max_by(F.struct(
         F.col("estado_resultante").alias("estado"), F.col("recibido_en").alias("at"),
         F.when(F.col("accion") == "cancelar", F.col("__motivo_txt")).alias("why")), F.col("seq")).alias("w"))
@@ -129,8 +127,8 @@ def apply_appointment_transitions(spark: SparkSession, root: str, out: str | Non
         .otherwise(F.col("cancelacion_motivo")),
         "actualizado_en": F.when(hit, F.col("w.at")).otherwise(F.col("actualizado_en")),
     }).select(*t.citas.columns)
-    published = store.publish("transiciones_citas", {"resultado": result,
-                                                     "citas": Overlaid([table_path(root, "citas")], "id", new),
+    published = publish(spark, out, "transiciones_citas", {"resultado": result,
+                                                     "citas": replaced(t.citas, "id", new),
                                                      "rechazadas": result.filter(~F.col("aceptada"))})
     return published["resultado"]
 
@@ -150,17 +148,14 @@ def cancel_with_notice(spark: SparkSession, root: str, out: str | None = None) -
     own = (F.col("rol") == "cliente") & F.col("usuario_id").eqNullSafe(F.col("__owner")) & F.col("__owner").isNotNull()
     motivo = F.when(F.col("__exists").isNull(), "no_existe").when(F.col("rol") == "admin", None) \
         .when(own & ahead, None).when(own, "aviso").otherwise("permiso")
-    req = req.withColumn("motivo", motivo).withColumn("aceptada", F.col("motivo").isNull())
+    req = kept(req.withColumn("motivo", motivo).withColumn("aceptada", F.col("motivo").isNull()))
     result = conform(req, "seq BIGINT, cita_id BIGINT, aceptada BOOLEAN, motivo STRING")
-    store = SnapshotStore.for_job(spark, root, out)
-    if store is None:
-        return result
     acc = req.filter(F.col("aceptada")).groupBy(F.col("cita_id").alias("id")).agg(
         F.max_by("recibido_en", "seq").alias("__at"))
     new = t.citas.join(acc, "id", "inner").withColumns({
         "estado": F.lit("cancelada"), "actualizado_en": F.col("__at")}).select(*t.citas.columns)
-    published = store.publish("cancelaciones_aviso", {
-        "resultado": result, "citas": Overlaid([table_path(root, "citas")], "id", new)})
+    published = publish(spark, out, "cancelaciones_aviso", {
+        "resultado": result, "citas": replaced(t.citas, "id", new)})
     return published["resultado"]
 
 
@@ -203,9 +198,6 @@ def edit_appointments(spark: SparkSession, root: str, out: str | None = None) ->
     nothing = t.factura.select(F.col("idCita").alias("cita_id")).limit(0)
     decided = replay_requests(kept(edit_requests(t.solicitudes, t.servicios)), t.citas, nothing).withColumn("aceptada", F.col("motivo").isNull())
     result = conform(decided, "seq BIGINT, cita_id BIGINT, aceptada BOOLEAN, motivo STRING")
-    store = SnapshotStore.for_job(spark, root, out)
-    if store is None:
-        return result
     acc = decided.filter(F.col("aceptada") & F.col("estado_resultante").isNotNull()).groupBy(F.col("cita_id").alias("id")).agg(
         F.max_by(F.struct(F.col("n_servicio").alias("servicio_id"), F.col("n_fecha").alias("fecha_hora"),
                           F.col("n_estado").alias("estado"), F.col("n_empleado").alias("empleado_id"),
@@ -215,7 +207,7 @@ def edit_appointments(spark: SparkSession, root: str, out: str | None = None) ->
     new = new.withColumns({c: F.when(hit, F.col(f"w.{c}")).otherwise(F.col(c))
                            for c in ("servicio_id", "fecha_hora", "estado", "empleado_id", "actualizado_en")}) \
         .select(*t.citas.columns)
-    published = store.publish("ediciones_citas", {"resultado": result,
-                                                  "citas": Overlaid([table_path(root, "citas")], "id", new),
+    published = publish(spark, out, "ediciones_citas", {"resultado": result,
+                                                  "citas": replaced(t.citas, "id", new),
                                                   "rechazadas": result.filter(~F.col("aceptada"))})
     return published["resultado"]

@@ -15,9 +15,9 @@ from agendix.functions.dates import ts_literal
 from agendix.operators.changes import change_key, dedupe_feed, merge_feed
 from agendix.operators.ordering import global_position
 from agendix.operators.scan import last_value
-from agendix.operators.shape import conform, max_key
+from agendix.operators.shape import conform, max_key, scalar
 from agendix.schemas import TABLES
-from agendix.sources.snapshots import SnapshotStore
+from agendix.sources.output import publish
 from agendix.sources.tables import Tables
 
 FEEDS = {"usuarios": "cambios_usuarios", "productos": "cambios_productos", "servicios": "cambios_servicios",
@@ -28,31 +28,22 @@ def _ddl(table: str) -> str:
     return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in TABLES[table].fields)
 
 
-def merge_table_changes(spark: SparkSession, root: str, table: str, out: str | None = None) -> DataFrame:
-    """Apply a table's change feed to its snapshot and publish the result under a new version.
+def merge_table_changes(spark: SparkSession, root: str, table: str, out: str | None = None, previous: str | None = None) -> DataFrame:
+    """Apply a table's change feed to the table and write the result to the new folder ``out``.
 
-    The highest applied seq is recorded with the snapshot; a rerun starts from the latest
-    published snapshot and applies only changes with a greater seq.
+    The highest applied seq is written beside it. A later run that gets that folder as ``previous`` starts from its table and applies
+    only changes with a greater seq.
     """
     t = Tables(spark, root)
     feed = dedupe_feed(t[FEEDS[table]])
     base = t[table]
-    store = SnapshotStore.for_job(spark, root, out)
-    name = f"merged_{table}"
-    prev = store.latest(name) if store else None
-    high = None
-    if prev is not None:
-        paths, meta = prev
-        base = spark.read.schema(TABLES[table]).parquet(paths[table])
-        high = meta.get("high_seq")
-        if high is not None:
-            feed = feed.filter(F.col("seq") > F.lit(high))
+    applied = feed.agg(F.max("seq").alias("seq"))
+    if previous:
+        base, before = (spark.read.parquet(f"{previous}/{name}.parquet") for name in (table, "aplicado"))
+        feed = feed.filter(F.col("seq") > scalar(before, -1))
+        applied = applied.unionByName(before).agg(F.max("seq").alias("seq"))
     merged = conform(merge_feed(base, feed), _ddl(table))
-    if store is None:
-        return merged
-    new_high = feed.agg(F.max("seq")).first()[0]
-    marks = [x for x in (high, new_high) if x is not None]
-    return store.publish(name, {table: merged}, {"high_seq": max(marks) if marks else None})[table]
+    return publish(spark, out, f"merged_{table}", {table: merged, "aplicado": applied})[table]
 
 
 def merge_user_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -121,31 +112,23 @@ def _with_log_ids(df: DataFrame, order: list[str]) -> DataFrame:
     return df.withColumn("id", F.col("seq") * 8 + F.coalesce(mapping[F.col(kind_col)], F.lit(5)))
 
 
-def publish_log(spark: SparkSession, root: str, out: str | None, name: str, rows: DataFrame,
-                kind_col: str) -> DataFrame:
-    """Append derived log rows under unique ids and return the whole log.
+def publish_log(spark: SparkSession, out: str | None, previous: str | None, name: str, rows: DataFrame, kind_col: str) -> DataFrame:
+    """Write derived log rows under unique ids, after those that the run of folder ``previous`` logged, and return the whole log.
 
-    Each run commits one batch holding only rows of a seq above the highest seq already
-    logged, so a rerun over the same feed appends nothing.
+    A row whose seq and kind are logged already is not added again.
     """
-    store = SnapshotStore.for_job(spark, root, out)
-    if store is None:
-        return rows
-    prev = store.latest(name)
-    high = prev[1].get("high_seq") if prev else None
-    fresh = rows if high is None else rows.filter(F.col("seq") > F.lit(high))
-    fresh = _with_log_ids(fresh, ["seq", kind_col])
-    new_high = fresh.agg(F.max("seq")).first()[0]
-    store.publish(name, {"batch": fresh}, {"high_seq": new_high if new_high is not None else high})
-    whole = spark.read.schema(fresh.schema).parquet(*store.committed_paths(name, "batch"))
-    return whole.drop("id").select(*rows.columns)
-
-
-def audit_user_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    log = _with_log_ids(rows, ["seq", kind_col])
+    if previous:
+        before = spark.read.parquet(f"{previous}/{name}.parquet")
+        log = before.unionByName(log.join(before.select("seq", kind_col), ["seq", kind_col], "left_anti"))
+    return publish(spark, out, name, {name: log})[name].select(*rows.columns)
+
+
+def audit_user_changes(spark: SparkSession, root: str, out: str | None = None, previous: str | None = None) -> DataFrame:
     """User audit trail from the user change feed, appended to auditoria_usuarios."""
     t = Tables(spark, root)
     rows = derive_audit(dedupe_feed(t.cambios_usuarios))
-    return publish_log(spark, root, out, "auditoria_usuarios", rows, "campo_modificado")
+    return publish_log(spark, out, previous, "auditoria_usuarios", rows, "campo_modificado")
 
 
 AUDIT_SUMMARY_COLUMNS = (
@@ -211,19 +194,19 @@ def derive_service_log(feed: DataFrame) -> DataFrame:
     return conform(df, SERVICE_LOG_COLUMNS)
 
 
-def price_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def price_history(spark: SparkSession, root: str, out: str | None = None, previous: str | None = None) -> DataFrame:
     """Every service price change with old and new price, percentage and direction."""
     t = Tables(spark, root)
     rows = derive_service_log(dedupe_feed(t.cambios_servicios)).filter(F.col("tipo") == "precio")
-    logged = publish_log(spark, root, out, "historial_precios_servicios", rows, "tipo")
-    return conform(logged, PRICE_HISTORY_COLUMNS)
+    logged = publish_log(spark, out, previous, "historial_precios_servicios", rows, "tipo")
+    return conform(logged.filter(F.col("tipo") == "precio"), PRICE_HISTORY_COLUMNS)
 
 
-def service_change_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def service_change_log(spark: SparkSession, root: str, out: str | None = None, previous: str | None = None) -> DataFrame:
     """Full service change log: price changes, renames and new services in one history."""
     t = Tables(spark, root)
     rows = derive_service_log(dedupe_feed(t.cambios_servicios))
-    return conform(publish_log(spark, root, out, "historial_servicios", rows, "tipo"), SERVICE_LOG_COLUMNS)
+    return conform(publish_log(spark, out, previous, "historial_precios_servicios", rows, "tipo"), SERVICE_LOG_COLUMNS)
 
 
 def user_audit_log(spark: SparkSession, root: str) -> DataFrame:
@@ -297,10 +280,7 @@ def stock_alerts(spark: SparkSession, root: str, out: str | None = None) -> Data
     """Open and resolve low-stock alerts from the product feed, seeded with the existing alerts."""
     t = Tables(spark, root)
     alerts = derive_stock_alerts(t.alertas_inventario, dedupe_feed(t.cambios_productos))
-    store = SnapshotStore.for_job(spark, root, out)
-    if store is None:
-        return alerts
-    published = store.publish("alertas_inventario", {"derived": alerts,
+    published = publish(spark, out, "alertas_inventario", {"derived": alerts,
                                                      "alertas_inventario": alerts_snapshot(alerts, t.alertas_inventario)})
     return published["derived"]
 
@@ -340,24 +320,19 @@ def refresh_stats(citas: DataFrame, feed: DataFrame, servicios: DataFrame, prior
     return conform(kept.unionByName(fresh, allowMissingColumns=True), REFRESH_COLUMNS)
 
 
-def refresh_client_stats(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def refresh_client_stats(spark: SparkSession, root: str, out: str | None = None, previous: str | None = None) -> DataFrame:
     """Client statistics after the appointment feed; publishes estadisticas_clientes with run stamps."""
     t = Tables(spark, root)
     stats = refresh_stats(t.citas, dedupe_feed(t.cambios_citas), t.servicios)
-    store = SnapshotStore.for_job(spark, root, out)
-    if store is None:
-        return stats
-    run_at = _dt.datetime.now().replace(microsecond=0)
-    prev = store.latest("estadisticas_clientes")
-    table = stats.withColumn("fecha_actualizacion", F.when(F.col("actualizado"), F.lit(run_at)))
-    if prev is not None and "estadisticas_clientes" in prev[0]:
-        old = spark.read.parquet(prev[0]["estadisticas_clientes"])
-        if "fecha_registro" in old.columns:
-            table = table.join(old.select("cliente_id", "fecha_registro"), "cliente_id", "left")
-    if "fecha_registro" not in table.columns:
-        table = table.withColumn("fecha_registro", F.lit(None).cast("timestamp_ntz"))
-    table = table.withColumn("fecha_registro", F.coalesce(F.col("fecha_registro"), F.lit(run_at).cast("timestamp_ntz")))
-    published = store.publish("estadisticas_clientes", {"estadisticas_clientes": table})
+    now = F.lit(_dt.datetime.now().replace(microsecond=0)).cast("timestamp_ntz")
+    table = stats.withColumns({"fecha_actualizacion": F.when(F.col("actualizado"), now), "fecha_registro": now})
+    if previous:
+        before = spark.read.parquet(f"{previous}/estadisticas_clientes.parquet").select(
+            "cliente_id", F.col("fecha_actualizacion").alias("__changed"), F.col("fecha_registro").alias("__registered"))
+        table = table.join(before, "cliente_id", "left").withColumns({
+            "fecha_actualizacion": F.coalesce("fecha_actualizacion", "__changed"), "fecha_registro": F.coalesce("__registered", "fecha_registro")})
+        table = table.drop("__changed", "__registered")
+    published = publish(spark, out, "estadisticas_clientes", {"estadisticas_clientes": table})
     return conform(published["estadisticas_clientes"], REFRESH_COLUMNS)
 
 
@@ -434,9 +409,7 @@ def nightly_change_refresh(spark: SparkSession, root: str, out: str | None = Non
         "alertas_inventario": alerts_snapshot(alerts, t.alertas_inventario),
         "estadisticas_clientes": refresh_stats(t.citas, feeds["citas"], t.servicios),
     })
-    store = SnapshotStore.for_job(spark, root, out)
-    if store is not None:
-        tables = store.publish("nightly", tables)
+    tables = publish(spark, out, "nightly", tables)
     counts = [df.agg(F.count(F.lit(1)).alias("filas")).select(F.lit(name).alias("tabla"), "filas")
               for name, df in tables.items()]
     result = counts[0]

@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from agendix.functions import tax_13
 from agendix.functions.json import get_decimal, get_long, get_string, is_integer, is_string, wrong_type
 from agendix.functions.money import try_half_up
+from agendix.operators.graph import kept
 from agendix.operators.ordering import global_position
 from agendix.operators.scan import running_sum
 from agendix.operators.shape import conform, max_key, scalar
+from agendix.operators.tables import appended, replaced
 from agendix.plans.billing import recompute_totals
 from agendix.sources.requests import requests_for
-from agendix.sources.snapshots import Appended, Overlaid, SnapshotStore
-from agendix.sources.tables import Tables, table_path
+from agendix.sources.output import publish
+from agendix.sources.tables import Tables
 
 
 def _invoice_requests(t: Tables, staff_only: bool) -> DataFrame:
@@ -53,7 +55,7 @@ def invoice_finalised_appointments(spark: SparkSession, root: str, out: str | No
     New invoices and their lines are published with the existing ones as one snapshot set.
     """
     t = Tables(spark, root)
-    req = _invoice_requests(t, staff_only=True)
+    req = kept(_invoice_requests(t, staff_only=True))
     ok = F.col("aceptada")
     sub = F.col("__precio")
     df = req.select("seq", "cita_id", "aceptada", "motivo", "recibido_en", "servicio_id", "__svc_nombre",
@@ -63,15 +65,11 @@ def invoice_finalised_appointments(spark: SparkSession, root: str, out: str | No
                     get_string(F.col("body"), "observaciones", None).alias("observaciones"))
     result = conform(df, "seq BIGINT, cita_id BIGINT, aceptada BOOLEAN, motivo STRING, fecha DATE, "
                          "subtotal DECIMAL(10,2), impuesto DECIMAL(10,2), total DECIMAL(10,2)")
-    store = SnapshotStore.for_job(spark, root, out)
-    if store is None:
-        return result
-    return _publish_invoices(spark, store, t, df.filter(ok), "facturacion", result, numbered=False)
+    return _publish_invoices(spark, out, t, df.filter(ok), "facturacion", result, numbered=False)
 
 
-def _publish_invoices(spark, store, t: Tables, acc: DataFrame, name: str, result: DataFrame, numbered: bool):
+def _publish_invoices(spark: SparkSession, out: str | None, t: Tables, acc: DataFrame, name: str, result: DataFrame, numbered: bool):
     """Append the accepted invoices and their service lines as new rows of both tables (one set)."""
-    root = t.root
     top_f, top_d = max_key(t.factura, "idFact"), max_key(t.detallefactura, "idDetalle")
     acc = acc.withColumns({"idFact": F.lit(top_f) + F.col("seq"), "idDetalle": F.lit(top_d) + F.col("seq")})
     cols = t.factura.columns
@@ -86,12 +84,11 @@ def _publish_invoices(spark, store, t: Tables, acc: DataFrame, name: str, result
     lines = acc.select("idDetalle", "idFact", F.lit(None).cast("bigint").alias("idProducto"),
                        F.col("servicio_id").alias("idServicio"), F.lit(1).alias("cant"), F.col("subtotal").alias("precio"),
                        "subtotal", F.lit(None).cast("string").alias("detallePersonalizado"), desc.alias("descripcion"))
-    published = store.publish(name, {
+    published = publish(spark, out, name, {
         "resultado": result, "rechazadas": result.filter(~F.col("aceptada")),
-        "factura": Appended([table_path(root, "factura")], conform(heads, ", ".join(
+        "factura": appended(t.factura, conform(heads, ", ".join(
             f"{f.name} {f.dataType.simpleString()}" for f in t.factura.schema.fields)).select(*cols)),
-        "detallefactura": Appended([table_path(root, "detallefactura")],
-                                   conform(lines, ", ".join(f"{f.name} {f.dataType.simpleString()}"
+        "detallefactura": appended(t.detallefactura, conform(lines, ", ".join(f"{f.name} {f.dataType.simpleString()}"
                                                             for f in t.detallefactura.schema.fields))),
     })
     return published["resultado"]
@@ -108,10 +105,10 @@ def number_invoices(spark: SparkSession, root: str, next_seq: int | None = None,
     """Numbered invoices under the older billing rules: caller-given tax, payment method, pending
     state and 'FAC-yyyyMMdd-NNNNNN' numbers from a sequence that never resets.
 
-    The next sequence value is stored with the published snapshot for the following run.
+    A following run over the published invoices goes on with the next number.
     """
     t = Tables(spark, root)
-    req = _invoice_requests(t, staff_only=False)
+    req = kept(_invoice_requests(t, staff_only=False))
     b = F.col("body")
     ok = F.col("aceptada")
     tax = try_half_up(F.coalesce(get_decimal(b, "impuestos"), F.lit(0)))
@@ -131,14 +128,7 @@ def number_invoices(spark: SparkSession, root: str, next_seq: int | None = None,
     result = conform(df, "seq BIGINT, cita_id BIGINT, aceptada BOOLEAN, motivo STRING, numero_factura STRING, "
                          "subtotal DECIMAL(10,2), impuesto DECIMAL(10,2), total DECIMAL(10,2), estado STRING, "
                          "metodo_pago STRING")
-    store = SnapshotStore.for_job(spark, root, out)
-    if store is None:
-        return result
-    nxt = df.agg(F.max(F.col("__next") + F.coalesce(F.col("__n"), F.lit(0)))).first()[0]
-    published = _publish_invoices(spark, store, t, df.filter(ok), "facturas_numeradas", result, numbered=True)
-    store.publish("secuencia_facturas", {"siguiente": spark.range(1).select(F.lit(nxt).alias("siguiente"))},
-                  {"next_seq": nxt})
-    return published
+    return _publish_invoices(spark, out, t, df.filter(ok), "facturas_numeradas", result, numbered=True)
 
 
 ITEM_COLUMNS = ("seq BIGINT, idFact BIGINT, tipo_item STRING, item_id BIGINT, aceptada BOOLEAN, motivo STRING, "
@@ -190,9 +180,6 @@ def add_invoice_items(spark: SparkSession, root: str, out: str | None = None) ->
         "precio_linea": F.when(ok, F.coalesce(F.col("__line.precio"), F.col("__cat_precio"))),
     })
     result = conform(req, ITEM_COLUMNS)
-    store = SnapshotStore.for_job(spark, root, out)
-    if store is None:
-        return result
     added = req.filter(ok).groupBy("idFact", "tipo_item", "item_id").agg(
         F.sum("__qty").alias("__add"), F.min("seq").alias("__seq0"),
         F.first("__cat_precio").alias("__cat_precio"), F.first("__cat_nombre").alias("__cat_nombre"))
@@ -224,10 +211,10 @@ def add_invoice_items(spark: SparkSession, root: str, out: str | None = None) ->
     fact = fact.withColumns({"subtotal": F.when(hit, F.col("__s")).otherwise(F.col("subtotal")),
                              "impuesto": F.when(hit, F.col("__i")).otherwise(F.col("impuesto")),
                              "total": F.when(hit, F.col("__t")).otherwise(F.col("total"))}).select(*t.factura.columns)
-    published = store.publish("items_factura", {
+    published = publish(spark, out, "items_factura", {
         "resultado": result, "rechazadas": result.filter(~ok),
-        "detallefactura": Overlaid([table_path(t.root, "detallefactura")], "idDetalle", grown_lines),
-        "factura": Overlaid([table_path(t.root, "factura")], "idFact", fact.join(touched, "idFact", "left_semi"))})
+        "detallefactura": replaced(t.detallefactura, "idDetalle", grown_lines),
+        "factura": replaced(t.factura, "idFact", fact.join(touched, "idFact", "left_semi"))})
     return published["resultado"]
 
 
@@ -258,10 +245,7 @@ def set_invoice_status(spark: SparkSession, root: str, out: str | None = None) -
         "actualizado_en": F.when(hit, F.col("w.at")).otherwise(F.col("actualizado_en")),
     }).select(*t.factura.columns)
     result = conform(fact, "idFact BIGINT, estado STRING, metodo_pago STRING, actualizado_en TIMESTAMP_NTZ")
-    store = SnapshotStore.for_job(spark, root, out)
-    if store is None:
-        return result
     rejected = conform(req.filter(~F.col("aceptada")), "seq BIGINT, idFact BIGINT, motivo STRING")
-    published = store.publish("estado_facturas", {
-        "factura": Overlaid([table_path(t.root, "factura")], "idFact", changed), "rechazadas": rejected})
+    published = publish(spark, out, "estado_facturas", {
+        "factura": replaced(t.factura, "idFact", changed), "rechazadas": rejected})
     return conform(published["factura"], "idFact BIGINT, estado STRING, metodo_pago STRING, actualizado_en TIMESTAMP_NTZ")

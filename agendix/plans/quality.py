@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from agendix.functions import fold_key
 from agendix.operators.shape import conform
-from agendix.sources.snapshots import publish_or_return
+from agendix.sources.output import publish
 from agendix.sources.tables import Tables
 
 # Required columns of each table in the source schema.
@@ -127,4 +127,4 @@ def backfill_phone(spark: SparkSession, root: str, out: str | None = None) -> Da
     df = t.usuarios.withColumn("telefono", F.coalesce(F.col("telefono"), F.lit("0000-0000")))
     df = conform(df, "id BIGINT, nombre STRING, correo STRING, cedula STRING, contrasena STRING, rol STRING, "
                      "telefono STRING, creado_en TIMESTAMP_NTZ, actualizado_en TIMESTAMP_NTZ")
-    return publish_or_return(spark, root, out, "usuarios_backfill", {"usuarios": df}, "usuarios")
+    return publish(spark, out, "usuarios_backfill", {"usuarios": df})["usuarios"]

@@ -15,10 +15,11 @@ from agendix.operators.graph import kept
 from agendix.operators.ordering import global_position
 from agendix.operators.replay import replay_requests
 from agendix.operators.shape import conform, max_key, scalar
+from agendix.operators.tables import appended
 from agendix.plans.appointments import edit_requests, read_transitions
 from agendix.plans.invoicing import next_invoice_number
 from agendix.plans.requests import decide_bookings
-from agendix.sources.output import new_folder, write_tables
+from agendix.sources.output import publish
 from agendix.sources.requests import requests_for
 from agendix.sources.tables import Tables, scan_table
 
@@ -69,12 +70,6 @@ def changed_appointments(citas: DataFrame, decided: DataFrame) -> DataFrame:
     return rows.select(*[values.get(c, F.col(c)) for c in citas.columns])
 
 
-def appended(table: DataFrame, rows: DataFrame) -> DataFrame:
-    """``table`` with further rows, whose columns take its types; missing ones are NULL."""
-    typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in table.schema if f.name in rows.columns])
-    return table.unionByName(typed, allowMissingColumns=True)
-
-
 def replay(solicitudes: DataFrame, servicios: DataFrame, citas: DataFrame, factura: DataFrame, detallefactura: DataFrame) -> dict[str, DataFrame]:
     """What each request came to (``resultado``), and the three tables as the log leaves them."""
     requests = appointment_requests(solicitudes, servicios, max_key(citas, "id") + 1)
@@ -107,5 +102,5 @@ def replay_appointment_log(spark: SparkSession, root: str, previous: str | None
     t = Tables(spark, root)
     tables = replay(t.solicitudes, t.servicios, *[scan_table(spark, previous or root, name) for name in PUBLISHED])
     tables["resultado"] = kept(tables["resultado"])
-    written = write_tables(spark, out or new_folder(spark, "replay"), tables | {"rechazadas": tables["resultado"].filter("not aceptada")})
+    written = publish(spark, out, "replay", tables | {"rechazadas": tables["resultado"].filter("not aceptada")})
     return written["resultado"]

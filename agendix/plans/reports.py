@@ -17,7 +17,7 @@ from agendix.functions import colones, date_text, fold_key, half_up, midnights_b
 from agendix.functions.dates import ts_literal
 from agendix.operators.joins import left_join_nullable
 from agendix.operators.shape import conform
-from agendix.sources.snapshots import publish_or_return
+from agendix.sources.output import publish
 from agendix.sources.tables import Tables
 
 DEFAULT_AS_OF = "2025-07-01 00:00:00"
@@ -245,8 +245,7 @@ def client_stats(spark: SparkSession, root: str, out: str | None = None) -> Data
     """Per-client appointment statistics, published as the estadisticas_clientes table."""
     t = Tables(spark, root)
     stats = compute_client_stats(t.citas.select("usuario_id", "servicio_id", "estado", "fecha_hora"), t.servicios)
-    return publish_or_return(spark, root, out, "estadisticas_clientes", {"estadisticas_clientes": stats},
-                             "estadisticas_clientes")
+    return publish(spark, out, "estadisticas_clientes", {"estadisticas_clientes": stats})["estadisticas_clientes"]
 
 
 CLIENT_SEGMENTS_COLUMNS = (

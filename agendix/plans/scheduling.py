@@ -15,7 +15,7 @@ from agendix.functions.dates import ts_literal
 from agendix.operators.graph import kept
 from agendix.operators.ordering import global_position, sum_before
 from agendix.operators.shape import conform
-from agendix.sources.output import new_folder, write_tables
+from agendix.sources.output import publish
 from agendix.sources.tables import Tables
 
 OPENING_HOUR = 8  # first bookable hour
@@ -168,4 +168,4 @@ def assign_free_staff(spark: SparkSession, root: str, as_of: str = "2025-07-01 0
     result = kept(conform(match_free_staff(t.citas, employees, as_of), "id BIGINT, fecha_hora TIMESTAMP_NTZ, asignada BOOLEAN, empleado_id BIGINT"))
     new = result.filter("asignada").select("id", F.col("empleado_id").alias("__new"))
     citas = t.citas.join(new, "id", "left").withColumn("empleado_id", F.coalesce("empleado_id", "__new")).select(*t.citas.columns)
-    return write_tables(spark, out or new_folder(spark, "staff"), {"resultado": result, "citas": citas})["resultado"]
+    return publish(spark, out, "staff", {"resultado": result, "citas": citas})["resultado"]

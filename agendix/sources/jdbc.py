@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from agendix.operators.shape import conform
 from agendix.schemas import BASE_TABLES, TABLES
-from agendix.sources.snapshots import SnapshotStore
+from agendix.sources.output import write_tables
 
 KEYS = {"usuarios": "id", "servicios": "id", "productos": "id", "citas": "id", "factura": "idFact",
         "detallefactura": "idDetalle", "alertas_inventario": "id"}
@@ -35,6 +35,5 @@ def snapshot_from_database(spark: SparkSession, url: str, out: str, partitions:
                            tables: list[str] | None = None,
                            properties: dict[str, str] | None = None) -> dict[str, DataFrame]:
     """Copy the base tables into one Parquet snapshot set (committed together)."""
-    store = SnapshotStore(spark, out)
     frames = {t: scan_jdbc(spark, url, t, KEYS[t], partitions, properties) for t in (tables or BASE_TABLES)}
-    return store.publish("database", frames)
+    return write_tables(spark, out, frames)

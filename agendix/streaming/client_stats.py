@@ -1,78 +1,65 @@
 """Client statistics kept current from the appointment feed read as a stream.
 
-The appointment state is the base table overlaid with the rows the feed has changed: an
-override table keyed by id holds each changed row (or its deletion) with the seq of the change
-that wrote it, so a change older than that is ignored even when it arrives late. Only the
-overrides and the statistics are written per micro-batch, never the base table. Each batch
-recomputes the clients named in its before and after images and publishes one snapshot tagged
-with the batch id; a replayed batch finds its version committed and does nothing.
+Each micro-batch appends the last change of every appointment it names, and the new statistics of the clients it touches. The
+appointments are the given table with the latest change of each id in its place, by seq, so a change that arrives late changes nothing
+newer. Neither table is ever rewritten.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from agendix.operators.changes import change_key
+from agendix.operators.changes import last_changes
+from agendix.operators.graph import kept
 from agendix.operators.shape import conform
 from agendix.plans.changes import REFRESH_COLUMNS, affected_clients
 from agendix.plans.reports import compute_client_stats
 from agendix.schemas import TABLES
 from agendix.sources.tables import Tables
-from agendix.streaming.common import committed_batch, run_available, source, store_for
+from agendix.streaming.common import read_batches, run_available, source, stream_folder, write_batch
+
+VISIT = ["usuario_id", "servicio_id", "estado", "fecha_hora"]
+CHANGES = "id BIGINT, seq BIGINT, borrada BOOLEAN, usuario_id BIGINT, servicio_id BIGINT, estado STRING, fecha_hora TIMESTAMP_NTZ"
+STATS = REFRESH_COLUMNS.removesuffix(", actualizado BOOLEAN")
+
+
+def latest(changes: DataFrame) -> DataFrame:
+    """The newest change of each appointment."""
+    return changes.groupBy("id").agg(F.max_by(F.struct("borrada", *VISIT), "seq").alias("now")).select("id", "now.*")
 
 
 def stream_client_stats(spark: SparkSession, root: str, landing: str, out: str | None = None,
                         max_files_per_trigger: int | None = 1) -> DataFrame:
-    store = store_for(spark, root, out)
-    name = "stream_client_stats"
-    base = f"{store.root}/{name}"
+    """Statistics of all clients once the landing folder is read; ``actualizado`` tells whether a change named the client."""
+    folder = stream_folder(spark, root, out, "client_stats")
     t = Tables(spark, root)
-    cols = t.citas.columns
-    stat_cols = ["usuario_id", "servicio_id", "estado", "fecha_hora"]
     feed = source(spark, landing, TABLES["cambios_citas"], max_files_per_trigger).dropDuplicates(["seq"])
 
-    override_schema = T.StructType(list(t.citas.schema.fields) + [
-        T.StructField("__seq", T.LongType()), T.StructField("__deleted", T.BooleanType())])
-
-    def initial_stats() -> DataFrame:
-        stats = compute_client_stats(t.citas.select(*stat_cols), t.servicios).withColumn("actualizado", F.lit(False))
-        return conform(stats, REFRESH_COLUMNS)
-
     def each(batch: DataFrame, batch_id: int) -> None:
-        if committed_batch(store, name, batch_id):
-            return
-        latest = store.latest(name)
-        if latest is None:
-            overrides, stats = spark.createDataFrame([], override_schema), initial_stats()
-        else:
-            overrides = store.read(latest[0]["cambios"], override_schema)
-            stats = store.read(latest[0]["estadisticas"], initial_stats().schema)
-        last = batch.withColumn("__key", change_key()).filter(F.col("__key").isNotNull()).groupBy("__key").agg(
-            F.max_by(F.struct("op", "after"), F.col("seq")).alias("__c"), F.max("seq").alias("__s"))
-        cur = overrides.select(F.col("id").alias("__key"), F.col("__seq").alias("__cur"))
-        applied = last.join(cur, "__key", "left").filter(F.col("__cur").isNull() | (F.col("__s") > F.col("__cur")))
-        fresh_rows = applied.select(
-            *[F.when(F.col("__c.op") != "DELETE", F.col(f"__c.after.{c}")).alias(c) for c in cols if c != "id"],
-            F.col("__key").alias("id"), F.col("__s").alias("__seq"), (F.col("__c.op") == "DELETE").alias("__deleted"))
-        new_overrides = overrides.join(applied.select(F.col("__key").alias("id")), "id", "left_anti") \
-            .unionByName(fresh_rows.select(*override_schema.names))
-        state = t.citas.select(*stat_cols, "id").join(new_overrides.select("id"), "id", "left_anti").drop("id") \
-            .unionByName(new_overrides.filter(~F.col("__deleted")).select(*stat_cols))
-        touched = affected_clients(batch)
-        again = compute_client_stats(
-            state.join(touched.withColumnRenamed("cliente_id", "usuario_id"), "usuario_id", "left_semi"), t.servicios)
-        emptied = touched.join(again.select("cliente_id"), "cliente_id", "left_anti").select(
-            "cliente_id", F.lit(1).cast("bigint").alias("total_citas"),
-            F.lit(0).cast("bigint").alias("citas_completadas"), F.lit(0).cast("bigint").alias("citas_canceladas"),
-            F.lit(0).cast("decimal(12,2)").alias("gasto_total"), F.lit(None).cast("date").alias("ultima_cita"))
-        fresh = again.unionByName(emptied).withColumn("actualizado", F.lit(True))
-        new_stats = stats.join(touched, "cliente_id", "left_anti").unionByName(conform(fresh, REFRESH_COLUMNS))
-        store.publish(name, {"cambios": new_overrides, "estadisticas": new_stats}, {"batch_id": batch_id})
+        batch = kept(batch)
+        changed = last_changes(batch).select(F.col("__key").alias("id"), F.col("__seq").alias("seq"), (F.col("__last.op") == "DELETE").alias("borrada"),
+                                             *[F.col(f"__last.after.{c}").alias(c) for c in VISIT])
+        write_batch(conform(changed, CHANGES), f"{folder}/cambios", batch_id)
+        changes = read_batches(spark, f"{folder}/cambios", CHANGES).filter(F.col("lote") <= batch_id)
+        # Whoever had one of the changed appointments before, if a change named them earlier, has other statistics now.
+        ids = changed.select("id")
+        before = latest(changes.filter(F.col("lote") < batch_id).join(ids, "id", "left_semi"))
+        given = t.citas.select("id", "usuario_id").join(ids, "id", "left_semi").join(before, "id", "left_anti")
+        known = read_batches(spark, f"{folder}/estadisticas", STATS).filter(F.col("lote") < batch_id).select("cliente_id")
+        holders = before.select("usuario_id").unionByName(given.select("usuario_id")).select(F.col("usuario_id").alias("cliente_id")).join(known, "cliente_id", "left_semi")
+        clients = kept(affected_clients(batch).unionByName(holders).distinct())
+        theirs = clients.select(F.col("cliente_id").alias("usuario_id"))
+        unchanged = t.citas.select("id", *VISIT).join(theirs, "usuario_id", "left_semi").join(changes.select("id"), "id", "left_anti")
+        visits = unchanged.select(*VISIT).unionByName(latest(changes).filter("not borrada").select(*VISIT).join(theirs, "usuario_id", "left_semi").select(*VISIT))
+        stats = clients.join(compute_client_stats(visits, t.servicios), "cliente_id", "left")
+        # A client left without appointments counts one, as in the batch refresh.
+        empty = {"total_citas": F.lit(1), "citas_completadas": F.lit(0), "citas_canceladas": F.lit(0), "gasto_total": F.lit(0)}
+        write_batch(conform(stats.withColumns({c: F.coalesce(c, value) for c, value in empty.items()}), STATS), f"{folder}/estadisticas", batch_id)
 
-    run_available(feed.writeStream.foreachBatch(each), f"{base}/_checkpoint")
-    latest = store.latest(name)
-    if latest is None:
-        return initial_stats()
-    return conform(spark.read.parquet(latest[0]["estadisticas"]), REFRESH_COLUMNS)
+    run_available(feed.writeStream.foreachBatch(each), f"{folder}/checkpoint")
+    written = read_batches(spark, f"{folder}/estadisticas", STATS)
+    values = [c for c in written.columns if c not in ("cliente_id", "lote")]
+    fresh = written.groupBy("cliente_id").agg(F.max_by(F.struct(*values), "lote").alias("now")).select("cliente_id", "now.*", F.lit(True).alias("actualizado"))
+    given = compute_client_stats(t.citas.select(*VISIT), t.servicios).join(fresh, "cliente_id", "left_anti").withColumn("actualizado", F.lit(False))
+    return conform(given, REFRESH_COLUMNS).unionByName(conform(fresh, REFRESH_COLUMNS))

@@ -1,23 +1,24 @@
-"""Shared streaming plumbing: sources, run-to-completion, and idempotent per-batch sinks."""
+"""Shared streaming plumbing: sources, run-to-completion, and rows kept per micro-batch.
+
+Micro-batches append their rows to plain Parquet folders. What a batch writes depends only on the batch, so one that runs again after a
+failure appends equal rows, and readers that reduce by key see no difference.
+"""
 
 from __future__ import annotations
 
-import uuid
+from zlib import crc32
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from agendix.sources.snapshots import SnapshotStore
+from agendix.sources.output import shared_base
 
 
-def store_for(spark: SparkSession, root: str, out: str | None) -> SnapshotStore:
-    store = SnapshotStore.for_job(spark, root, out)
-    if store is None:
-        raise RuntimeError("streaming jobs need a shared folder: set spark.agendix.snapshot.dir or "
-                           "spark.checkpoint.dir, or pass out=")
-    return store
+def stream_folder(spark: SparkSession, root: str, out: str | None, name: str) -> str:
+    """Where a stream keeps its rows and its checkpoint between runs: under ``out``, or by input under the session's checkpoint folder."""
+    return f"{out or f'{shared_base(spark)}/streams-{crc32(root.encode()):08x}'}/{name}"
 
 
 def source(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = 1) -> DataFrame:
@@ -35,28 +36,14 @@ def run_available(writer, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
-    """Per-batch output in a folder of its own attempt; nothing earlier is overwritten or removed.
-
-    A replayed batch writes a second attempt; readers keep one attempt per batch, so the
-    output stays exactly-once.
-    """
-    df.write.mode("errorifexists").parquet(f"{sink}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
+    df.withColumn("lote", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(folder)
 
 
-def read_batches(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
-    """Every batch written to ``sink`` (empty if none yet), one attempt per batch, with its ``batch_id``."""
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType()),
-                                               T.StructField("attempt", T.StringType())])
+def read_batches(spark: SparkSession, folder: str, columns: str) -> DataFrame:
+    """All rows that batches appended to ``folder``, repeats left out, with their ``lote``; none before the first batch."""
+    schema = T._parse_datatype_string(f"{columns}, lote BIGINT")
     try:
-        rows = spark.read.schema(full).parquet(sink)
+        return spark.read.schema(schema).parquet(folder).distinct()
     except AnalysisException:
-        return spark.createDataFrame([], full).drop("attempt")
-    chosen = rows.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return rows.join(F.broadcast(chosen), ["batch_id", "attempt"], "left_semi").drop("attempt")
-
-
-def committed_batch(store: SnapshotStore, name: str, batch_id: int) -> bool:
-    """Whether a snapshot version for this micro-batch was already committed (a replay)."""
-    latest = store.latest(name)
-    return latest is not None and latest[1].get("batch_id") is not None and latest[1]["batch_id"] >= batch_id
+        return spark.createDataFrame([], schema)

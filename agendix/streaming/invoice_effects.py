@@ -1,11 +1,8 @@
 """Invoice totals and product stock kept current as invoice lines arrive on a stream.
 
-Each micro-batch appends its new lines to a line log, then recomputes only what the batch
-touched (totals are kept as recomputed rows for the invoices that have lines so far, overlaid on
-zero totals for the rest when read, so the invoice table is never copied per batch): the totals of its invoices from all their logged lines, and the stock of its products
-by taking all their logged lines off the starting stock in idDetalle order (so a line with a
-smaller idDetalle arriving late is still decided in line order), with alerts for products whose
-stock changed. One snapshot per batch id is published; a replayed batch does nothing.
+Each micro-batch appends its product lines and what it adds to each invoice, and reads nothing of earlier ones: totals are sums of these
+parts. Whether a sale was possible depends on all lines with a smaller idDetalle, also on late ones, so stock follows from the lines once the
+stream has caught up.
 """
 
 from __future__ import annotations
@@ -18,61 +15,39 @@ from pyspark.sql import functions as F
 from agendix.operators.shape import conform
 from agendix.operators.stock import apply_sales
 from agendix.plans.billing import recompute_totals
-from agendix.plans.inventory import alerts_after_sales
+from agendix.plans.inventory import alerts_after_sales, final_stock
 from agendix.schemas import DETALLEFACTURA
+from agendix.sources.output import write_tables
 from agendix.sources.tables import Tables
-from agendix.streaming.common import committed_batch, read_batches, run_available, source, store_for, write_batch
+from agendix.streaming.common import read_batches, run_available, source, stream_folder, write_batch
 
 TOTALS = "idFact BIGINT, subtotal DECIMAL(10,2), impuesto DECIMAL(10,2), total DECIMAL(10,2)"
+PARTS = "idFact BIGINT, precio DECIMAL(30,2)"
+SALES = "idDetalle BIGINT, idProducto BIGINT, cant INT"
 
 
 def stream_invoice_effects(spark: SparkSession, root: str, landing: str, out: str | None = None,
                            max_files_per_trigger: int | None = 1) -> DataFrame:
-    store = store_for(spark, root, out)
-    name = "stream_invoice_effects"
-    base = f"{store.root}/{name}"
+    """Totals of all invoices once the landing folder is read.
+
+    The stock and the alerts after all lines so far are written to a new folder ``existencias-<time>`` beside the stream's rows.
+    """
+    folder = stream_folder(spark, root, out, "invoice_effects")
     t = Tables(spark, root)
-    lines_in = source(spark, landing, DETALLEFACTURA, max_files_per_trigger).dropDuplicates(["idDetalle"])
-    empty_lines = spark.createDataFrame([], DETALLEFACTURA)
+    lines = source(spark, landing, DETALLEFACTURA, max_files_per_trigger).dropDuplicates(["idDetalle"])
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{base}/lineas", batch_id)
-        if committed_batch(store, name, batch_id):
-            return
-        log = read_batches(spark, f"{base}/lineas", DETALLEFACTURA).drop("batch_id").dropDuplicates(["idDetalle"])
-        latest = store.latest(name)
-        if latest is None:
-            totals = spark.createDataFrame([], TOTALS)
-            stock = t.productos
-            alerts = t.alertas_inventario
-        else:
-            totals = spark.read.parquet(latest[0]["totales"])
-            stock = spark.read.parquet(latest[0]["productos"])
-            alerts = spark.read.parquet(latest[0]["alertas_inventario"])
-        inv = batch.select("idFact").distinct()
-        new_tot = conform(recompute_totals(t.factura.select("idFact", "impuesto").join(inv, "idFact", "left_semi"),
-                                           log.join(inv, "idFact", "left_semi")), TOTALS)
-        totals = totals.join(inv, "idFact", "left_anti").unionByName(new_tot.join(
-            t.factura.select("idFact"), "idFact", "left_semi"))
-        prods = batch.filter(F.col("idProducto").isNotNull()).select("idProducto").distinct()
-        sold = log.filter(F.col("idProducto").isNotNull()).join(prods, "idProducto", "left_semi") \
-            .select("idDetalle", "idProducto", "cant")
-        start = t.productos.join(prods.withColumnRenamed("idProducto", "id"), "id", "left_semi").select(
-            F.col("id").alias("idProducto"), F.col("cantidad_disponible").cast("long").alias("stock0"))
-        final = apply_sales(sold, start).filter(F.col("stock_despues").isNotNull()).groupBy("idProducto").agg(
-            F.max_by("stock_despues", "idDetalle").alias("__q"))
-        new_stock = stock.join(final.withColumnRenamed("idProducto", "id"), "id", "left").withColumn(
-            "cantidad_disponible", F.coalesce(F.col("__q"), F.col("cantidad_disponible"))).drop("__q") \
-            .select(*t.productos.columns)
-        run_at = _dt.datetime.now().replace(microsecond=0)
-        alerts = alerts_after_sales(alerts, stock, new_stock, run_at)
-        store.publish(name, {"totales": totals, "productos": new_stock, "alertas_inventario": alerts},
-                      {"batch_id": batch_id})
-
-    run_available(lines_in.writeStream.foreachBatch(each), f"{base}/_checkpoint")
-    zero = conform(recompute_totals(t.factura.select("idFact", "impuesto"), empty_lines), TOTALS)
-    latest = store.latest(name)
-    if latest is None:
-        return zero
-    touched = spark.read.schema(zero.schema).parquet(latest[0]["totales"])
-    return conform(zero.join(touched.select("idFact"), "idFact", "left_anti").unionByName(touched), TOTALS)
+        parts = batch.groupBy("idFact").agg(F.sum(F.col("cant").cast("decimal(10,0)") * F.col("precio")).alias("precio"))
+        write_batch(conform(parts, PARTS), f"{folder}/importes", batch_id)
+        write_batch(conform(batch.filter("idProducto is not null"), SALES), f"{folder}/ventas", batch_id)
+
+    run_available(lines.writeStream.foreachBatch(each), f"{folder}/checkpoint")
+    sold = read_batches(spark, f"{folder}/ventas", SALES).drop("lote")
+    stock = t.productos.select(F.col("id").alias("idProducto"), F.col("cantidad_disponible").cast("long").alias("stock0"))
+    after = final_stock(t.productos, apply_sales(sold, stock)).select(*t.productos.columns)
+    now = _dt.datetime.now()
+    write_tables(spark, f"{folder}/existencias-{now:%Y%m%d%H%M%S%f}", {
+        "productos": after, "alertas_inventario": alerts_after_sales(t.alertas_inventario, t.productos, after, now.replace(microsecond=0))})
+    parts = read_batches(spark, f"{folder}/importes", PARTS).withColumns({
+        "cant": F.lit(1), **{c: F.lit(None).cast("bigint") for c in ("idProducto", "idServicio")}})
+    return conform(recompute_totals(t.factura, parts), TOTALS)

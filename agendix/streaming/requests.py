@@ -9,7 +9,7 @@ from agendix.operators.shape import conform
 from agendix.plans.requests import INGEST_COLUMNS
 from agendix.schemas import SOLICITUDES
 from agendix.sources.requests import parse_requests
-from agendix.streaming.common import read_batches, run_available, source, store_for, write_batch
+from agendix.streaming.common import read_batches, run_available, source, stream_folder, write_batch
 
 HOURLY_COLUMNS = "hora TIMESTAMP_NTZ, plantilla STRING, solicitudes BIGINT, invalidas BIGINT"
 
@@ -19,8 +19,7 @@ def stream_request_ingest(spark: SparkSession, root: str, landing: str, out: str
     """Continuous request ingestion: valid requests appended to the request table, invalid ones to
     a quarantine; a seq seen in an earlier micro-batch (or before a restart) is dropped by the
     streaming de-duplication state. Returns both sinks' rows once the landing folder is read."""
-    store = store_for(spark, root, out)
-    base = f"{store.root}/stream_request_ingest"
+    base = stream_folder(spark, root, out, "request_ingest")
     stream = source(spark, landing, SOLICITUDES, max_files_per_trigger).dropDuplicates(["seq"])
 
     def each(batch: DataFrame, batch_id: int) -> None:
@@ -31,8 +30,7 @@ def stream_request_ingest(spark: SparkSession, root: str, landing: str, out: str
         parsed.unpersist()
 
     run_available(stream.writeStream.foreachBatch(each), f"{base}/_checkpoint")
-    schema = spark.createDataFrame([], INGEST_COLUMNS).schema
-    rows = read_batches(spark, f"{base}/validas", schema).unionByName(read_batches(spark, f"{base}/cuarentena", schema))
+    rows = read_batches(spark, f"{base}/validas", INGEST_COLUMNS).unionByName(read_batches(spark, f"{base}/cuarentena", INGEST_COLUMNS))
     return conform(rows, INGEST_COLUMNS)
 
 
@@ -44,8 +42,7 @@ def stream_hourly_bookings(spark: SparkSession, root: str, landing: str, out: st
     lateness); each micro-batch writes the groups it changed, and the latest write per group is
     the current count.
     """
-    store = store_for(spark, root, out)
-    base = f"{store.root}/stream_hourly_bookings"
+    base = stream_folder(spark, root, out, "hourly_bookings")
     stream = source(spark, landing, SOLICITUDES, max_files_per_trigger).dropDuplicates(["seq"])
     classified = parse_requests(stream).select(
         F.date_trunc("hour", F.col("recibido_en")).cast("timestamp_ntz").alias("hora"), "plantilla", "valido")
@@ -56,8 +53,7 @@ def stream_hourly_bookings(spark: SparkSession, root: str, landing: str, out: st
         write_batch(conform(batch, HOURLY_COLUMNS), f"{base}/conteos", batch_id)
 
     run_available(counts.writeStream.outputMode("update").foreachBatch(each), f"{base}/_checkpoint")
-    schema = spark.createDataFrame([], HOURLY_COLUMNS).schema
-    updates = read_batches(spark, f"{base}/conteos", schema)
+    updates = read_batches(spark, f"{base}/conteos", HOURLY_COLUMNS)
     latest = updates.groupBy("hora", "plantilla").agg(
-        F.max_by(F.struct("solicitudes", "invalidas"), F.col("batch_id")).alias("c"))
+        F.max_by(F.struct("solicitudes", "invalidas"), F.col("lote")).alias("c"))
     return conform(latest.select("hora", "plantilla", "c.*"), HOURLY_COLUMNS)

@@ -4,8 +4,7 @@ State per product (``applyInPandasWithState``, no timeout, since an alert can st
 ever): whether an alert is open, the seq that opened it, and the last applied seq. Each
 micro-batch applies a product's changes in seq order; a change at or below the last applied
 seq (a redelivery or a straggler) is set aside. The operator emits alert events (opened,
-resolved, set aside); the alert table is the seed alerts folded with the events, republished
-for the products each micro-batch touched.
+resolved, set aside), which micro-batches append; the alert table is the seed alerts folded with the events.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from agendix.operators.shape import conform
 from agendix.plans.changes import ALERT_COLUMNS, LOW_STOCK
 from agendix.schemas import TABLES
 from agendix.sources.tables import Tables
-from agendix.streaming.common import committed_batch, read_batches, run_available, source, store_for, write_batch
+from agendix.streaming.common import read_batches, run_available, source, stream_folder, write_batch
 
 EVENT_SCHEMA = ("producto_id BIGINT, kind STRING, seq BIGINT, abierta_seq BIGINT, producto_nombre STRING, "
                 "cantidad_actual INT, ts TIMESTAMP_NTZ")
@@ -78,8 +77,8 @@ def fold_alerts(seed: DataFrame, events: DataFrame) -> DataFrame:
 
 def stream_stock_alerts(spark: SparkSession, root: str, landing: str, out: str | None = None,
                         max_files_per_trigger: int | None = 1) -> DataFrame:
-    store = store_for(spark, root, out)
-    base = f"{store.root}/stream_stock_alerts"
+    """The alert table once the landing folder is read."""
+    base = stream_folder(spark, root, out, "stock_alerts")
     seed = Tables(spark, root).alertas_inventario
     pending = seed.filter(F.col("estado") == "PENDIENTE").select("producto_id").where(
         F.col("producto_id").isNotNull()).distinct().withColumn("seed_open", F.lit(True))
@@ -88,26 +87,9 @@ def stream_stock_alerts(spark: SparkSession, root: str, landing: str, out: str |
         "seq", "op", "ts", F.coalesce(F.col("after.id"), F.col("before.id")).alias("producto_id"),
         F.col("after.nombre").alias("nombre"), F.col("after.cantidad_disponible").alias("qty")) \
         .where(F.col("producto_id").isNotNull()) \
-        .join(F.broadcast(pending), "producto_id", "left") \
+        .join(pending, "producto_id", "left") \
         .withColumn("seed_open", F.coalesce(F.col("seed_open"), F.lit(False)))
     events = events_in.groupBy("producto_id").applyInPandasWithState(
         _step, EVENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    event_schema = spark.createDataFrame([], EVENT_SCHEMA).schema
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{base}/eventos", batch_id)
-        if committed_batch(store, "stream_stock_alerts", batch_id):
-            return
-        touched = batch.select("producto_id").distinct()
-        all_events = read_batches(spark, f"{base}/eventos", event_schema).join(touched, "producto_id", "left_semi")
-        fresh = fold_alerts(seed.join(touched, "producto_id", "left_semi"), all_events)
-        latest = store.latest("stream_stock_alerts")
-        prev = spark.read.parquet(latest[0]["alertas"]) if latest else fold_alerts(seed, all_events.limit(0))
-        table = prev.join(touched, "producto_id", "left_anti").unionByName(fresh)
-        store.publish("stream_stock_alerts", {"alertas": table}, {"batch_id": batch_id})
-
-    run_available(events.writeStream.outputMode("append").foreachBatch(each), f"{base}/_checkpoint")
-    latest = store.latest("stream_stock_alerts")
-    if latest is None:
-        return fold_alerts(seed, spark.createDataFrame([], EVENT_SCHEMA))
-    return conform(spark.read.parquet(latest[0]["alertas"]), ALERT_COLUMNS)
+    run_available(events.writeStream.outputMode("append").foreachBatch(lambda b, i: write_batch(b, f"{base}/eventos", i)), f"{base}/checkpoint")
+    return fold_alerts(seed, read_batches(spark, f"{base}/eventos", EVENT_SCHEMA).drop("lote"))

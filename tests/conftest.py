@@ -23,6 +23,5 @@ def spark():
     })
     s.sparkContext.setLogLevel("ERROR")
     s.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
-    s.conf.set("spark.agendix.snapshot.dir", os.path.join(scratch, "snapshots"))
     yield s
     s.stop()

@@ -20,13 +20,13 @@ ASCII_SPACE = " \t\n\x0b\f\r"
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], np.uint64)
 
 
-def shingle_hashes(text: Column) -> Column:
-    """The hashes of a text's shingles in text order, repeats included, as an expression; NULL counts as empty."""
+def shingle_hashes(text: Column, width: int = SHINGLE_WORDS) -> Column:
+    """The hashes of a text's shingles of ``width`` words in text order, repeats included, as an expression; NULL counts as empty."""
     trimmed = F.btrim(F.lower(F.coalesce(text, F.lit(""))), F.lit(ASCII_SPACE))
 
     def hashed(words: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - SHINGLE_WORDS, F.lit(0)))
-        return F.transform(starts, lambda i: F.xxhash64(*[F.get(words, i + at) for at in range(SHINGLE_WORDS)]))
+        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - width, F.lit(0)))
+        return F.transform(starts, lambda i: F.xxhash64(*[F.get(words, i + at) for at in range(width)]))
 
     # As an item of an array the words are hashed once, not once for each shingle.
     words = F.transform(F.split(trimmed, r"[\x20\x09-\x0D]+"), lambda word: F.xxhash64(word))

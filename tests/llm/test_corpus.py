@@ -57,16 +57,20 @@ def test_permutation_is_a_bijection(spark, n):
     assert sorted(r.p for r in got) == list(range(n))
 
 
-def test_benchmark_items_in_documents(spark, docs, nothing):
+@pytest.mark.parametrize("broadcast_bytes", [32_000_000, 0])
+def test_benchmark_items_in_documents(spark, docs, nothing, broadcast_bytes):
     plain = {r.doc_id: r.text or "" for r in docs.collect()}
-    items = {0: words(1, 60)[20:140], 1: words(12, 52), 2: "never seen words in this small corpus", 3: None, 4: " "}
+    items = {0: words(1, 60)[20:140], 1: words(12, 52), 2: "never seen words in this small corpus", 3: None, 4: " ", 5: "one", 6: " ".join(words(12, 52).split()[7:10])}
     table = spark.createDataFrame(list(items.items()), "item_id long, text string")
     want = {(d, i) for d, i in itertools.product(plain, items)
-            if (s := shingles(items[i])) and len(s & shingles(plain[d])) >= 0.75 * len(s)}
-    assert want
-    assert {(r.doc_id, r.item_id) for r in decontamination.contained_items(docs, table).collect()} == want
+            if (s := shingles(items[i])) and len(s & shingles(plain[d])) >= 0.75 * len(s)
+            or 0 < len(s) and len((items[i] or "").split()) < 5 and f" {' '.join(items[i].lower().split())} " in f" {' '.join(plain[d].lower().split())} "}
+    assert {5, 6} < {i for _, i in want}
+    assert {(r.doc_id, r.item_id) for r in decontamination.contained_items(docs, table, broadcast_bytes=broadcast_bytes).collect()} == want
     left = decontamination.without_items(docs, table)
     assert {r.doc_id for r in left.collect()} == set(plain) - {d for d, _ in want} and left.columns == docs.columns
+    unnamed = docs.withColumn("doc_id", F.lit(None).cast("long"))
+    assert decontamination.without_items(unnamed, table).count() == left.count()
     assert decontamination.contained_items(nothing, table).count() == 0
 
 

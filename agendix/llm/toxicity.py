@@ -18,10 +18,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agendix.llm.linear import FEATURE_BITS, fitted, labelled_sample, scored, sigmoid
+from agendix.llm.linear import fitted, labelled_sample, scored, sigmoid
 from agendix.llm.text import Remembered, materialised
 
 STEM = 5
+#: Enough codes that chance words of a text hardly ever share one with an insult.
+CODE_BITS = 21
 LETTERS = re.compile(r"[^\W\d_]+")
 #: Runs in scripts that put no spaces between words: Thai to Burmese, Khmer, kana and Han.
 UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30fa\u30fc-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]+")
@@ -33,7 +35,7 @@ PATTERNS = 6
 
 def code(word: str) -> int:
     """An even number that stands for the word; the next odd one stands for the word as a stem."""
-    return zlib.crc32(word.encode("utf-8", "surrogatepass")) >> (33 - FEATURE_BITS) << 1
+    return zlib.crc32(word.encode("utf-8", "surrogatepass")) >> (33 - CODE_BITS) << 1
 
 
 #: Word: its code, and that of its stem, which it shares with words of other endings.
@@ -59,7 +61,7 @@ def lexicon(rows: list[np.ndarray], labels: np.ndarray, least: int = 5) -> np.nd
     """
     toxic = [np.unique(rows[i]) for i in np.flatnonzero(labels == 1)]
     clean = [np.unique(rows[i]) for i in np.flatnonzero(labels == 0)]
-    count = lambda own: np.bincount(np.concatenate([*own, np.zeros(0, np.int64)]), minlength=1 << FEATURE_BITS)
+    count = lambda own: np.bincount(np.concatenate([*own, np.zeros(0, np.int64)]), minlength=1 << CODE_BITS)
     in_toxic, in_clean = count(toxic), count(clean)
     share, other = in_toxic / max(1, len(toxic)), in_clean / max(1, len(clean))
     gain = np.where((in_toxic >= least) & (share > 4 * other), share - other, 0)
@@ -79,7 +81,7 @@ def lexicon(rows: list[np.ndarray], labels: np.ndarray, least: int = 5) -> np.nd
 
 def places(words: np.ndarray) -> np.ndarray:
     """For every word code its place in the lexicon, or -1."""
-    place = np.full(1 << FEATURE_BITS, -1, np.int32)
+    place = np.full(1 << CODE_BITS, -1, np.int32)
     place[words] = np.arange(len(words))
     return place
 
@@ -177,7 +179,7 @@ def posterior(cast: list[np.ndarray], evidence: np.ndarray, prior: float) -> np.
 
 def with_votes(codes: np.ndarray, cast: np.ndarray) -> np.ndarray:
     """Features of the classifier: a text's distinct words, and its votes as features of their own at the end."""
-    return np.concatenate([np.unique(codes), (1 << FEATURE_BITS) + cast]).astype(np.int64)
+    return np.concatenate([np.unique(codes), (1 << CODE_BITS) + cast]).astype(np.int64)
 
 
 def classifier_features(words: np.ndarray):
@@ -193,7 +195,7 @@ def toxicity_model(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -
     cast = [votes(codes, place) for codes in rows]
     model = LabelModel(vote_counts(docs, words), cast, marks, voters)
     # Single words weigh little against votes, so that chance words of the sample do not decide.
-    scale = np.append(np.full(1 << FEATURE_BITS, 0.1), np.ones(voters))
+    scale = np.append(np.full(1 << CODE_BITS, 0.1), np.ones(voters))
     return words, fitted([with_votes(x, v) for x, v in zip(rows, cast, strict=True)], model.posterior(cast), scale)
 
 

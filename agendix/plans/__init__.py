@@ -1,2 +1,2 @@
 """The jobs. Each public job takes ``(spark, root, ...)``, reads the tables under ``root`` and
-returns a lazy DataFrame; jobs that publish tables also write them to the snapshot store."""
+returns a lazy DataFrame; jobs that publish tables also write them to a folder of Parquet tables."""

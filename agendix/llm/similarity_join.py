@@ -2,7 +2,7 @@
 
 Two documents are linked when they share at least 75 % of the union of their sets. The join has three steps:
 
-1. All shingles are counted over the corpus. A document whose shingles mostly occur nowhere else cannot be linked
+1. All shingles are counted over the corpus, those that very many documents have from counts within batches. A document whose shingles mostly occur nowhere else cannot be linked
    and drops out; most do.
 2. Of the others, two linked documents share one of their rarest shingles: of n shingles a partner may lack a quarter.
    Documents that share such a shingle, directly or through others, form a group.
@@ -22,12 +22,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agendix.llm.text import materialised, mixed, shingle_set, small_side
+from agendix.llm.text import materialised, mixed, shared_folder, shingle_set, small_side
 from agendix.operators.graph import connected
 
 BLOCK = 4000
 SHINGLES_PER_BIN = 4_000_000
 DOCS_AT_ONCE = 2000
+COMMON_SHARE = 200  # a shingle is common in a batch where one of so many sets has it
+COMMON_SHINGLES = 500_000
+COMMON_HOLDERS = 10_000
 PACKED = "bin int, sets binary, sizes binary, counts binary, shingles binary, commonness binary"
 LOW_BITS = 48
 
@@ -61,45 +64,100 @@ def unpacked(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
 
 
 def documents_as_sets(docs: DataFrame, key: str) -> DataFrame:
-    """Rows (key, set_id, n_shingles); set_id is NULL for texts without words."""
+    """Rows (key, set_id, n_shingles, common); set_id is NULL for texts without words.
+
+    ``common`` names the shingles that many sets of a batch have, and how many do; it stands on one row of the batch.
+    """
     def measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [(set_id(x), len(x)) if len(x := shingle_set(text)) else (None, 0) for text in batch["text"]]
-            yield pd.DataFrame({key: batch[key], "set_id": pd.array([x[0] for x in found], "Int64"), "n_shingles": [x[1] for x in found]})
+            for at in range(0, len(batch), DOCS_AT_ONCE):
+                part = batch[at:at + DOCS_AT_ONCE]
+                own, found = {}, []
+                for text in part["text"]:
+                    shingles = shingle_set(text)
+                    found.append((set_id(shingles) if len(shingles) else None, len(shingles)))
+                    own[found[-1][0]] = shingles
+                names, holders = np.unique(np.concatenate(list(own.values())), return_counts=True)
+                many = holders >= max(2, len(own) // COMMON_SHARE)
+                common = [{"shingle": int(x), "holders": int(n)} for x, n in zip(names[many].view(np.int64), holders[many], strict=True)]
+                yield pd.DataFrame({key: part[key], "set_id": pd.array([x[0] for x in found], "Int64"), "n_shingles": [x[1] for x in found],
+                                    "common": [common] + [None] * (len(part) - 1)})
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, "text").mapInPandas(measured, f"`{key}` {kind}, set_id long, n_shingles long")
+    return docs.select(key, "text").mapInPandas(
+        measured, f"`{key}` {kind}, set_id long, n_shingles long, common array<struct<shingle: long, holders: long>>")
 
 
-def shared_shingles(docs: DataFrame, bins: int) -> DataFrame:
-    """Rows of PACKED by set: the shingles of each set that other sets have too, with the logarithm of how many do."""
+def common_shingles(known: DataFrame, total: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles that very many sets have, ascending, and the logarithm of how many do.
+
+    Each stands for at least ``total / COMMON_SHINGLES`` of all ``total`` shingles, so there are at most COMMON_SHINGLES of them. A shingle that
+    is in more than one of COMMON_SHARE sets is common in some batch and thus counted here.
+    """
+    counts = known.select(F.inline("common")).groupBy("shingle").agg(F.sum("holders").alias("holders"))
+    rows = counts.filter(F.col("holders") >= max(COMMON_HOLDERS, -(-total // COMMON_SHINGLES))).toPandas()
+    names = rows["shingle"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(names)
+    return names[order], np.ceil(np.log2(rows["holders"].to_numpy(np.float64)[order]) * 3).astype(np.uint8)
+
+
+def shared_shingles(docs: DataFrame, bins: int, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """Rows of PACKED by set: the shingles of each set that other sets have too, with the logarithm of how many do.
+
+    The sets of a shingle meet in its bin to be counted. Those of the ``common`` shingles are known to be many, so they go to
+    bins of their own, below zero, over which both the set and the shingle spread them.
+    """
+    shared_common = docs.sparkSession.sparkContext.broadcast(common)
+
     def by_shingle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names, commonness = shared_common.value
         for batch in batches:
             for at in range(0, len(batch), DOCS_AT_ONCE):
                 own = {set_id(x): x for text in batch["text"][at:at + DOCS_AT_ONCE] if len(x := shingle_set(text))}
                 if own:
                     lengths = np.array([len(x) for x in own.values()])
                     shingles = np.concatenate(list(own.values()))
-                    sets = np.repeat(np.array(list(own), np.int64), lengths)
-                    place = ((shingles >> np.uint64(LOW_BITS)) * np.uint64(bins) >> np.uint64(64 - LOW_BITS)).astype(np.int64)
-                    yield pd.DataFrame(list(packed(place, sets, np.repeat(lengths, lengths), shingles, np.zeros(len(sets), np.uint8))))
+                    sets, sizes = np.repeat(np.array(list(own), np.int64), lengths), np.repeat(lengths, lengths)
+                    place = bin_of(shingles, bins)
+                    many = np.zeros(len(sets), np.uint8)
+                    if len(names):
+                        at_name = np.minimum(np.searchsorted(names, shingles), len(names) - 1)
+                        many = np.where(names[at_name] == shingles, commonness[at_name], 0).astype(np.uint8)
+                    spread = -1 - bin_of(mixed(shingles ^ sets.view(np.uint64)), bins)
+                    yield pd.DataFrame(list(packed(np.where(many > 0, spread, place), sets, sizes,
+                                                   np.where(many > 0, named_in(shingles, place), shingles), many)))
 
     def counted(rows: pd.DataFrame) -> pd.DataFrame:
-        sets, sizes, low, _ = unpacked(rows)
+        place = int(rows["bin"].iloc[0])
+        sets, sizes, low, common = unpacked(rows)
         order = np.lexsort((sets, low))
         sets, sizes, low = sets[order], sizes[order], low[order]
         new = np.append(True, (low[1:] != low[:-1]) | (sets[1:] != sets[:-1]))  # copies in several rows count once
-        sets, sizes, low = sets[new], sizes[new], low[new]
-        starts = np.flatnonzero(np.append(True, low[1:] != low[:-1]))
-        holders = np.repeat(counts := np.diff(starts, append=len(low)), counts)
-        kept = holders > 1
-        named = low[kept] ^ np.uint64(int(rows["bin"].iloc[0]) * 0x9E3779B97F4A % (1 << LOW_BITS))  # equal low bits of two bins differ again
-        out = packed(sets[kept] % bins, sets[kept], sizes[kept], named, np.ceil(np.log2(holders[kept]) * 3)) if kept.any() else ()
+        if place < 0:
+            out = packed(sets[new] % bins, sets[new], sizes[new], low[new], common[order][new])
+        else:
+            sets, sizes, low = sets[new], sizes[new], low[new]
+            starts = np.flatnonzero(np.append(True, low[1:] != low[:-1]))
+            holders = np.repeat(counts := np.diff(starts, append=len(low)), counts)
+            kept = holders > 1
+            out = packed(sets[kept] % bins, sets[kept], sizes[kept], named_in(low[kept], place), np.ceil(np.log2(holders[kept]) * 3)) \
+                if kept.any() else ()
         return pd.DataFrame(list(out), columns=[x.split()[0] for x in PACKED.split(", ")])
 
     return docs.select("text").mapInPandas(by_shingle, PACKED).groupBy("bin").applyInPandas(counted, PACKED)
 
 
+def bin_of(shingles: np.ndarray, bins: int) -> np.ndarray:
+    """An even choice of a bin by the upper half of each shingle."""
+    return ((shingles >> np.uint64(32)) * np.uint64(bins) >> np.uint64(32)).astype(np.int64)
+
+
+def named_in(shingles: np.ndarray, place: np.ndarray | int) -> np.ndarray:
+    """The low bits of shingles, told apart by their bins: equal low bits of two bins differ again."""
+    low = shingles & np.uint64((1 << LOW_BITS) - 1)
+    return low ^ (np.atleast_1d(place).astype(np.uint64) * np.uint64(0x9E3779B97F4A) & np.uint64((1 << LOW_BITS) - 1))
+
+
 def possible_partners(shared: DataFrame) -> DataFrame:
     """Rows (set_id, n, shingles, rarest) of the sets that share enough to be linked at all.
 
@@ -214,9 +272,9 @@ def connected_documents(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     Texts without words, NULL included, have an empty set and are linked with nothing. Shorter texts than a shingle are linked with
     those of the same words. Copies count as linked. Every row of ``docs`` gives one row; keys must not be NULL.
     """
-    known = materialised(documents_as_sets(docs, key))
+    known = materialised(documents_as_sets(docs, key))  # holds the common shingles of every batch as well
     total = known.agg(F.sum("n_shingles")).first()[0] or 0
-    sets = materialised(possible_partners(shared_shingles(docs, 1 + total // SHINGLES_PER_BIN)))
+    sets = materialised(possible_partners(shared_shingles(docs, 1 + total // SHINGLES_PER_BIN, common_shingles(known, total))))
     rarest = sets.select("set_id", F.explode("rarest").alias("shingle"))
     firsts = rarest.groupBy("shingle").agg(F.min("set_id").alias("b"), F.count("*").alias("n")).filter("n > 1")
     groups = materialised(connected(rarest.join(firsts, "shingle").select(F.col("set_id").alias("a"), "b")))
@@ -234,7 +292,18 @@ def connected_documents(docs: DataFrame, key: str = "doc_id") -> DataFrame:
 
 
 def without_near_copies(docs: DataFrame, key: str = "doc_id") -> DataFrame:
-    """One document of each class of linked ones, that with the smallest key; rows with equal keys stay together."""
-    classes = connected_documents(docs, key)
-    copies = small_side(materialised(classes.filter(F.col("component_id") != F.col(key)).select(key).distinct()))
-    return docs.join(copies, key, "left_anti").select(*docs.columns)
+    """One document of each class of linked ones: that with the smallest key, NULL last.
+
+    Rows are told apart by numbers of their own, so repeated rows, and rows with one key or none, count as documents like all others.
+    """
+    spark, number = docs.sparkSession, "__row"
+    folder = shared_folder(spark, "numbered")
+    docs.withColumn(number, F.monotonically_increasing_id()).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    classes = connected_documents(rows, number)
+    several = classes.groupBy("component_id").agg(F.count("*").alias("n")).filter("n > 1")
+    members = classes.join(several, "component_id").join(rows.select(number, key), number)
+    members = materialised(members.select("component_id", number, F.struct(F.col(key).isNull(), key, number).alias("place")))
+    first = members.groupBy("component_id").agg(F.min("place").alias("first"))
+    copies = members.join(first, "component_id").filter(F.col("place") != F.col("first")).select(number)
+    return rows.join(small_side(materialised(copies)), number, "left_anti").select(*docs.columns)

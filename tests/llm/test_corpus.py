@@ -120,6 +120,24 @@ def test_groups_in_blocks_give_the_same_links(docs, monkeypatch):
     want = sorted(map(tuple, similarity_join.connected_documents(docs).collect()))
     monkeypatch.setattr(similarity_join, "BLOCK", 2)
     assert sorted(map(tuple, similarity_join.connected_documents(docs).collect())) == want
+    monkeypatch.setattr(similarity_join, "COMMON_HOLDERS", 2)
+    monkeypatch.setattr(similarity_join, "SHINGLES_PER_BIN", 500)
+    assert sorted(map(tuple, similarity_join.connected_documents(docs.coalesce(1)).collect())) == want
+
+
+def test_one_document_of_each_class_stays(spark, docs):
+    """Repeated rows and rows without an id are documents like all others."""
+    no_id = spark.createDataFrame([(None, words(80, 30), "a", "x", "y", "z"), (None, words(80, 30) + " end", "a", "x", "y", "z"),
+                                   (None, words(1, 60), "a", "x", "y", "z")], SCHEMA)
+    everything = docs.unionByName(no_id)
+    left = [(r.doc_id, r.text) for r in similarity_join.without_near_copies(everything).collect()]
+    texts = [r.text for r in everything.collect()]
+    linked = lambda a, b: len(a) and 100 * len(a & b) >= 75 * len(a | b)
+    sets = [shingles(text) for _, text in left]
+    assert not any(linked(a, b) for a, b in itertools.combinations(sets, 2))
+    assert all(any(linked(shingles(text), kept) for kept in sets) for text in texts if shingles(text))
+    assert sum(not shingles(text) for _, text in left) == sum(not shingles(text) for text in texts)
+    assert (0, words(1, 60)) in left
 
 
 def test_tree_search_finds_exactly_the_linked_sets():

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from agendix.functions import digits_only
 from agendix.functions.dates import ts_literal
+from agendix.operators.changes import dedupe_feed, merge_feed
 from agendix.operators.graph import components, kept
 from agendix.operators.ordering import sum_before
 from agendix.operators.shape import conform, scalar
 from agendix.plans.billing import recompute_totals
+from agendix.plans.changes import derive_service_log
 from agendix.plans.scheduling import client_key
 from agendix.sources.output import new_folder, write_tables
 from agendix.sources.tables import Tables
@@ -159,7 +161,6 @@ def service_demand_forecast(spark: SparkSession, root: str, horizon: int = 4, hi
     last ``history`` weeks with a linear trend over them (damped by ``alpha``), never below 0.
     Per-service series are a few hundred weeks, so the per-service window over weeks is small.
     """
-    from agendix.operators.changes import dedupe_feed, merge_feed
     t = Tables(spark, root)
     merged = merge_feed(t.citas.select(*t.citas.columns), dedupe_feed(t.cambios_citas))
     made = F.coalesce(F.col("creado_en"), F.col("fecha_hora")).cast("timestamp")
@@ -190,22 +191,28 @@ def service_demand_forecast(spark: SparkSession, root: str, horizon: int = 4, hi
     return conform(df, "servicio_id BIGINT, semana DATE, semanas_adelante INT, citas_previstas DOUBLE")
 
 
-def sold_together(spark: SparkSession, root: str, block: int = 500) -> DataFrame:
-    """For every two items on a common invoice: on how many invoices they meet, and how much more often than chance.
+def pairs_in_baskets(baskets: DataFrame, basket: str, item: str, block: int = 500) -> DataFrame:
+    """Rows (item_a, item_b, juntos) for every two items, item_a the smaller, with the number of baskets that hold both.
 
-    Pairs form between blocks of at most about ``block`` items of an invoice, so that the many pairs of a large invoice are shared between tasks.
+    ``baskets`` has distinct (basket, item) rows. Pairs form between blocks of at most about ``block`` items of a basket, so that the many
+    pairs of a large basket are shared between tasks.
     """
+    sizes = baskets.groupBy(basket).agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"), F.count("*").alias("items")).filter("items > 1")
+    placed = baskets.join(sizes, basket).withColumn("own", F.pmod(F.xxhash64(item), F.col("blocks")).cast("int")) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    placed = placed.select(basket, F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", item)
+    a, b = (placed.select(basket, "low", "high", F.col("own").alias(f"own_{x}"), F.col(item).alias(f"item_{x}")) for x in "ab")
+    # Items of one block meet where both blocks are theirs, items of two blocks where these two are.
+    met = a.join(b, [basket, "low", "high"]).filter((F.col("item_a") < F.col("item_b")) & ((F.col("own_a") == F.col("own_b")) == (F.col("low") == F.col("high"))))
+    return met.groupBy("item_a", "item_b").agg(F.count("*").alias("juntos"))
+
+
+def sold_together(spark: SparkSession, root: str, block: int = 500) -> DataFrame:
+    """For every two items on a common invoice: on how many invoices they meet, and how much more often than chance."""
     t = Tables(spark, root)
     item = F.coalesce(F.concat(F.lit("p:"), F.col("idProducto")), F.concat(F.lit("s:"), F.col("idServicio")))
     baskets = kept(t.detallefactura.select("idFact", item.alias("item")).filter("item is not null").distinct())
-    sizes = baskets.groupBy("idFact").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"), F.count("*").alias("items")).filter("items > 1")
-    placed = baskets.join(sizes, "idFact").withColumn("own", F.pmod(F.xxhash64("item"), F.col("blocks")).cast("int")) \
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    placed = placed.select("idFact", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "item")
-    a, b = (placed.select("idFact", "low", "high", F.col("own").alias(f"own_{x}"), F.col("item").alias(f"item_{x}")) for x in "ab")
-    # Items of one block meet where both blocks are theirs, items of two blocks where these two are.
-    met = a.join(b, ["idFact", "low", "high"]).filter((F.col("item_a") < F.col("item_b")) & ((F.col("own_a") == F.col("own_b")) == (F.col("low") == F.col("high"))))
-    pairs = met.groupBy("item_a", "item_b").agg(F.count("*").alias("facturas"))
+    pairs = pairs_in_baskets(baskets, "idFact", "item", block).withColumnRenamed("juntos", "facturas")
     single = baskets.groupBy("item").agg(F.count("*").alias("n"))
     for x in "ab":
         pairs = pairs.join(single.select(F.col("item").alias(f"item_{x}"), F.col("n").alias(f"facturas_{x}")), f"item_{x}")
@@ -214,6 +221,82 @@ def sold_together(spark: SparkSession, root: str, block: int = 500) -> DataFrame
     return conform(pairs.withColumn("elevacion", lift), "item_a STRING, item_b STRING, facturas BIGINT, facturas_a BIGINT, facturas_b BIGINT, elevacion DOUBLE")
 
 
+def service_suggestions(spark: SparkSession, root: str, most: int = 5) -> DataFrame:
+    """Up to ``most`` services for each client that they have never had, by what clients with similar visits have had.
+
+    Two services are alike by the share of clients who have had both among those who have had either. A service scores the sum of its likeness
+    to all that the client has had, in exact decimals, so that reruns give the same order. Rows per client never exceed the services there are.
+    """
+    t = Tables(spark, root)
+    had = kept(t.citas.filter("usuario_id is not null and estado = 'finalizada'").select("usuario_id", "servicio_id").distinct())
+    clients = had.groupBy("servicio_id").agg(F.count("*").alias("n"))
+    pairs = pairs_in_baskets(had, "usuario_id", "servicio_id")
+    for x in "ab":
+        pairs = pairs.join(clients.select(F.col("servicio_id").alias(f"item_{x}"), F.col("n").alias(f"n_{x}")), f"item_{x}")
+    either = (F.col("n_a") + F.col("n_b") - F.col("juntos")).cast("decimal(20,0)")
+    pairs = pairs.withColumn("likeness", F.col("juntos").cast("decimal(20,0)") / either)
+    alike = pairs.select(F.inline(F.array(*[F.struct(F.col(x).alias("servicio_id"), F.col(y).alias("otro"), "likeness")
+                                            for x, y in (("item_a", "item_b"), ("item_b", "item_a"))])))
+    offered = alike.join(t.servicios.select(F.col("id").alias("otro")), "otro", "left_semi")
+    scored = had.join(offered, "servicio_id").groupBy("usuario_id", F.col("otro").alias("servicio_id")).agg(F.round(F.sum("likeness"), 6).alias("puntos"))
+    new = scored.filter("puntos > 0").join(had, ["usuario_id", "servicio_id"], "left_anti")
+    place = F.row_number().over(Window.partitionBy("usuario_id").orderBy(F.desc("puntos"), "servicio_id"))
+    return conform(new.withColumn("puesto", place).filter(F.col("puesto") <= most), "usuario_id BIGINT, puesto INT, servicio_id BIGINT, puntos DOUBLE")
+
+
+def person_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """One profile per real person: their accounts and guest visits joined, with visits, spend, and first and last appointment.
+
+    Who is the same person is decided by ``guest_identity_resolution``. Appointments of accounts that no longer exist belong to nobody.
+    """
+    t = Tables(spark, root)
+    guest = F.col("usuario_id").isNull()
+    visits = t.citas.select("id", "usuario_id", "servicio_id", "estado", "fecha_hora").join(t.servicios.select(F.col("id").alias("servicio_id"), "precio"), "servicio_id", "left")
+    done = F.col("estado") == "finalizada"
+    per_account = visits.groupBy(F.when(guest, "c").otherwise("u").alias("tipo"), F.coalesce("usuario_id", "id").alias("id")).agg(
+        F.count("*").alias("citas"), F.count_if(done).alias("finalizadas"), F.sum(F.when(done, F.col("precio"))).alias("gasto"),
+        F.min("fecha_hora").alias("primera"), F.max("fecha_hora").alias("ultima"))
+    people = guest_identity_resolution(spark, root).join(per_account, ["tipo", "id"], "left").groupBy("persona").agg(
+        F.count_if(F.col("tipo") == "u").alias("cuentas"),
+        *[F.coalesce(F.sum(F.when(F.col("tipo") == kind, F.col("citas"))), F.lit(0)).alias(name) for kind, name in (("u", "citas_cuenta"), ("c", "citas_invitado"))],
+        F.coalesce(F.sum("finalizadas"), F.lit(0)).alias("finalizadas"), F.coalesce(F.sum("gasto"), F.lit(0)).alias("gasto_total"),
+        F.min("primera").alias("primera_cita"), F.max("ultima").alias("ultima_cita"))
+    names = t.usuarios.select(F.concat(F.lit("u:"), "id").alias("persona"), "nombre").unionByName(
+        t.citas.filter(guest).select(F.concat(F.lit("c:"), "id").alias("persona"), F.col("nombre_invitado").alias("nombre")))
+    return conform(people.join(names, "persona", "left"),
+                   "persona STRING, nombre STRING, cuentas BIGINT, citas_cuenta BIGINT, citas_invitado BIGINT, finalizadas BIGINT, "
+                   "gasto_total DECIMAL(20,2), primera_cita TIMESTAMP_NTZ, ultima_cita TIMESTAMP_NTZ")
+
+
+def price_change_effect(spark: SparkSession, root: str, days: int = 28) -> DataFrame:
+    """For each service price change, the bookings made in the ``days`` before and after it, of that service and of all.
+
+    Each span is the difference of two running counts, taken at its ends, so no booking is joined with the changes around it.
+    """
+    t = Tables(spark, root)
+    day, micros = 86_400_000_000, lambda c: F.unix_micros(F.col(c).cast("timestamp"))
+    feed = dedupe_feed(t.cambios_citas)
+    changed = kept(derive_service_log(dedupe_feed(t.cambios_servicios)).filter(F.col("tipo") == "precio")
+                   .select("seq", "servicio_id", "fecha_cambio", "precio_anterior", "precio_nuevo").withColumn("at", micros("fecha_cambio")))
+    everything = F.lit("todas")
+    made = feed.filter("op = 'INSERT'").select(F.explode(F.array(F.col("after.servicio_id").cast("string"), everything)).alias("key"), micros("ts").alias("at")) \
+        .filter("key is not null").groupBy("key", "at").agg(F.count("*").alias("n"))
+    ends = changed.select("seq", F.explode(F.array(F.col("servicio_id").cast("string"), everything)).alias("key"), "at") \
+        .select("seq", "key", F.posexplode(F.array(*[F.col("at") + F.lit(i * days * day) for i in (-1, 0, 1)])).alias("end", "at")).withColumn("n", F.lit(0))
+    counts = sum_before(made.unionByName(ends, allowMissingColumns=True), "key", "at", "n", "before", width=day).filter("seq is not null")
+    at_end = lambda end, total: F.max(F.when((F.col("end") == end) & ((F.col("key") == everything) == F.lit(total)), F.col("before")))
+    spans = counts.groupBy("seq").agg(*[(at_end(i + 1, total) - at_end(i, total)).alias(f"{name}_{side}")
+                                        for name, total in (("reservas", False), ("todas", True)) for i, side in enumerate(("antes", "despues"))])
+    covered = feed.agg(F.min(micros("ts")).alias("first"), F.max(micros("ts")).alias("last"))
+    whole = F.coalesce((F.col("at") - days * day >= F.col("first")) & (F.col("at") + days * day <= F.col("last")), F.lit(False))
+    ratio = (F.col("reservas_despues") / F.col("reservas_antes")) / (F.col("todas_despues") / F.col("todas_antes"))
+    usable = (F.col("reservas_antes") > 0) & (F.col("todas_antes") > 0) & (F.col("todas_despues") > 0)
+    df = changed.join(spans, "seq").join(F.broadcast(covered), how="cross")  # one row
+    return conform(df.withColumns({"indice": F.when(usable, ratio), "completo": whole}),
+                   "seq BIGINT, servicio_id BIGINT, fecha_cambio TIMESTAMP_NTZ, precio_anterior DECIMAL(10,2), precio_nuevo DECIMAL(10,2), "
+                   "reservas_antes BIGINT, reservas_despues BIGINT, todas_antes BIGINT, todas_despues BIGINT, indice DOUBLE, completo BOOLEAN")
+
+
 def client_return_rhythm(spark: SparkSession, root: str, as_of: str = "2025-07-01 00:00:00") -> DataFrame:
     """Each client's median gap between visit days, and how overdue the next visit is.
 

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from agendix.functions import fold_key, half_up, text_or_empty
 from agendix.functions.dates import ts_literal
-from agendix.operators.changes import change_key, dedupe_feed, merge_feed
+from agendix.operators.changes import change_key, dedupe_feed, last_changes, merge_feed
+from agendix.operators.graph import kept
 from agendix.operators.ordering import global_position
 from agendix.operators.scan import last_value
 from agendix.operators.shape import conform, max_key, scalar
+from agendix.plans.reports import compute_client_stats
 from agendix.schemas import TABLES
 from agendix.sources.output import publish
 from agendix.sources.tables import Tables
@@ -297,42 +299,89 @@ def affected_clients(feed: DataFrame) -> DataFrame:
         .where(F.col("cliente_id").isNotNull()).distinct()
 
 
-def refresh_stats(citas: DataFrame, feed: DataFrame, servicios: DataFrame, prior: DataFrame | None = None) -> DataFrame:
-    """Client statistics after a de-duplicated appointment feed, recomputing only affected clients.
+VISIT_COLUMNS = ["id", "usuario_id", "servicio_id", "estado", "fecha_hora"]
 
-    Kept quirk of the source: an affected client left with no appointments counts one.
+
+def stat_differences(before: DataFrame, after: DataFrame, servicios: DataFrame) -> DataFrame:
+    """Per client, what replacing the appointments ``before`` by those ``after`` adds to each count and sum.
+
+    ``llega`` and ``sale`` are the latest dates among the appointments that came and those that went.
+    """
+    signed = before.select(*VISIT_COLUMNS, F.lit(-1).alias("sign")).unionByName(after.select(*VISIT_COLUMNS, F.lit(1).alias("sign")))
+    priced = signed.filter("usuario_id is not null").join(servicios.select(F.col("id").alias("servicio_id"), "precio"), "servicio_id", "left")
+    done, day = F.col("estado") == "finalizada", F.to_date("fecha_hora")
+    return priced.groupBy(F.col("usuario_id").alias("cliente_id")).agg(
+        F.sum("sign").alias("mas_citas"), F.sum(F.when(done, F.col("sign"))).alias("mas_completadas"),
+        F.sum(F.when(F.col("estado") == "cancelada", F.col("sign"))).alias("mas_canceladas"),
+        F.sum(F.when(done, F.col("sign") * F.col("precio"))).alias("mas_gasto"),
+        F.max(F.when(F.col("sign") > 0, day)).alias("llega"), F.max(F.when(F.col("sign") < 0, day)).alias("sale"))
+
+
+def refresh_stats(citas: DataFrame, feed: DataFrame, servicios: DataFrame, prior: DataFrame | None = None, applied: int = -1,
+                  repriced: DataFrame | None = None) -> DataFrame:
+    """Client statistics after a de-duplicated appointment feed: the prior ones plus what the changed appointments add and take away.
+
+    ``prior`` already holds the changes up to seq ``applied``; by default it is computed from ``citas``. Only a few clients are counted anew
+    from all their appointments: those who lost their latest one, those with a finalised one of a service in ``repriced``, and those whose
+    prior row is not ``exacta``. That column is false where a row differs from the client's appointments: an emptied client counts one
+    (kept quirk of the source), and a client whom no change names keeps the row even if an appointment went to somebody else.
     """
-    from agendix.plans.reports import compute_client_stats
-    cols = ["usuario_id", "servicio_id", "estado", "fecha_hora"]
     if prior is None:
-        prior = compute_client_stats(citas.select(*cols), servicios)
-    merged = merge_feed(citas, feed)
-    touched = affected_clients(feed)
-    again = compute_client_stats(
-        merged.select(*cols).join(touched.withColumnRenamed("cliente_id", "usuario_id"), "usuario_id", "left_semi"),
-        servicios)
-    emptied = touched.join(again.select("cliente_id"), "cliente_id", "left_anti").select(
-        "cliente_id", F.lit(1).cast("bigint").alias("total_citas"), F.lit(0).cast("bigint").alias("citas_completadas"),
-        F.lit(0).cast("bigint").alias("citas_canceladas"), F.lit(0).cast("decimal(12,2)").alias("gasto_total"),
-        F.lit(None).cast("date").alias("ultima_cita"))
-    kept = prior.join(touched, "cliente_id", "left_anti").withColumn("actualizado", F.lit(False))
-    fresh = again.unionByName(emptied).withColumn("actualizado", F.lit(True))
-    return conform(kept.unionByName(fresh, allowMissingColumns=True), REFRESH_COLUMNS)
+        prior = compute_client_stats(citas.select(*VISIT_COLUMNS), servicios).withColumn("exacta", F.lit(True))
+    new, old = feed.filter(F.col("seq") > applied), feed.filter(F.col("seq") <= applied)
+    last = kept(last_changes(new).select(F.col("__key").alias("id"), "__last"))
+    ids = last.select("id")
+    replaced = merge_feed(citas.select(*VISIT_COLUMNS).join(ids, "id", "left_semi"),
+                          old.withColumn("id", change_key()).join(ids, "id", "left_semi").drop("id"))
+    differences = kept(stat_differences(replaced, last.filter("__last.op != 'DELETE'").select("__last.after.*"), servicios))
+    touched = affected_clients(new)
+    now = touched.join(prior, "cliente_id", "left").join(differences, "cliente_id", "left")
+    sums = {"total_citas": "mas_citas", "citas_completadas": "mas_completadas", "citas_canceladas": "mas_canceladas", "gasto_total": "mas_gasto"}
+    now = now.withColumns({c: F.coalesce(c, F.lit(0)) + F.coalesce(more, F.lit(0)) for c, more in sums.items()})
+    lost_latest = (F.col("sale") >= F.col("ultima_cita")) & (F.coalesce(F.col("llega") < F.col("ultima_cita"), F.lit(True)))
+    now = kept(now.withColumns({"ultima_cita": F.greatest("ultima_cita", "llega"), "anew": F.coalesce(lost_latest, F.lit(False)) | ~F.coalesce("exacta", F.lit(True))}))
+    anew = now.filter("anew").select("cliente_id")
+    if repriced is not None:
+        theirs = citas.filter("estado = 'finalizada'").select("usuario_id", "servicio_id").unionByName(
+            old.filter("after.estado = 'finalizada'").select("after.usuario_id", "after.servicio_id"))
+        theirs = theirs.join(repriced.select(F.col("id").alias("servicio_id")), "servicio_id", "left_semi").select(F.col("usuario_id").alias("cliente_id"))
+        anew = anew.unionByName(touched.join(theirs, "cliente_id", "left_semi")).distinct()
+    anew = kept(anew)
+    visits = merge_feed(citas.select(*VISIT_COLUMNS), feed).join(anew.select(F.col("cliente_id").alias("usuario_id")), "usuario_id", "left_semi")
+    counted = anew.join(compute_client_stats(visits, servicios), "cliente_id", "left").withColumn("total_citas", F.coalesce("total_citas", F.lit(0)))
+    fresh = now.join(anew, "cliente_id", "left_anti").select(*counted.columns).unionByName(counted)
+    empty = F.col("total_citas") == 0
+    fresh = fresh.select("cliente_id", F.when(empty, 1).otherwise(F.col("total_citas")).alias("total_citas"),
+                         *[F.when(empty, 0).otherwise(F.col(c)).alias(c) for c in list(sums)[1:]],
+                         F.when(~empty, F.col("ultima_cita")).alias("ultima_cita"), (~empty).alias("exacta"), F.lit(True).alias("actualizado"))
+    rest = prior.join(touched, "cliente_id", "left_anti").join(differences.select("cliente_id", F.lit(True).alias("missed")), "cliente_id", "left")
+    rest = rest.withColumns({"exacta": F.col("exacta") & F.col("missed").isNull(), "actualizado": F.lit(False)})
+    columns = REFRESH_COLUMNS + ", exacta BOOLEAN"
+    return conform(rest, columns).unionByName(conform(fresh, columns))
 
 
 def refresh_client_stats(spark: SparkSession, root: str, out: str | None = None, previous: str | None = None) -> DataFrame:
-    """Client statistics after the appointment feed; publishes estadisticas_clientes with run stamps."""
+    """Client statistics after the appointment feed; publishes estadisticas_clientes with run stamps.
+
+    A run that gets the folder of an earlier one as ``previous`` goes on from its statistics: it reads the changes since then and keeps the
+    first registration time of each client.
+    """
     t = Tables(spark, root)
-    stats = refresh_stats(t.citas, dedupe_feed(t.cambios_citas), t.servicios)
+    feed, prices = dedupe_feed(t.cambios_citas), t.servicios.select("id", "precio")
     now = F.lit(_dt.datetime.now().replace(microsecond=0)).cast("timestamp_ntz")
-    table = stats.withColumns({"fecha_actualizacion": F.when(F.col("actualizado"), now), "fecha_registro": now})
+    applied = feed.agg(F.max("seq").alias("seq"))
+    stamps = ["fecha_actualizacion", "fecha_registro"]
     if previous:
-        before = spark.read.parquet(f"{previous}/estadisticas_clientes.parquet").select(
-            "cliente_id", F.col("fecha_actualizacion").alias("__changed"), F.col("fecha_registro").alias("__registered"))
-        table = table.join(before, "cliente_id", "left").withColumns({
-            "fecha_actualizacion": F.coalesce("fecha_actualizacion", "__changed"), "fecha_registro": F.coalesce("__registered", "fecha_registro")})
-        table = table.drop("__changed", "__registered")
-    published = publish(spark, out, "estadisticas_clientes", {"estadisticas_clientes": table})
+        before, earlier, old_prices = (spark.read.parquet(f"{previous}/{name}.parquet") for name in ("estadisticas_clientes", "aplicado", "precios"))
+        changed = prices.join(old_prices.withColumnRenamed("precio", "antes"), "id", "full").filter(~F.col("precio").eqNullSafe(F.col("antes")))
+        stats = refresh_stats(t.citas, feed, t.servicios, before.drop("actualizado", *stamps), scalar(earlier, -1), changed)
+        stats = stats.join(before.select("cliente_id", *stamps), "cliente_id", "left")
+        applied = applied.unionByName(earlier).agg(F.max("seq").alias("seq"))
+    else:
+        stats = refresh_stats(t.citas, feed, t.servicios).withColumns({c: F.lit(None).cast("timestamp_ntz") for c in stamps})
+    table = stats.withColumns({"fecha_actualizacion": F.when(F.col("actualizado"), now).otherwise(F.col("fecha_actualizacion")),
+                               "fecha_registro": F.coalesce("fecha_registro", now)})
+    published = publish(spark, out, "estadisticas_clientes", {"estadisticas_clientes": table, "aplicado": applied, "precios": prices})
     return conform(published["estadisticas_clientes"], REFRESH_COLUMNS)
 
 

@@ -8,6 +8,7 @@ import re
 import pandas as pd
 
 from agendix.plans import analytics
+from agendix.sources.tables import Tables
 
 
 def citas(data_dir, folder="sf0.01"):
@@ -118,3 +119,30 @@ def test_forecast_beats_zero_on_held_out_weeks(spark, data_dir):
     mae = (fc.citas_previstas - fc.real).abs().mean()
     assert len(fc) == 4 * c.servicio_id.nunique()
     assert mae < fc.real.abs().mean()
+
+
+def test_profiles_hold_every_visit_of_a_person(spark, data_dir):
+    """Against a plain loop over the appointments, with the people of the identity job."""
+    root = os.path.join(data_dir, "odd")
+    persona = {(r.tipo, r.id): r.persona for r in analytics.guest_identity_resolution(spark, root).collect()}
+    tables = Tables(spark, root)
+    price = {r.id: r.precio for r in tables.servicios.collect()}
+    names = {f"u:{r.id}": r.nombre for r in tables.usuarios.collect()}
+    want = {p: [0, 0, 0, 0, 0, []] for p in persona.values()}
+    for kind, _ in persona:
+        want[persona[kind, _]][0] += kind == "u"
+    for r in tables.citas.collect():
+        if r.usuario_id is None:
+            names[f"c:{r.id}"] = r.nombre_invitado
+        person = persona.get(("c", r.id) if r.usuario_id is None else ("u", r.usuario_id))
+        if person:
+            row = want[person]
+            row[1 if r.usuario_id is not None else 2] += 1
+            if r.estado == "finalizada":
+                row[3] += 1
+                row[4] += price.get(r.servicio_id) or 0
+            row[5] += [r.fecha_hora]
+    got = analytics.person_profiles(spark, root).collect()
+    assert len(got) == len(want)
+    assert {r.persona: tuple(r)[1:] for r in got} == {
+        p: (names[p], *x[:5], min(x[5], default=None), max(x[5], default=None)) for p, x in want.items()}

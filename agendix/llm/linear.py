@@ -9,6 +9,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from agendix.llm.text import materialised
+
 FEATURE_BITS = 18
 Features = Callable[[list[str]], Iterator[np.ndarray]]
 
@@ -22,9 +24,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, features: Fe
             yield pd.DataFrame({"label": batch["__label"], "features": [x.astype("<i4").tobytes() for x in features(batch["text"])]})
 
     texts = docs.select(key, F.coalesce("text", F.lit("")).alias("text"))
-    rows = texts.join(F.broadcast(chosen), key).select("__label", "text").mapInPandas(extract, "label int, features binary").toPandas()
-    rows = rows.sort_values(["label", "features"])  # the same model however the rows arrive
-    return [np.frombuffer(x, "<i4") for x in rows["features"]], rows["label"].to_numpy(np.int64)
+    found = materialised(texts.join(F.broadcast(chosen), key).select("__label", "text").mapInPandas(extract, "label int, features binary"))
+    # They come in a few parts, one after another, so that Spark's driver never holds copies of the whole sample.
+    parts = found.coalesce(1 + max_rows // 2_000).toLocalIterator()
+    rows = sorted((row["label"], bytes(row["features"])) for row in parts)  # the same model however the rows arrive
+    return [np.frombuffer(x, "<i4") for _, x in rows], np.array([mark for mark, _ in rows], np.int64)
 
 
 def hinge_weights(rows: list[np.ndarray], signs: np.ndarray, costs: np.ndarray, scale: np.ndarray, epochs: int = 12, seed: int = 0) -> np.ndarray:

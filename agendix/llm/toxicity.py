@@ -59,34 +59,51 @@ def lexicon(rows: list[np.ndarray], labels: np.ndarray, least: int = 5) -> np.nd
     A word that mostly occurs together with a chosen one adds nothing and is passed over, such as the other words
     of a text that was copied many times.
     """
-    toxic = [np.unique(rows[i]) for i in np.flatnonzero(labels == 1)]
-    clean = [np.unique(rows[i]) for i in np.flatnonzero(labels == 0)]
-    count = lambda own: np.bincount(np.concatenate([*own, np.zeros(0, np.int64)]), minlength=1 << CODE_BITS)
-    in_toxic, in_clean = count(toxic), count(clean)
-    share, other = in_toxic / max(1, len(toxic)), in_clean / max(1, len(clean))
-    gain = np.where((in_toxic >= least) & (share > 4 * other), share - other, 0)
-    chosen, texts = [], []
-    owners = np.repeat(np.arange(len(toxic)), [len(own) for own in toxic])
-    owners, ends = owners[np.argsort(np.concatenate([*toxic, np.zeros(0, np.int64)]), kind="stable")], np.cumsum(in_toxic)
-    for word in np.lexsort((np.arange(len(gain)) % 2, -gain)):  # a stem only where it tells more than a word
-        if gain[word] <= 0 or gain[word] < 0.05 * gain.max():
-            break
-        has = np.zeros(len(toxic), bool)
-        has[owners[ends[word] - in_toxic[word]:ends[word]]] = True
-        if all((has & before).sum() < 0.7 * min(has.sum(), before.sum()) for before in texts):
+    toxic, clean = np.flatnonzero(labels == 1), np.flatnonzero(labels == 0)
+    in_toxic, in_clean = (texts_with_code(rows[i] for i in own) for own in (toxic, clean))
+    frequent = np.flatnonzero(in_toxic >= least)
+    share, other = in_toxic[frequent] / max(1, len(toxic)), in_clean[frequent] / max(1, len(clean))
+    gain = np.where(share > 4 * other, share - other, 0)
+    telling = (gain > 0) & (gain >= 0.05 * gain.max(initial=0))
+    candidates, gain = frequent[telling], gain[telling]
+    has = np.zeros((len(candidates), len(toxic)), bool)
+    for text, i in enumerate(toxic):
+        has[:, text] = np.isin(candidates, rows[i])
+    chosen = []
+    for word in np.lexsort((candidates % 2, -gain)):  # a stem only where it tells more than a word
+        if all((has[word] & has[before]).sum() < 0.7 * min(has[word].sum(), has[before].sum()) for before in chosen):
             chosen.append(word)
-            texts.append(has)
-    return np.array(chosen, np.int64)
+    return candidates[chosen].astype(np.int64)
 
 
-def places(words: np.ndarray) -> np.ndarray:
-    """For every word code its place in the lexicon, or -1."""
-    place = np.full(1 << CODE_BITS, -1, np.int32)
-    place[words] = np.arange(len(words))
-    return place
+def texts_with_code(texts: Iterator[np.ndarray]) -> np.ndarray:
+    """For every word code the number of texts that have it."""
+    counts = np.zeros(1 << CODE_BITS, np.int32)
+    for codes in texts:
+        counts[np.unique(codes)] += 1
+    return counts
 
 
-def votes(codes: np.ndarray, place: np.ndarray) -> np.ndarray:
+class Places:
+    """For every word code its place in the lexicon, or -1. Only the words are sent to tasks; each makes the table anew."""
+
+    def __init__(self, words: np.ndarray):
+        self.words = words
+        self.table = np.full(1 << CODE_BITS, -1, np.int32)
+        self.table[words] = np.arange(len(words))
+
+    def __getitem__(self, codes: np.ndarray) -> np.ndarray:
+        return self.table[codes]
+
+    def __reduce__(self):
+        return Places, (self.words,)
+
+
+def places(words: np.ndarray) -> Places:
+    return Places(words)
+
+
+def votes(codes: np.ndarray, place: Places) -> np.ndarray:
     """The voters that vote on one text, ascending: patterns of its lexicon words (none, one, several, sparse, dense, very dense), then the words."""
     used = place[codes]
     used = used[used >= 0]
@@ -179,7 +196,7 @@ def posterior(cast: list[np.ndarray], evidence: np.ndarray, prior: float) -> np.
 
 def with_votes(codes: np.ndarray, cast: np.ndarray) -> np.ndarray:
     """Features of the classifier: a text's distinct words, and its votes as features of their own at the end."""
-    return np.concatenate([np.unique(codes), (1 << CODE_BITS) + cast]).astype(np.int64)
+    return np.concatenate([np.unique(codes), (1 << CODE_BITS) + cast]).astype(np.int32)
 
 
 def classifier_features(words: np.ndarray):
@@ -196,7 +213,9 @@ def toxicity_model(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -
     model = LabelModel(vote_counts(docs, words), cast, marks, voters)
     # Single words weigh little against votes, so that chance words of the sample do not decide.
     scale = np.append(np.full(1 << CODE_BITS, 0.1), np.ones(voters))
-    return words, fitted([with_votes(x, v) for x, v in zip(rows, cast, strict=True)], model.posterior(cast), scale)
+    for i, own in enumerate(cast):
+        rows[i] = with_votes(rows[i], own)  # in place of the codes, so that the sample is held once
+    return words, fitted(rows, model.posterior(cast), scale)
 
 
 def toxicity_scores(docs: DataFrame, model: tuple[np.ndarray, np.ndarray]) -> DataFrame:

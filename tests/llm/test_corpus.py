@@ -5,9 +5,11 @@ import math
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from agendix.llm import (decontamination, fingerprints, mixing, private_data, quality, sharding, similarity_join, token_counts,
@@ -280,3 +282,15 @@ def test_range_numbers(spark):
     ends = range_ends(table, "id", 100)
     got = {r.id: r.n for r in table.select("id", range_number(F.col("id"), ends).alias("n")).collect()}
     assert ends[-1] == 6993 and got == {i: sum(e < i for e in ends) for i in got}
+
+
+def test_lexicon_and_what_is_sent_to_tasks_stay_small():
+    rng = np.random.default_rng(3)
+    rows = [rng.integers(0, 1 << toxicity.CODE_BITS, 300) for _ in range(400)]
+    tracemalloc.start()
+    words = toxicity.lexicon([np.append(row, 12) if i % 2 else row for i, row in enumerate(rows)], np.arange(400) % 2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert words.tolist() == [12]
+    assert peak < 40e6
+    assert len(cloudpickle.dumps(toxicity.classifier_features(words))) < 100_000

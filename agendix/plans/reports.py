@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from agendix.functions import colones, date_text, fold_key, half_up, midnights_between, percent, weekday_name
 from agendix.functions.dates import ts_literal
-from agendix.operators.joins import left_join_nullable
+from agendix.operators.joins import join_small, left_join_nullable
 from agendix.operators.shape import conform
 from agendix.sources.output import publish
 from agendix.sources.tables import Tables
@@ -99,7 +99,7 @@ def enrich_appointments(citas, usuarios, servicios, factura) -> DataFrame:
     clients = _user_dim(usuarios, "u", ["nombre", "cedula", "telefono", "correo"])
     df = left_join_nullable(df, clients, "usuario_id", "u_id", spread="id")
     staff = _referenced_users(usuarios, citas.select("empleado_id"), "e", ["nombre", "telefono"])
-    df = df.join(staff, F.col("empleado_id") == F.col("e_id"), "left")
+    df = join_small(df, staff.withColumnRenamed("e_id", "empleado_id"), "empleado_id", spread="id")
     billed = factura.select(F.col("idCita").alias("id")).where(F.col("id").isNotNull()).distinct() \
         .withColumn("__facturada", F.lit(True))
     df = df.join(billed, "id", "left")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agendix.functions import fold_key
+from agendix.operators.joins import join_small
 from agendix.operators.shape import conform
 from agendix.sources.output import publish
 from agendix.sources.tables import Tables
@@ -104,7 +105,9 @@ def dangling(t: Tables, table: str, column: str, ref: str, ref_col: str) -> Data
     key = KEY[table]
     src = t[table].select(key, column).filter(F.col(column).isNotNull())
     target = t[ref].select(F.col(ref_col).alias(column))
-    return src.join(target, column, "left_anti").select(
+    # Only the distinct values meet the other table, so that a value that many rows have costs no more than others.
+    missing = src.select(column).distinct().join(target, column, "left_anti")
+    return join_small(src, missing, column, spread=key, how="left_semi").select(
         F.lit(table).alias("tabla"), F.col(key).cast("string").alias("clave"), F.lit("clave_ajena").alias("regla"),
         F.lit(column).alias("columna"))
 

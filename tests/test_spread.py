@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from agendix.operators.joins import join_small
+from agendix.plans import quality
 
 
 @pytest.fixture
@@ -27,3 +28,11 @@ def test_rows_of_a_frequent_key_and_without_one_are_shared(shuffled):
     joined = join_small(visits, shuffled.createDataFrame([(7, "Ana"), (8, "Eva")], "k int, name string"), "k", spread="id")
     assert sorted((r.id, r.name) for r in joined.collect()) == [(i, None if i % 2 else "Ana") for i in range(2000)]
     assert largest_part(joined) < 1000
+
+
+def test_appointments_of_one_missing_service_are_shared(shuffled):
+    visits = shuffled.range(2000).withColumn("servicio_id", F.when(F.col("id") < 1900, 5).when(F.col("id") < 1950, 1).cast("long"))
+    tables = {"citas": visits, "servicios": shuffled.createDataFrame([(1,)], "id long")}
+    found = quality.dangling(tables, "citas", "servicio_id", "servicios", "id")
+    assert sorted(int(r.clave) for r in found.collect()) == list(range(1900))
+    assert largest_part(found) < 1900

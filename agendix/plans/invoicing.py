@@ -150,6 +150,8 @@ def add_invoice_items(spark: SparkSession, root: str, out: str | None = None) ->
         | (get_long(b, "cantidad").isNotNull() & get_long(b, "cantidad").try_cast("int").isNull())
     req = req.withColumns({"tipo_item": F.when(~bad, tipo), "item_id": F.when(~bad, get_long(b, "item_id")),
                            "__qty": F.coalesce(get_long(b, "cantidad"), F.lit(1)), "__bad": bad})
+    # Lines of other invoices stay as they are and are only copied at the end.
+    stored = kept(t.detallefactura.join(req.select("idFact").distinct(), "idFact", "left_semi").select(*t.detallefactura.columns))
     inv = t.factura.select("idFact", F.col("estado").alias("__inv_estado"), F.lit(True).alias("__inv"))
     catalog = t.productos.select(F.lit("producto").alias("tipo_item"), F.col("id").alias("item_id"),
                                  F.col("precio").alias("__cat_precio"), F.col("nombre").alias("__cat_nombre")) \
@@ -160,7 +162,7 @@ def add_invoice_items(spark: SparkSession, root: str, out: str | None = None) ->
         .when(F.col("__inv").isNull() | F.coalesce(F.col("__inv_estado") == "anulada", F.lit(False)), "factura") \
         .when(F.col("__cat_precio").isNull(), "item")
     req = req.withColumn("motivo", motivo).withColumn("aceptada", F.col("motivo").isNull())
-    lines = t.detallefactura.select(
+    lines = stored.select(
         "idDetalle", "idFact", F.when(F.col("idProducto").isNotNull(), "producto").otherwise("servicio").alias("tipo_item"),
         F.coalesce("idProducto", "idServicio").alias("item_id"), "cant", "precio")
     first_line = lines.groupBy("idFact", "tipo_item", "item_id").agg(
@@ -185,7 +187,7 @@ def add_invoice_items(spark: SparkSession, root: str, out: str | None = None) ->
         F.first("__cat_precio").alias("__cat_precio"), F.first("__cat_nombre").alias("__cat_nombre"))
     grown = lines.join(added, ["idFact", "tipo_item", "item_id"], "left")
     new_cant = (F.col("cant") + F.coalesce(F.col("__add"), F.lit(0))).cast("int")
-    old = t.detallefactura.join(grown.select("idDetalle", new_cant.alias("__cant")), "idDetalle") \
+    old = stored.join(grown.select("idDetalle", new_cant.alias("__cant")), "idDetalle") \
         .withColumn("cant", F.col("__cant")).withColumn(
             "subtotal", (F.col("cant").cast("decimal(10,0)") * F.col("precio")).cast("decimal(10,2)")).drop("__cant")
     fresh = added.join(first_line, ["idFact", "tipo_item", "item_id"], "left_anti")
@@ -205,7 +207,7 @@ def add_invoice_items(spark: SparkSession, root: str, out: str | None = None) ->
         .unionByName(fresh.select(*t.detallefactura.columns))
     totals = recompute_totals(t.factura.join(touched, "idFact", "left_semi").select("idFact", "impuesto"),
                               new_lines.join(touched, "idFact", "left_semi"))
-    fact = t.factura.join(totals.select("idFact", F.col("subtotal").alias("__s"), F.col("impuesto").alias("__i"),
+    fact = t.factura.join(touched, "idFact", "left_semi").join(totals.select("idFact", F.col("subtotal").alias("__s"), F.col("impuesto").alias("__i"),
                                         F.col("total").alias("__t")), "idFact", "left")
     hit = F.col("__s").isNotNull()
     fact = fact.withColumns({"subtotal": F.when(hit, F.col("__s")).otherwise(F.col("subtotal")),
@@ -214,7 +216,7 @@ def add_invoice_items(spark: SparkSession, root: str, out: str | None = None) ->
     published = publish(spark, out, "items_factura", {
         "resultado": result, "rechazadas": result.filter(~ok),
         "detallefactura": replaced(t.detallefactura, "idDetalle", grown_lines),
-        "factura": replaced(t.factura, "idFact", fact.join(touched, "idFact", "left_semi"))})
+        "factura": replaced(t.factura, "idFact", fact)})
     return published["resultado"]
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from agendix.operators.joins import join_small
-from agendix.plans import quality
+from agendix.plans import invoicing, quality
 
 
 @pytest.fixture
@@ -36,3 +36,10 @@ def test_appointments_of_one_missing_service_are_shared(shuffled):
     found = quality.dangling(tables, "citas", "servicio_id", "servicios", "id")
     assert sorted(int(r.clave) for r in found.collect()) == list(range(1900))
     assert largest_part(found) < 1900
+
+
+def test_items_are_added_without_the_lines_of_other_invoices(spark, data_dir, monkeypatch):
+    seen = []
+    monkeypatch.setattr(invoicing, "kept", lambda df: seen.append(df) or df)
+    asked = {r.idFact for r in invoicing.add_invoice_items(spark, f"{data_dir}/sf0.01").collect()}
+    assert len(seen) == 1 and {r.idFact for r in seen[0].select("idFact").distinct().collect()} <= asked

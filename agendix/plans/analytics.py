@@ -238,8 +238,14 @@ def service_suggestions(spark: SparkSession, root: str, most: int = 5) -> DataFr
     alike = pairs.select(F.inline(F.array(*[F.struct(F.col(x).alias("servicio_id"), F.col(y).alias("otro"), "likeness")
                                             for x, y in (("item_a", "item_b"), ("item_b", "item_a"))])))
     offered = alike.join(t.servicios.select(F.col("id").alias("otro")), "otro", "left_semi")
-    scored = had.join(offered, "servicio_id").groupBy("usuario_id", F.col("otro").alias("servicio_id")).agg(F.round(F.sum("likeness"), 6).alias("puntos"))
-    new = scored.filter("puntos > 0").join(had, ["usuario_id", "servicio_id"], "left_anti")
+    # A service is listed for itself without likeness, which marks it as one that the client has had.
+    own = clients.select(F.col("servicio_id").alias("otro"), "servicio_id", F.lit(None).cast("decimal(38,18)").alias("likeness"))
+    offered = kept(offered.select("otro", "servicio_id", "likeness").unionByName(own))
+    if offered.count() <= 2_000_000:  # then the many sums form where a client's visits lie, and only visits are shuffled
+        had, offered = had.repartition(8 + had.count() // 25_000, "usuario_id"), F.broadcast(offered)
+    scored = had.join(offered, "servicio_id").groupBy("usuario_id", F.col("otro").alias("servicio_id")).agg(
+        F.round(F.sum("likeness"), 6).alias("puntos"), F.count_if(F.col("likeness").isNull()).alias("had"))
+    new = scored.filter("puntos > 0 and had = 0")
     place = F.row_number().over(Window.partitionBy("usuario_id").orderBy(F.desc("puntos"), "servicio_id"))
     return conform(new.withColumn("puesto", place).filter(F.col("puesto") <= most), "usuario_id BIGINT, puesto INT, servicio_id BIGINT, puntos DOUBLE")
 

@@ -1,10 +1,12 @@
 """Work on frequent keys is shared between tasks, and jobs on few rows do not move whole tables."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from agendix.operators.joins import join_small
-from agendix.plans import invoicing, quality
+from agendix.plans import analytics, invoicing, quality
 
 
 @pytest.fixture
@@ -43,3 +45,9 @@ def test_items_are_added_without_the_lines_of_other_invoices(spark, data_dir, mo
     monkeypatch.setattr(invoicing, "kept", lambda df: seen.append(df) or df)
     asked = {r.idFact for r in invoicing.add_invoice_items(spark, f"{data_dir}/sf0.01").collect()}
     assert len(seen) == 1 and {r.idFact for r in seen[0].select("idFact").distinct().collect()} <= asked
+
+
+def test_suggestions_are_summed_where_the_visits_of_a_client_lie(shuffled, data_dir):
+    plan = analytics.service_suggestions(shuffled, f"{data_dir}/sf0.01")._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(usuario_id" in plan
+    assert not re.search(r"hashpartitioning\(usuario_id#\d+L?, \w+#\d+L?, \d+\)", plan)
